@@ -29,8 +29,6 @@ LENIENT_TEMPERATURE = r"^[-+0-9][0-9]{4}$"
 FOUR_DIGITS = r"^[0-9]{4}$"
 TWELVE_DIGITS = r"^[0-9]{12}$"
 
-NULL_INT = F.lit(None).cast("int")
-NULL_STR = F.lit(None).cast("string")
 
 
 def _col(c) -> Column:
@@ -54,7 +52,7 @@ def year_text(line) -> Column:
 def year_int(line) -> Column:
     """Characters 16-19 as an int when they are four digits, else NULL."""
     text = year_text(line)
-    return F.when(text.rlike(FOUR_DIGITS), text.cast("int")).otherwise(NULL_INT)
+    return F.when(text.rlike(FOUR_DIGITS), text.cast("int")).otherwise(F.lit(None).cast("int"))
 
 
 def obs_time_text(line) -> Column:
@@ -83,7 +81,7 @@ def temperature(line, strict: bool) -> Column:
     """The signed temperature, or NULL when the field does not follow the chosen rule."""
     field = temperature_field(line)
     pattern = STRICT_TEMPERATURE if strict else LENIENT_TEMPERATURE
-    return F.when(field.rlike(pattern), field.cast("int")).otherwise(NULL_INT)
+    return F.when(field.rlike(pattern), field.cast("int")).otherwise(F.lit(None).cast("int"))
 
 
 def quality(line) -> Column:

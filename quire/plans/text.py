@@ -370,3 +370,43 @@ CODE_POINT_AT_SQL = (
 
 def code_point_at_query(spark: SparkSession, tables_dir: str, byte_offset: int = CODE_POINT_OFFSET) -> DataFrame:
     return code_points(_lines(spark, tables_dir), byte_offset)
+
+
+# --- sketches -----------------------------------------------------------------------------------
+
+def approx_distinct_words(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """(words_estimate, tokens): HyperLogLog++ distinct-token estimate and the exact token total.
+
+    One global aggregate: each task builds a sketch and the sketches merge; no words are shuffled.
+    """
+    return tokenize(lines, "value").agg(
+        F.approx_count_distinct("word", rsd).cast("double").alias("words_estimate"),
+        F.count(F.lit(1)).alias("tokens"))
+
+
+def approx_distinct_words_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx_distinct_words(_lines(spark, tables_dir))
+
+
+# Frequent-items sketch size: its a-priori error bound is 3.5 / map size of all tokens, with the
+# map sized to the next power of two above this, so about 0.00003 of the tokens.
+HEAVY_HITTER_TRACKED = 100000
+
+
+def approx_top_words(lines: DataFrame, support: float = 0.001) -> DataFrame:
+    """(word, estimated_count) for the words holding at least ``support`` of all tokens.
+
+    A frequent-items sketch per task merges into one, so memory is fixed whatever the
+    vocabulary. Words are kept when their estimate reaches 3/4 of the support, which includes
+    every word at or above the support and excludes every word below half of it.
+    """
+    top_n = int(2 / support)
+    sketch = F.expr(f"approx_top_k(word, {top_n}, {HEAVY_HITTER_TRACKED})")
+    agg = tokenize(lines, "value").agg(F.count(F.lit(1)).alias("_total"), sketch.alias("_top"))
+    items = agg.select("_total", F.explode("_top").alias("_item"))
+    return items.where(F.col("_item.count") >= F.lit(0.75 * support) * F.col("_total")) \
+        .select(F.col("_item.item").alias("word"), F.col("_item.count").cast("double").alias("estimated_count"))
+
+
+def approx_top_words_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx_top_words(_lines(spark, tables_dir))

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quire.session import checkpoint_root
+from quire.session import materialize
 
 
 def _cols(cols) -> list:
@@ -62,18 +62,18 @@ def global_positions(df: DataFrame, order: Sequence[Column], pos: str = "pos",
                      partitions: int | None = None) -> DataFrame:
     """Number every row 1..n in a total order without moving all rows into one task.
 
-    Rows are range-partitioned, sorted within partitions and checkpointed, so every later read
-    sees the same partitions in the same order. A row's position is the number of rows in
-    earlier partitions plus its index in its own: ``monotonically_increasing_id`` packs
-    (partition, index), and the per-partition sizes form a table of one row per partition,
-    small enough to broadcast whatever the data size. Rows equal under ``order`` get
-    consecutive positions.
+    Rows are range-partitioned and sorted within partitions; ``monotonically_increasing_id``
+    then packs each row's (partition, index) and the rows are written once to the checkpoint
+    folder, so every later read sees the same numbering. A row's position is the number of rows
+    in earlier partitions plus its index in its own; the per-partition sizes form a table of one
+    row per partition, small enough to broadcast whatever the data size. Rows equal under
+    ``order`` get consecutive positions.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
-    ids = ranged.withColumn("_id", F.monotonically_increasing_id())
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order) \
+        .withColumn("_id", F.monotonically_increasing_id())
+    ids = materialize(ranged, "positions")
     ids = ids.withColumn("_part", F.shiftright(F.col("_id"), 33)) \
              .withColumn("_idx", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)))
     sizes = ids.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))

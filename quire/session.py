@@ -82,3 +82,14 @@ def is_local_path(path: str) -> bool:
 
 def ensure_parent(path: str) -> None:
     os.makedirs(os.path.dirname(local_path(path)), exist_ok=True)
+
+
+def materialize(df, name: str):
+    """Write a DataFrame once to a new folder under the checkpoint root and read it back.
+
+    This cuts lineage with a single job: later reads never recompute (or repeat the side
+    effects of) the plan that produced the rows, and a lost executor costs nothing to redo.
+    """
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

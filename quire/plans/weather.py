@@ -428,3 +428,50 @@ TEMPERATURE_ANOMALIES_SQL = _SQL_PARSED + """
 SELECT r.station_id, r.observed, r.temperature, st.mean, st.stddev, (r.temperature - st.mean) / st.stddev AS z
 FROM r JOIN st ON r.station_id = st.station_id AND r.month = st.month
 WHERE abs(r.temperature - st.mean) > 3 * st.stddev"""
+
+
+# --- climate clusters -----------------------------------------------------------------------------
+
+MONTHS = list(range(1, 13))
+
+
+def monthly_profiles(lines: DataFrame, min_months: int = 6) -> DataFrame:
+    """(station_id, m1..m12, months, readings, annual_mean): mean valid temperature per calendar month.
+
+    The pivot names its twelve values, so no job runs to discover them. Stations with readings
+    in fewer than ``min_months`` months are left out; missing months take the station's mean.
+    """
+    readings = valid_readings(lines).where(F.col("observed").isNotNull()) \
+        .select("station_id", F.month("observed").alias("month"), F.col("temperature").cast("double").alias("t"))
+    per_month = readings.groupBy("station_id", "month").agg(F.avg("t").alias("mean"), F.count(F.lit(1)).alias("n"))
+    wide = per_month.groupBy("station_id").pivot("month", MONTHS).agg(F.first("mean"))
+    totals = per_month.groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("months"), F.sum("n").alias("readings"),
+        (F.sum(F.col("mean") * F.col("n")) / F.sum("n")).alias("annual_mean"))
+    joined = wide.join(totals, "station_id").where(F.col("months") >= min_months)
+    return joined.select("station_id", *[F.coalesce(F.col(str(m)), F.col("annual_mean")).alias(f"m{m}") for m in MONTHS],
+                         F.col("months").cast("int"), "readings", "annual_mean")
+
+
+def station_clustering(lines: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
+    """(station_id, cluster, months, readings, annual_mean): k-means over monthly mean profiles.
+
+    Profiles are one row per station; MLlib's k-means (parallel initialisation, distributed
+    iterations) groups them. Clusters are numbered 0..k-1 by ascending centre mean, so the
+    coldest climate is cluster 0.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    profiles = monthly_profiles(lines)
+    features = VectorAssembler(inputCols=[f"m{m}" for m in MONTHS], outputCol="features").transform(profiles)
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="_c").fit(features)
+    centre_means = [(i, float(sum(c)) / len(c)) for i, c in enumerate(model.clusterCenters())]
+    order = {i: rank for rank, (i, _) in enumerate(sorted(centre_means, key=lambda x: (x[1], x[0])))}
+    relabel = F.create_map(*[x for i, r in order.items() for x in (F.lit(i), F.lit(r))])
+    return model.transform(features).select(
+        "station_id", relabel[F.col("_c")].cast("int").alias("cluster"), "months", "readings", "annual_mean")
+
+
+def station_clustering_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return station_clustering(_lines(spark, tables_dir))

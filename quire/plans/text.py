@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from quire.functions.text import base_name, code_point_at, format_postings, tokens
 from quire.operators.keyed import global_positions, top_k_per_group
 from quire.operators.text import postings, tokenize, word_file_counts
+from quire.session import materialize
 from quire.sources.tables import read_table
 from quire.sources.text import check_output, read_lines, read_lines_with_file, write_kv_text
 
@@ -296,17 +297,20 @@ def tf_idf(lines: DataFrame) -> DataFrame:
     """(file, word, tf, idf, tf_idf) for every word of every file.
 
     tf = count / tokens in the file, idf = ln(N / files containing the word), N = files with a
-    token. File totals and document frequencies are aggregates joined back on their keys; N is a
-    scalar subquery. Adaptive execution broadcasts the small sides and splits skewed keys.
+    token. The (file, word) counts feed four consumers, so they are written once to the
+    checkpoint folder instead of being recounted from the lines by each. File totals and
+    document frequencies are aggregates joined back on their keys; N is a scalar subquery.
+    Adaptive execution broadcasts the small sides and splits skewed keys.
     """
-    counts = word_file_counts(lines)
+    counts = materialize(word_file_counts(lines), "file-word-counts")
     file_tokens = counts.groupBy("file").agg(F.sum("count").alias("_file_tokens"))
     doc_freq = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_df"))
     n_files = file_tokens.select(F.count(F.lit(1)).cast("double")).scalar()
     joined = counts.join(file_tokens, "file").join(doc_freq, "word")
     tf = F.col("count").cast("double") / F.col("_file_tokens").cast("double")
     idf = F.log(n_files / F.col("_df").cast("double"))
-    return joined.select("file", "word", tf.alias("tf"), idf.alias("idf"), (tf * idf).alias("tf_idf"))
+    scored = joined.select("file", "word", tf.alias("tf"), idf.alias("idf"))
+    return scored.withColumn("tf_idf", F.col("tf") * F.col("idf"))
 
 
 TF_IDF_SQL = (

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from quire.functions import weather as wf
 from quire.operators.keyed import max_by_key, top_k_per_group, top_record_by_key
 from quire.operators.weather import flag_readings, lenient_readings, parse_lenient, parse_strict, valid_readings
-from quire.session import scratch_dir
+from quire.session import materialize, scratch_dir
 from quire.sources.tables import read_table
 from quire.sources.text import check_output, read_lines, write_kv_text
 
@@ -456,14 +456,15 @@ def monthly_profiles(lines: DataFrame, min_months: int = 6) -> DataFrame:
 def station_clustering(lines: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """(station_id, cluster, months, readings, annual_mean): k-means over monthly mean profiles.
 
-    Profiles are one row per station; MLlib's k-means (parallel initialisation, distributed
-    iterations) groups them. Clusters are numbered 0..k-1 by ascending centre mean, so the
+    Profiles are one row per station, written once to the checkpoint folder so the k-means
+    iterations re-read that small table rather than re-parse every line; MLlib's k-means
+    (parallel initialisation, distributed iterations) groups them. Clusters are numbered 0..k-1 by ascending centre mean, so the
     coldest climate is cluster 0.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    profiles = monthly_profiles(lines)
+    profiles = materialize(monthly_profiles(lines), "station-profiles")
     features = VectorAssembler(inputCols=[f"m{m}" for m in MONTHS], outputCol="features").transform(profiles)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="_c").fit(features)
     centre_means = [(i, float(sum(c)) / len(c)) for i, c in enumerate(model.clusterCenters())]

@@ -177,22 +177,20 @@ DECODED_TYPE = T.StructType([T.StructField("status", T.StringType())] +
 @F.pandas_udf(DECODED_TYPE)
 def decode_datums(schema_name: pd.Series, payload: pd.Series) -> pd.DataFrame:
     """Decode each payload by its schema name: status is ok, corrupt, tombstone or unknown_schema."""
-    rows = []
+    names = [f.name for f in DECODED_TYPE.fields]
+    columns = {n: [] for n in names}
     for name, data in zip(schema_name, payload):
         fields = RECORDS.get(name)
         if data is None or (isinstance(data, float) and pd.isna(data)):
-            rows.append({"status": "tombstone"})
+            values = {"status": "tombstone"}
         elif fields is None:
-            rows.append({"status": "unknown_schema"})
+            values = {"status": "unknown_schema"}
         else:
             status, values = decode_one(bytes(data), fields)
             values["status"] = status
-            rows.append(values)
-    out = pd.DataFrame(rows, columns=[f.name for f in DECODED_TYPE.fields])
-    for n, t in DECODED_FIELDS:
-        if isinstance(t, T.IntegerType):
-            out[n] = out[n].astype("Int32")
-    return out
+        for n in names:
+            columns[n].append(values.get(n))
+    return pd.DataFrame({n: pd.Series(v, dtype=object) for n, v in columns.items()})
 
 
 def read_container_schema(path: str) -> dict:

@@ -104,7 +104,10 @@ def ingest_weather(spark: SparkSession, lines: DataFrame, table: str, quarantine
     parsed = parse_strict(distinct, keep=("file",))
     existing = _read_if_exists(spark, table, READINGS_SCHEMA)
     new_rows = parsed if existing is None else parsed.join(existing.select("line"), "line", "left_anti")
-    new_rows.select(*READING_COLUMNS).write.mode("append").partitionBy("year").parquet(table)
+    # Rebalancing on year gives each year folder few, well-sized files; adaptive execution
+    # splits a year that holds many lines over several tasks.
+    new_rows.select(*READING_COLUMNS).hint("rebalance", "year") \
+        .write.mode("append").partitionBy("year").parquet(table)
     bad = parsed.where(F.col("status") == "malformed").select("file", "line")
     held = _read_if_exists(spark, quarantine, QUARANTINE_SCHEMA)
     if held is not None:

@@ -76,11 +76,12 @@ def weather_records(lines: DataFrame) -> DataFrame:
 def write_weather_records(records: DataFrame, path: str) -> None:
     """Write WeatherRecord files, one folder per observation year (``obs_year=YYYY``).
 
-    The year stays inside each record as well, so every file holds complete WeatherRecords. An
-    existing output fails the write.
+    The year stays inside each record as well, so every file holds complete WeatherRecords. Rows
+    are rebalanced on the year first, so each folder gets few, well-sized files. An existing
+    output fails the write.
     """
-    write_avro(records.withColumn("obs_year", F.col("year")), path, WEATHER_RECORD_SCHEMA,
-               partition_by=["obs_year"])
+    by_year = records.withColumn("obs_year", F.col("year")).hint("rebalance", "obs_year")
+    write_avro(by_year, path, WEATHER_RECORD_SCHEMA, partition_by=["obs_year"])
 
 
 def weather_readings_to_avro_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,21 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one input table; Catalyst prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    return spread_small_input(spark.read.parquet(table_path(tables_dir, name)))
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that scans as fewer tasks than the cluster has cores.
+
+    A table stored as one or two row groups scans in one or two tasks, leaving the per-row work
+    (tokenizing, parsing) on a single core. Large inputs already scan as many tasks and pass
+    through untouched, so no shuffle is ever added to them. Columns are still pruned and filters
+    still pushed below the spread.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema, max_files: int | None = None) -> DataFrame:

@@ -46,6 +46,15 @@ def top_record_by_key(df: DataFrame, key, order: str, tie_breaks: Sequence[str],
     return best.select(*out)
 
 
+def sort_by_key(df: DataFrame, key) -> DataFrame:
+    """Total order by key for output: a range exchange, then a sort inside each task.
+
+    Written out, the part files in name order hold the rows in key order; strings compare by
+    UTF-8 bytes and numbers numerically.
+    """
+    return df.orderBy(*_cols(key))
+
+
 def top_k_per_group(df: DataFrame, group, order: Sequence[Column], k: int, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group under ``order``, numbered 1..k in ``rank``.
 

@@ -90,3 +90,18 @@ def lenient_readings(lines: DataFrame, value: str = "value") -> DataFrame:
         wf.year_text(line).alias("year"),
         wf.temperature(line, strict=False).alias("temperature"),
     )
+
+
+def require_well_formed(lines: DataFrame, value: str = "value", strict: bool = True) -> DataFrame:
+    """Fail the job on the first malformed line instead of keeping it as a NULL reading.
+
+    The check is a filter that raises on a malformed line, so it cannot be pruned away and
+    runs as part of the same stage as the parse.
+    """
+    line = W.col(value)
+    if strict:
+        bad = wf.strict_malformed_reason(line).isNotNull()
+    else:
+        bad = ~wf.long_enough(line) | wf.temperature(line, strict=False).isNull()
+    check = W.when(bad, W.raise_error(W.concat(W.lit("malformed weather line: "), W.coalesce(line, W.lit("NULL")))))
+    return lines.where(check.isNull())

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from quire.functions import weather as wf
 from quire.operators.keyed import max_by_key, top_k_per_group, top_record_by_key
-from quire.operators.weather import flag_readings, lenient_readings, parse_lenient, parse_strict, valid_readings
+from quire.operators.weather import (flag_readings, lenient_readings, parse_lenient, parse_strict,
+                                     require_well_formed, valid_readings)
 from quire.session import materialize, scratch_dir
 from quire.sources.tables import read_table
 from quire.sources.text import check_output, read_lines, write_kv_text
@@ -217,14 +218,21 @@ MAX_TEMPERATURE_SQL = _SQL_PARSED + """
 SELECT year_text AS year, max(t_lenient) AS temperature FROM s WHERE lenient_counts GROUP BY year_text"""
 
 
-def run_max_temperature(spark: SparkSession, inputs: Sequence[str], output: str, codec: str | None = None) -> DataFrame:
+def run_max_temperature(spark: SparkSession, inputs: Sequence[str], output: str, codec: str | None = None,
+                        on_error: str = "skip") -> DataFrame:
     """Read weather text files and write ``year<TAB>max`` lines sorted by year.
 
     An existing output fails the job, as does an output overlapping an input. With ``codec``
-    (for example ``gzip``) the part files are compressed.
+    (for example ``gzip``) the part files are compressed. Malformed lines are skipped, or fail
+    the job with ``on_error="fail"``.
     """
     check_output(spark, output, inputs)
-    result = max_temperature(read_lines(spark, inputs))
+    lines = read_lines(spark, inputs)
+    if on_error == "fail":
+        lines = require_well_formed(lines, strict=False)
+    elif on_error != "skip":
+        raise ValueError("on_error must be 'skip' or 'fail'")
+    result = max_temperature(lines)
     write_kv_text(result, output, "year", "temperature", sort_by=["year"], codec=codec)
     return result
 

@@ -33,9 +33,10 @@ def test_weather_jobs_read_only_the_line(spark, sf001):
 
 
 def test_top_k_limits_groups_before_the_shuffle(spark, sf001):
-    df = T.top_words_per_file_query(spark, sf001)
-    df.write.format("noop").mode("overwrite").save()
-    assert "WindowGroupLimit" in df._jdf.queryExecution().executedPlan().toString()
+    lines = plan_of(T.top_words_per_file_query(spark, sf001)).splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(file" in line)
+    partial = next(i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "Partial" in line)
+    assert partial > exchange  # printed below the exchange, so it runs before it
 
 
 def test_total_order_numbering_sends_only_partition_sizes_to_one_task(spark, sf001):

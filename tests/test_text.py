@@ -172,3 +172,13 @@ def test_run_inverted_index_from_files(spark, tmp_path):
     out = str(tmp_path / "idx")
     got = dict(tuple(r) for r in T.run_inverted_index(spark, [str(tmp_path / "d1"), str(tmp_path / "d2")], out).collect())
     assert got == {"w": "{a b+c.txt=3}", "w�": "{z.txt=1}"}
+
+
+def test_sort_by_key_writes_ordered_parts(spark, tmp_path):
+    from quire.operators.keyed import sort_by_key
+    df = spark.createDataFrame([(w,) for w in ["b", "10", "a", "9", "B", "～"]] * 50, "k string")
+    out = str(tmp_path / "sorted")
+    sort_by_key(df.repartition(5), "k").write.text(out)
+    parts = sorted(p for p in os.listdir(out) if p.startswith("part-"))
+    text = [line for p in parts for line in open(os.path.join(out, p), encoding="utf-8").read().splitlines()]
+    assert [t.encode() for t in text] == sorted(t.encode() for t in text)

@@ -199,3 +199,14 @@ def test_repartitioning_changes_nothing(spark, sf001):
     a = sorted(tuple(r) for r in W.hottest_reading(lines).collect())
     b = sorted(tuple(r) for r in W.hottest_reading(lines.repartition(13)).collect())
     assert a == b
+
+
+def test_fail_mode_stops_on_malformed_lines(spark, weather, tmp_path):
+    src = tmp_path / "in"
+    src.mkdir()
+    good = "\n".join(r.value for r in weather.collect() if r.value[87] in "+-")
+    (src / "good.txt").write_text(good + "\n")
+    W.run_max_temperature(spark, [str(src)], str(tmp_path / "ok"), on_error="fail")
+    (src / "bad.txt").write_text("too short\n")
+    with pytest.raises(Exception, match="malformed weather line"):
+        W.run_max_temperature(spark, [str(src)], str(tmp_path / "bad"), on_error="fail")

@@ -484,3 +484,52 @@ def station_clustering(lines: DataFrame, k: int = 4, seed: int = 7) -> DataFrame
 
 def station_clustering_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return station_clustering(_lines(spark, tables_dir))
+
+
+# --- summaries ----------------------------------------------------------------------------------------
+
+def yearly_temperature_summary(lines: DataFrame) -> DataFrame:
+    """(year text, readings, min_temperature, max_temperature, mean_temperature), lenient rule.
+
+    The companion of the yearly maximum: one partial aggregate per year over the same readings.
+    """
+    return lenient_readings(lines).groupBy("year").agg(
+        F.count(F.lit(1)).alias("readings"), F.min("temperature").alias("min_temperature"),
+        F.max("temperature").alias("max_temperature"),
+        F.avg(F.col("temperature").cast("double")).alias("mean_temperature"))
+
+
+def yearly_temperature_summary_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return yearly_temperature_summary(_lines(spark, tables_dir))
+
+
+YEARLY_TEMPERATURE_SUMMARY_SQL = _SQL_PARSED + """
+SELECT year_text AS year, count(*)::BIGINT AS readings, min(t_lenient) AS min_temperature,
+  max(t_lenient) AS max_temperature, avg(t_lenient::DOUBLE) AS mean_temperature
+FROM s WHERE lenient_counts GROUP BY year_text"""
+
+
+def station_inventory(lines: DataFrame) -> DataFrame:
+    """Per station: first and last observation year, lines, valid readings and their share.
+
+    Lines too short to name a station are left out; years come from four-digit year fields.
+    """
+    line = F.col("value")
+    status = wf.strict_status(line)
+    per_line = lines.where(wf.long_enough(line)).select(
+        wf.station_id(line).alias("station_id"), wf.year_int(line).alias("year"), status.alias("_s"))
+    out = per_line.groupBy("station_id").agg(
+        F.min("year").alias("first_year"), F.max("year").alias("last_year"),
+        F.count(F.lit(1)).alias("lines"), F.count(F.when(F.col("_s") == "valid", 1)).alias("valid"))
+    return out.withColumn("valid_share", F.col("valid").cast("double") / F.col("lines").cast("double"))
+
+
+def station_inventory_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return station_inventory(_lines(spark, tables_dir))
+
+
+STATION_INVENTORY_SQL = _SQL_PARSED + """
+SELECT station_id, min(year_i) AS first_year, max(year_i) AS last_year, count(*)::BIGINT AS lines,
+  count(*) FILTER (WHERE strict_status = 'valid')::BIGINT AS valid,
+  (count(*) FILTER (WHERE strict_status = 'valid'))::DOUBLE / count(*)::DOUBLE AS valid_share
+FROM s WHERE long GROUP BY station_id"""

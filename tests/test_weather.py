@@ -16,7 +16,7 @@ SQL_QUERIES = ["parse_weather_lenient", "parse_weather_strict", "valid_readings"
                "late_weather_lines", "max_temperature", "max_temperature_compressed", "hottest_reading",
                "max_temperature_per_station_year", "monthly_max_temperature", "hottest_reading_per_station",
                "station_year_coverage", "top_hottest_stations_per_year", "temperature_trend_per_station",
-               "temperature_anomalies"]
+               "temperature_anomalies", "yearly_temperature_summary", "station_inventory"]
 
 
 @pytest.mark.parametrize("name", SQL_QUERIES)

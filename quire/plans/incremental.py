@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from quire.operators.weather import lenient_readings, parse_strict
 from quire.plans.text import word_count
 from quire.plans.weather import _SQL_PARSED
+from quire.sources.paths import path_exists
 from quire.sources.snapshots import latest_version, read_snapshot, write_snapshot
 
 
@@ -122,9 +123,7 @@ QUARANTINE_SCHEMA = "file string, line string"
 
 def _read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     """Whatever committed files a table folder holds, even if its last job stopped midway."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+    if not path_exists(spark, path):
         return None
     return spark.read.schema(schema).parquet(path)
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quire.operators.keyed import global_positions
+from quire.sources.paths import path_exists
 
 INT_WRITABLE = "org.apache.hadoop.io.IntWritable"
 TEXT = "org.apache.hadoop.io.Text"
@@ -75,7 +76,7 @@ def write_sequence_file(df: DataFrame, path: str, key: str = "key", value: str =
         conf["mapreduce.output.fileoutputformat.compress"] = "true"
         conf["mapreduce.output.fileoutputformat.compress.type"] = compression
         conf["mapreduce.output.fileoutputformat.compress.codec"] = CODEC_CLASSES.get(codec or "deflate", codec)
-    if _exists(spark, path):
+    if path_exists(spark, path):
         raise FileExistsError(f"output {path} already exists")
     records = df.select(F.col(key).cast("int").alias("k"), F.col(value).cast("string").alias("v"),
                         *([F.col(group)] if group else []))
@@ -90,12 +91,6 @@ def write_sequence_file(df: DataFrame, path: str, key: str = "key", value: str =
     pairs.saveAsNewAPIHadoopFile(path, OUTPUT_FORMAT, INT_WRITABLE, TEXT, conf=conf)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
-
-
 def read_sequence_file(spark: SparkSession, path: str, schema: str = "key int, value string") -> DataFrame:
     """(key, value) rows of SequenceFiles; key and value classes come from each file's header.
 

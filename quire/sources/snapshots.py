@@ -12,18 +12,14 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"^v=(\d+)$")
-
+from quire.sources.paths import file_system
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+_VERSION = re.compile(r"^v=(\d+)$")
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Numbers of the committed snapshots under ``root``, ascending."""
-    fs, hroot = _fs(spark, root)
+    fs, hroot = file_system(spark, root)
     if not fs.exists(hroot):
         return []
     jvm = spark.sparkContext._jvm

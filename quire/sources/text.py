@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.text import decoded_file_name
+from quire.sources.paths import qualify
 
 # Codecs Spark's text writer accepts by short name; a Hadoop codec class name works as well.
 TEXT_CODECS = ("gzip", "bzip2", "deflate", "lz4", "snappy")
@@ -56,14 +57,6 @@ def read_lines_with_file(spark: SparkSession, paths) -> DataFrame:
                       F.make_valid_utf8("value").alias("value"))
 
 
-def qualify(spark: SparkSession, path: str) -> str:
-    """Fully qualified form of a path, as the Hadoop file system resolves it."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return str(fs.makeQualified(hpath).toString()).rstrip("/")
-
-
 def _static_prefix(path: str) -> str:
     """The part of a path before its first glob character, cut back to a whole component."""
     m = _GLOB.search(path)
@@ -88,13 +81,6 @@ def check_output(spark: SparkSession, output: str, inputs: Iterable[str] = (), o
             raise ValueError(f"output {output!r} overlaps input {p!r}")
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def kv_line(key, value) -> Column:
     """``key<TAB>value`` as one string column; both sides rendered as text."""
     k = F.col(key) if isinstance(key, str) else key

@@ -16,8 +16,9 @@ from quire.operators.weather import lenient_readings, valid_readings
 from quire.plans.weather import HOTTEST_READING_SQL, MAX_TEMPERATURE_SQL
 from quire.session import scratch_dir
 from quire.sources.tables import stream_table
-from quire.streaming.sinks import (batch_path, path_exists, read_batches, read_upserts, run_until_done,
-                                   trigger_options, upsert_log_writer)
+from quire.sources.paths import path_exists
+from quire.streaming.sinks import (batch_path, read_batches, read_upserts, run_until_done, trigger_options,
+                                   upsert_log_writer)
 
 LINES_SCHEMA = "file string, value string, ingested_at timestamp"
 
@@ -170,26 +171,30 @@ DEDUPE_SCHEMA = "line string, ingested_at timestamp, file string, day date"
 
 
 def dedupe_writer(output: str, horizon_days: int = 2):
-    """``foreachBatch`` function keeping each line's first arrival once.
-
-    Within a batch the earliest arrival wins (smallest file on equal times). Lines already
-    written by earlier batches are dropped; since redeliveries come at most ``horizon_days``
-    after the first copy, only output days from that far back are read, by partition pruning.
-    A replayed batch replaces its own folder and ignores it when comparing.
+    """``foreachBatch`` function keeping each line's first arrival.
+
+    Within a batch the earliest arrival wins (the smallest file on equal times). A line already
+    written by an earlier batch is dropped unless this batch holds a better copy (an earlier
+    arrival, or the same arrival from a smaller file, which can happen when equal arrival times
+    straddle a batch boundary); reading takes the best copy per line, so the result does not
+    depend on how the stream was cut into batches. Since redeliveries come at most
+    ``horizon_days`` after the first copy, only output days from that far back are compared,
+    by partition pruning. A replayed batch replaces its own folder and ignores it when comparing.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         first = batch.groupBy(F.col("value").alias("line")).agg(
             F.min(F.struct("ingested_at", "file")).alias("_f"))
-        first = first.select("line", F.col("_f.ingested_at").alias("ingested_at"), F.col("_f.file").alias("file"),
-                             F.to_date("_f.ingested_at").alias("day"))
+        first = first.select("line", "_f", F.to_date("_f.ingested_at").alias("day"))
         spark = batch.sparkSession
         earliest = batch.agg(F.min("ingested_at")).first()[0]
         fresh = first
         if earliest is not None:
             prior = read_batches(spark, output, DEDUPE_SCHEMA).where(
                 (F.col("batch") < batch_id) & (F.col("day") >= F.date_sub(F.to_date(F.lit(earliest)), horizon_days)))
-            fresh = first.join(prior.select("line"), "line", "left_anti")
-        fresh.write.mode("overwrite").partitionBy("day").parquet(batch_path(output, batch_id))
+            best = prior.groupBy("line").agg(F.min(F.struct("ingested_at", "file")).alias("_p"))
+            fresh = first.join(best, "line", "left").where(F.col("_p").isNull() | (F.col("_f") < F.col("_p")))
+        fresh.select("line", F.col("_f.ingested_at").alias("ingested_at"), F.col("_f.file").alias("file"), "day") \
+            .write.mode("overwrite").partitionBy("day").parquet(batch_path(output, batch_id))
     return write
 
 
@@ -199,7 +204,10 @@ def start_dedupe(lines: DataFrame, output: str, checkpoint: str, trigger: dict |
 
 
 def read_deduped(spark: SparkSession, output: str) -> DataFrame:
-    return read_batches(spark, output, DEDUPE_SCHEMA).select("line", "ingested_at", "file")
+    """(line, ingested_at, file): the first arrival of every line written so far."""
+    best = read_batches(spark, output, DEDUPE_SCHEMA).groupBy("line").agg(
+        F.min(F.struct("ingested_at", "file")).alias("_f"))
+    return best.select("line", F.col("_f.ingested_at").alias("ingested_at"), F.col("_f.file").alias("file"))
 
 
 def streaming_dedupe_weather_lines_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -102,6 +102,7 @@ def test_dedupe_keeps_first_arrival_across_batches(spark, tmp_path):
     ]
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, WEATHER_SCHEMA).write.parquet(f"{src}/p={i}")
+    # one file per micro-batch, so equal-time copies may fall into different batches
     out = str(tmp_path / "o")
     run_until_done(SW.start_dedupe(stream(spark, src, WEATHER_SCHEMA), out, str(tmp_path / "c")))
     got = bag(SW.read_deduped(spark, out))
@@ -149,3 +150,12 @@ def test_daily_max_drops_lines_after_their_day_is_final(spark, tmp_path):
     run_until_done(SW.start_daily_max(stream(spark, src, WEATHER_SCHEMA), out, str(tmp_path / "c"), delay="1 day"))
     got = bag(spark.read.parquet(out))
     assert got == [(dt.date(1950, 1, 1), 100, 1), (dt.date(1950, 1, 5), 50, 1)]
+
+
+def test_dedupe_result_does_not_depend_on_batching(spark, sf001, tmp_path):
+    lines = spark.read.parquet(f"{sf001}/weather_lines.parquet")
+    src = str(tmp_path / "src")
+    split_into_files(lines, src, "ingested_at", 5)
+    out = str(tmp_path / "o")
+    run_until_done(SW.start_dedupe(stream(spark, src, WEATHER_SCHEMA), out, str(tmp_path / "c")))
+    assert_matches_sql(SW.read_deduped(spark, out), sf001, SW.STREAMING_DEDUPE_WEATHER_LINES_SQL)

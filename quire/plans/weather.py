@@ -385,14 +385,27 @@ def approx_distinct_stations_per_year_query(spark: SparkSession, tables_dir: str
 
 
 def temperature_trend_per_station(lines: DataFrame, min_years: int = 10) -> DataFrame:
-    """(station_id, years, slope, intercept_2000): least-squares trend of yearly maxima."""
+    """(station_id, years, slope, intercept_2000): least-squares trend of yearly maxima.
+
+    Years and temperatures are integers, so the sums the fit needs are kept exact in 64 bits and
+    the slope is one division at the end: no rounding builds up over the points, and the result
+    does not depend on how the rows were split across tasks.
+    """
     maxima = max_temperature_per_station_year(lines)
-    y = F.col("temperature").cast("double")
-    x = F.col("year").cast("double")
-    fit = maxima.groupBy("station_id").agg(
-        F.count(F.lit(1)).alias("years"), F.regr_slope(y, x).alias("slope"), F.regr_intercept(y, x).alias("_b"))
-    return fit.where(F.col("years") >= min_years).select(
-        "station_id", "years", "slope", (F.col("_b") + F.col("slope") * F.lit(2000.0)).alias("intercept_2000"))
+    x = F.col("year").cast("bigint")
+    y = F.col("temperature").cast("bigint")
+    sums = maxima.groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("years"), F.sum(x).alias("_sx"), F.sum(y).alias("_sy"),
+        F.sum(x * x).alias("_sxx"), F.sum(x * y).alias("_sxy"))
+    n = F.col("years")
+    slope = ((n * F.col("_sxy") - F.col("_sx") * F.col("_sy")).cast("double")
+             / (n * F.col("_sxx") - F.col("_sx") * F.col("_sx")).cast("double"))
+    mean_x = F.col("_sx").cast("double") / n.cast("double")
+    mean_y = F.col("_sy").cast("double") / n.cast("double")
+    fitted = sums.where(n >= min_years).select("station_id", "years", "_sx", "_sy", slope.alias("slope"),
+                                               mean_x.alias("_mx"), mean_y.alias("_my"))
+    return fitted.select("station_id", "years", "slope",
+                         (F.col("_my") + F.col("slope") * (F.lit(2000.0) - F.col("_mx"))).alias("intercept_2000"))
 
 
 def temperature_trend_per_station_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -400,25 +413,34 @@ def temperature_trend_per_station_query(spark: SparkSession, tables_dir: str) ->
 
 
 TEMPERATURE_TREND_PER_STATION_SQL = _SQL_PARSED + """
-, m AS (SELECT station_id, year_i AS year, max(t_strict) AS temperature FROM v GROUP BY station_id, year_i)
-SELECT station_id, count(*)::BIGINT AS years, regr_slope(temperature::DOUBLE, year::DOUBLE) AS slope,
-  regr_intercept(temperature::DOUBLE, year::DOUBLE) + regr_slope(temperature::DOUBLE, year::DOUBLE) * 2000.0 AS intercept_2000
-FROM m GROUP BY station_id HAVING count(*) >= 10"""
+, m AS (SELECT station_id, year_i::BIGINT AS x, max(t_strict)::BIGINT AS y FROM v GROUP BY station_id, year_i)
+, a AS (SELECT station_id, count(*)::BIGINT AS n, sum(x)::BIGINT AS sx, sum(y)::BIGINT AS sy,
+          sum(x * x)::BIGINT AS sxx, sum(x * y)::BIGINT AS sxy FROM m GROUP BY station_id HAVING count(*) >= 10)
+, f AS (SELECT station_id, n, (n * sxy - sx * sy)::DOUBLE / (n * sxx - sx * sx)::DOUBLE AS slope,
+          sx::DOUBLE / n::DOUBLE AS mx, sy::DOUBLE / n::DOUBLE AS my FROM a)
+SELECT station_id, n AS years, slope, my + slope * (2000.0 - mx) AS intercept_2000 FROM f"""
 
 
 def temperature_anomalies(lines: DataFrame, min_readings: int = 30, threshold: float = 3.0) -> DataFrame:
     """Readings more than ``threshold`` population standard deviations from their station-month mean.
 
-    The statistics are a partial aggregate per (station, month), joined back to the readings;
-    that side has one row per station and month, so adaptive execution broadcasts it when small
-    and splits a hot station's readings otherwise.
+    The statistics come from exact integer sums (count, sum and sum of squares, the products in
+    38-digit decimals) with one division at the end, so they neither drift with the number of
+    readings nor depend on task order. They are a partial aggregate per (station, month) joined
+    back to the readings; that side has one row per station and month, so adaptive execution
+    broadcasts it when small and splits a hot station's readings otherwise.
     """
     readings = valid_readings(lines).where(F.col("observed").isNotNull()) \
         .select("station_id", "observed", "temperature", F.month("observed").alias("_month"))
-    stats = readings.groupBy("station_id", "_month").agg(
-        F.count(F.lit(1)).alias("_n"), F.avg(F.col("temperature").cast("double")).alias("mean"),
-        F.stddev_pop(F.col("temperature").cast("double")).alias("stddev")) \
+    t = F.col("temperature").cast("bigint")
+    sums = readings.groupBy("station_id", "_month").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(t).alias("_s"), F.sum(t * t).alias("_ss")) \
         .where(F.col("_n") >= min_readings)
+    big = "decimal(38,0)"
+    n, s1, s2 = F.col("_n"), F.col("_s"), F.col("_ss")
+    spread = (n.cast(big) * s2.cast(big) - s1.cast(big) * s1.cast(big)).cast("double")
+    stats = sums.select("station_id", "_month", (s1.cast("double") / n.cast("double")).alias("mean"),
+                        F.sqrt(spread / (n.cast(big) * n.cast(big)).cast("double")).alias("stddev"))
     joined = readings.join(stats, ["station_id", "_month"])
     dev = F.col("temperature").cast("double") - F.col("mean")
     return joined.where(F.abs(dev) > threshold * F.col("stddev")).select(
@@ -431,11 +453,14 @@ def temperature_anomalies_query(spark: SparkSession, tables_dir: str) -> DataFra
 
 TEMPERATURE_ANOMALIES_SQL = _SQL_PARSED + """
 , r AS (SELECT station_id, observed, t_strict AS temperature, month(observed) AS month FROM v WHERE observed IS NOT NULL)
-, st AS (SELECT station_id, month, avg(temperature::DOUBLE) AS mean, stddev_pop(temperature::DOUBLE) AS stddev
-         FROM r GROUP BY station_id, month HAVING count(*) >= 30)
-SELECT r.station_id, r.observed, r.temperature, st.mean, st.stddev, (r.temperature - st.mean) / st.stddev AS z
+, a AS (SELECT station_id, month, count(*)::HUGEINT AS n, sum(temperature::BIGINT)::HUGEINT AS s,
+          sum(temperature::BIGINT * temperature::BIGINT)::HUGEINT AS ss
+        FROM r GROUP BY station_id, month HAVING count(*) >= 30)
+, st AS (SELECT station_id, month, s::DOUBLE / n::DOUBLE AS mean,
+           sqrt((n * ss - s * s)::DOUBLE / (n * n)::DOUBLE) AS stddev FROM a)
+SELECT r.station_id, r.observed, r.temperature, st.mean, st.stddev, (r.temperature::DOUBLE - st.mean) / st.stddev AS z
 FROM r JOIN st ON r.station_id = st.station_id AND r.month = st.month
-WHERE abs(r.temperature - st.mean) > 3 * st.stddev"""
+WHERE abs(r.temperature::DOUBLE - st.mean) > 3 * st.stddev"""
 
 
 # --- climate clusters -----------------------------------------------------------------------------

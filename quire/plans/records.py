@@ -278,7 +278,8 @@ def sort_records(records: DataFrame) -> DataFrame:
     """(pos, text_pos, key, value, file): positions by integer key and by the key's decimal text.
 
     Both orders break ties by value then file, so identical rows sit together in each; the k-th
-    copy of a row in one order is paired with its k-th copy in the other.
+    copy of a row in one order is paired with its k-th copy in the other. The pairing joins are
+    null-safe, so rows with NULL fields are kept.
     """
     keys = ["key", "value", "file"]
     rows = records.select(*keys)
@@ -286,7 +287,12 @@ def sort_records(records: DataFrame) -> DataFrame:
     by_text = global_positions(rows, [F.col("key").cast("string"), F.col("value"), F.col("file")], pos="_tpos")
     first_int = by_int.groupBy(*keys).agg(F.min("pos").alias("_g1"))
     first_text = by_text.groupBy(*keys).agg(F.min("_tpos").alias("_g2"))
-    joined = by_int.join(first_int, keys).join(first_text, keys)
+    g1 = first_int.select(*[F.col(k).alias(f"_a_{k}") for k in keys], "_g1")
+    g2 = first_text.select(*[F.col(k).alias(f"_b_{k}") for k in keys], "_g2")
+    same1 = [by_int[k].eqNullSafe(g1[f"_a_{k}"]) for k in keys]
+    joined = by_int.join(g1, same1)
+    same2 = [joined[k].eqNullSafe(g2[f"_b_{k}"]) for k in keys]
+    joined = joined.join(g2, same2)
     return joined.select(F.col("pos").cast("bigint"),
                          (F.col("_g2") + F.col("pos") - F.col("_g1")).cast("bigint").alias("text_pos"), *keys)
 

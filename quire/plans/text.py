@@ -254,7 +254,9 @@ def file_text_stats(lines: DataFrame) -> DataFrame:
         F.max("chars").cast("int").alias("max_chars"))
     words = tokenize(lines, "value", keep=("path",)).select("path", "word").distinct() \
         .groupBy("path").agg(F.count(F.lit(1)).alias("words"))
-    return totals.join(words, "path", "left").select(
+    words = words.withColumnRenamed("path", "_wpath")
+    joined = totals.join(words, totals["path"].eqNullSafe(words["_wpath"]), "left")
+    return joined.select(
         "path", "lines", "empty_lines", "tokens",
         F.coalesce(F.col("words"), F.lit(0)).cast("bigint").alias("words"), "max_chars")
 

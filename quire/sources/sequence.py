@@ -54,7 +54,9 @@ def file_layout(df: DataFrame, group: str, max_records: int = 1_000_000) -> Data
     layout = numbered.join(extra, "_gpos", "left").select(group, "_gpos", "_chunks", "_extra")
     chunk = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_chunks"))
     part = F.when(chunk == 0, F.col("_gpos") - 1).otherwise(F.col("_extra") + chunk - 1)
-    return df.join(layout, group).withColumn("_part", part.cast("int")).drop("_gpos", "_chunks", "_extra")
+    layout = layout.withColumnRenamed(group, "_group")
+    joined = df.join(layout, df[group].eqNullSafe(layout["_group"])).drop("_group")
+    return joined.withColumn("_part", part.cast("int")).drop("_gpos", "_chunks", "_extra")
 
 
 def write_sequence_file(df: DataFrame, path: str, key: str = "key", value: str = "value",

@@ -193,3 +193,11 @@ def test_sort_records_orders(spark, tmp_path):
     out = str(tmp_path / "sorted")
     R.write_sorted_records(R.sort_records(df), out)
     assert [r.pos for r in spark.read.parquet(out).collect()] == [1, 2, 3, 4, 5]
+
+
+def test_sort_records_keeps_rows_with_nulls(spark):
+    rows = [(None, "a", "f"), (5, None, "f"), (5, None, "f"), (7, "b", None)]
+    df = spark.createDataFrame(rows, "key int, value string, file string")
+    got = R.sort_records(df).collect()
+    assert len(got) == 4
+    assert sorted(r.pos for r in got) == [1, 2, 3, 4] and sorted(r.text_pos for r in got) == [1, 2, 3, 4]

@@ -21,15 +21,21 @@ from quire.streaming.sinks import read_upserts, run_until_done, trigger_options,
 LINES_SCHEMA = "path string, offset bigint, value string"
 
 
-def start_word_count(lines: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+WORD_COUNT_SCHEMA = "word string, count bigint"
+POSTINGS_SCHEMA = "word string, file string, count bigint"
+
+
+def start_word_count(lines: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
+                     compact_every: int = 50) -> StreamingQuery:
     """Running (word, count) over a stream of lines, written to an upsert log at ``output``."""
     counts = tokenize(lines, "value").groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    return (counts.writeStream.outputMode("update").foreachBatch(upsert_log_writer(output))
+    writer = upsert_log_writer(output, ["word"], WORD_COUNT_SCHEMA, compact_every)
+    return (counts.writeStream.outputMode("update").foreachBatch(writer)
             .option("checkpointLocation", checkpoint).trigger(**trigger_options(trigger)).start())
 
 
 def read_word_count(spark: SparkSession, output: str) -> DataFrame:
-    return read_upserts(spark, output, ["word"], "word string, count bigint")
+    return read_upserts(spark, output, ["word"], WORD_COUNT_SCHEMA)
 
 
 def streaming_word_count_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,17 +45,19 @@ def streaming_word_count_query(spark: SparkSession, tables_dir: str) -> DataFram
     return read_word_count(spark, f"{root}/out")
 
 
-def start_inverted_index(lines: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_inverted_index(lines: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
+                         compact_every: int = 50) -> StreamingQuery:
     """Running (word, file, count) over a stream of (path, value) lines, as an upsert log."""
     tagged = lines.select(base_name("path").alias("file"), "value")
     counts = tokenize(tagged, "value", keep=("file",)).groupBy("word", "file").agg(F.count(F.lit(1)).alias("count"))
-    return (counts.writeStream.outputMode("update").foreachBatch(upsert_log_writer(output))
+    writer = upsert_log_writer(output, ["word", "file"], POSTINGS_SCHEMA, compact_every)
+    return (counts.writeStream.outputMode("update").foreachBatch(writer)
             .option("checkpointLocation", checkpoint).trigger(**trigger_options(trigger)).start())
 
 
 def read_inverted_index(spark: SparkSession, output: str) -> DataFrame:
     """(word, postings) from the current per-file counts."""
-    counts = read_upserts(spark, output, ["word", "file"], "word string, file string, count bigint")
+    counts = read_upserts(spark, output, ["word", "file"], POSTINGS_SCHEMA)
     return postings(counts).select("word", format_postings("entries").alias("postings"))
 
 

@@ -27,8 +27,14 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_table(spark, tables_dir, "weather_lines", LINES_SCHEMA)
 
 
-def _start_update(df: DataFrame, output: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    return (df.writeStream.outputMode("update").foreachBatch(upsert_log_writer(output))
+MAX_SCHEMA = "year string, temperature int"
+HOTTEST_SCHEMA = "year int, temperature int, stationID string"
+
+
+def _start_update(df: DataFrame, output: str, checkpoint: str, trigger: dict | None, keys, schema: str,
+                  compact_every: int = 50) -> StreamingQuery:
+    writer = upsert_log_writer(output, keys, schema, compact_every)
+    return (df.writeStream.outputMode("update").foreachBatch(writer)
             .option("checkpointLocation", checkpoint).trigger(**trigger_options(trigger)).start())
 
 
@@ -37,11 +43,11 @@ def _start_update(df: DataFrame, output: str, checkpoint: str, trigger: dict | N
 def start_max_temperature(lines: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Yearly maximum (lenient rule); late lines for old years still raise their year."""
     maxima = lenient_readings(lines).groupBy("year").agg(F.max("temperature").alias("temperature"))
-    return _start_update(maxima, output, checkpoint, trigger)
+    return _start_update(maxima, output, checkpoint, trigger, ["year"], MAX_SCHEMA)
 
 
 def read_max_temperature(spark: SparkSession, output: str) -> DataFrame:
-    return read_upserts(spark, output, ["year"], "year string, temperature int")
+    return read_upserts(spark, output, ["year"], MAX_SCHEMA)
 
 
 def streaming_max_temperature_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,11 +63,11 @@ def start_hottest_reading(lines: DataFrame, output: str, checkpoint: str, trigge
         F.min(F.struct((-F.col("temperature").cast("bigint")).alias("neg"), F.col("station_id"))).alias("best"))
     out = best.select("year", (-F.col("best.neg")).cast("int").alias("temperature"),
                       F.col("best.station_id").alias("stationID"))
-    return _start_update(out, output, checkpoint, trigger)
+    return _start_update(out, output, checkpoint, trigger, ["year"], HOTTEST_SCHEMA)
 
 
 def read_hottest_reading(spark: SparkSession, output: str) -> DataFrame:
-    return read_upserts(spark, output, ["year"], "year int, temperature int, stationID string")
+    return read_upserts(spark, output, ["year"], HOTTEST_SCHEMA)
 
 
 def streaming_hottest_reading_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -159,3 +159,14 @@ def test_dedupe_result_does_not_depend_on_batching(spark, sf001, tmp_path):
     out = str(tmp_path / "o")
     run_until_done(SW.start_dedupe(stream(spark, src, WEATHER_SCHEMA), out, str(tmp_path / "c")))
     assert_matches_sql(SW.read_deduped(spark, out), sf001, SW.STREAMING_DEDUPE_WEATHER_LINES_SQL)
+
+
+def test_compacted_upsert_log_reads_the_same(spark, sf001, tmp_path):
+    lines = spark.read.parquet(f"{sf001}/text_lines.parquet")
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    split_into_files(lines.where(F.col("path") < "/corpus/batch-000/m"), src, "offset", 5)
+    run_until_done(ST.start_word_count(stream(spark, src, TEXT_SCHEMA), out, ck, compact_every=2))
+    assert sorted(os.listdir(out + ".bases")) and any(p.startswith("base=") for p in os.listdir(out + ".bases"))
+    lines.where(F.col("path") >= "/corpus/batch-000/m").coalesce(1).write.parquet(f"{src}/part=999")
+    run_until_done(ST.start_word_count(stream(spark, src, TEXT_SCHEMA), out, ck, compact_every=2))
+    assert bag(ST.read_word_count(spark, out)) == bag(T.word_count(lines))

@@ -1,15 +1,15 @@
 """Jobs that keep a result table current as new input arrives in batches.
 
-Each job keeps two snapshot tables under a state folder:
+Each merge job keeps two tables under a state folder:
 
-* ``totals``: the merged result, one snapshot per merged batch;
-* ``ledger``: the inputs (paths or files) merged so far, each tagged with the snapshot that
-  first included them.
+* ``totals``: the merged result as an upsert log (``quire.sources.upserts``): merge ``N`` writes
+  only the keys its batch changed, as ``batch=N``, and a full base every ``compact_every`` merges;
+* ``ledger``: the inputs (paths or files) merged so far, one snapshot per merge number.
 
-A merge drops inputs already in the ledger, folds the rest into the latest totals with a full
-outer join on the key, then writes the new ledger snapshot and the new totals snapshot under
-the same number. Totals are written last: until they commit, readers and later merges ignore
-the new ledger entries, so a merge stopped at any point is simply run again.
+A merge drops inputs already in the ledger, combines the rest with the current values of the
+keys they touch, writes the ledger snapshot ``N`` and then the totals batch ``N``. Merge ``N``
+counts once its totals batch has committed: until then readers and later merges ignore the new
+ledger snapshot, so a merge stopped at any point is simply run again.
 """
 
 from __future__ import annotations
@@ -21,72 +21,96 @@ from quire.operators.weather import lenient_readings, parse_strict
 from quire.plans.text import word_count
 from quire.plans.weather import _SQL_PARSED
 from quire.sources.paths import path_exists
-from quire.sources.snapshots import latest_version, read_snapshot, write_snapshot
+from quire.sources.snapshots import read_snapshot, write_snapshot
+from quire.sources.upserts import committed_batches, read_upserts, upsert_log_writer
+
+COMPACT_EVERY = 20
 
 
 def _state(root: str) -> tuple[str, str]:
     return f"{root.rstrip('/')}/totals", f"{root.rstrip('/')}/ledger"
 
 
-def _merge(spark: SparkSession, state_root: str, batch: DataFrame, source_col: str, summarize, combine) -> int | None:
-    """Merge one batch; returns the new totals version, or None when nothing was new."""
+def last_merge(spark: SparkSession, state_root: str) -> int | None:
+    """Number of the last committed merge, or None before the first."""
+    batches = committed_batches(spark, _state(state_root)[0])
+    return batches[-1] if batches else None
+
+
+def _merge(spark: SparkSession, state_root: str, batch: DataFrame, source_col: str, summarize, combine,
+           key: str, schema: str, compact_every: int) -> int | None:
+    """Merge one batch; returns the new merge number, or None when nothing was new."""
     totals_root, ledger_root = _state(state_root)
-    version = latest_version(spark, totals_root)
+    version = last_merge(spark, state_root)
     ledger = read_snapshot(spark, ledger_root, version) if version is not None else None
     fresh = batch if ledger is None else batch.join(ledger.select(F.col("source").alias(source_col)), source_col, "left_anti")
     sources = fresh.select(F.col(source_col).alias("source")).distinct()
     if sources.isEmpty():
         return None
     new_version = 0 if version is None else version + 1
-    old_totals = read_snapshot(spark, totals_root, version) if version is not None else None
-    merged_ledger = sources if ledger is None else ledger.unionByName(sources)
-    write_snapshot(merged_ledger, ledger_root, new_version)
+    write_snapshot(sources if ledger is None else ledger.unionByName(sources), ledger_root, new_version)
     delta = summarize(fresh)
-    new_totals = delta if old_totals is None else combine(old_totals, delta)
-    write_snapshot(new_totals, totals_root, new_version)
+    if version is not None:
+        current = read_upserts(spark, totals_root, [key], schema, upto=version)
+        delta = combine(delta.alias("d").join(current.alias("o"), key, "left"))
+    upsert_log_writer(totals_root, [key], schema, compact_every)(delta, new_version)
     return new_version
 
 
-def read_totals(spark: SparkSession, state_root: str) -> DataFrame | None:
-    """The latest committed totals, or None before the first merge."""
-    totals_root, _ = _state(state_root)
-    return read_snapshot(spark, totals_root)
+def read_totals(spark: SparkSession, state_root: str, schema: str, key: str) -> DataFrame | None:
+    """The totals as of the last committed merge, or None before the first merge."""
+    version = last_merge(spark, state_root)
+    if version is None:
+        return None
+    return read_upserts(spark, _state(state_root)[0], [key], schema, upto=version)
 
 
 # --- word counts ----------------------------------------------------------------------------------
 
-def _add_counts(old: DataFrame, delta: DataFrame) -> DataFrame:
-    joined = old.alias("o").join(delta.alias("d"), "word", "full_outer")
-    return joined.select("word", (F.coalesce(F.col("o.count"), F.lit(0)) + F.coalesce(F.col("d.count"), F.lit(0)))
-                         .cast("bigint").alias("count"))
+WORD_COUNT_SCHEMA = "word string, count bigint"
 
 
-def merge_word_counts(spark: SparkSession, state_root: str, lines: DataFrame) -> int | None:
+def merge_word_counts(spark: SparkSession, state_root: str, lines: DataFrame,
+                      compact_every: int = COMPACT_EVERY) -> int | None:
     """Fold a batch of (path, value) lines into the word-count totals, once per path.
 
-    Paths already merged are skipped, so offering a batch again changes nothing.
+    Only the words in the batch are written, with their new totals; paths already merged are
+    skipped, so offering a batch again changes nothing.
     """
-    return _merge(spark, state_root, lines.select("path", "value"), "path", word_count, _add_counts)
+    def add(joined: DataFrame) -> DataFrame:
+        return joined.select("word", (F.col("d.count") + F.coalesce(F.col("o.count"), F.lit(0))).alias("count"))
+    return _merge(spark, state_root, lines.select("path", "value"), "path", word_count, add,
+                  "word", WORD_COUNT_SCHEMA, compact_every)
+
+
+def read_word_count_totals(spark: SparkSession, state_root: str) -> DataFrame | None:
+    return read_totals(spark, state_root, WORD_COUNT_SCHEMA, "word")
 
 
 # --- yearly maxima --------------------------------------------------------------------------------
 
-def _yearly_max(lines: DataFrame) -> DataFrame:
-    return lenient_readings(lines).groupBy("year").agg(F.max("temperature").alias("temperature"))
+YEARLY_MAX_SCHEMA = "year string, temperature int"
 
 
-def _max_of(old: DataFrame, delta: DataFrame) -> DataFrame:
-    joined = old.alias("o").join(delta.alias("d"), "year", "full_outer")
-    return joined.select("year", F.greatest(F.col("o.temperature"), F.col("d.temperature")).alias("temperature"))
+def _yearly_max(lines: DataFrame) -> DataFrame:
+    return lenient_readings(lines).groupBy("year").agg(F.max("temperature").alias("temperature"))
 
 
-def merge_yearly_max(spark: SparkSession, state_root: str, lines: DataFrame) -> int | None:
+def merge_yearly_max(spark: SparkSession, state_root: str, lines: DataFrame,
+                     compact_every: int = COMPACT_EVERY) -> int | None:
     """Upsert yearly maxima (lenient rule) from a batch of weather (file, value) lines, once per file.
 
     A late file can still raise an earlier year: the merge keeps the greater of the stored and
-    the new maximum.
+    the new maximum, and writes only the years the batch touches.
     """
-    return _merge(spark, state_root, lines.select("file", "value"), "file", _yearly_max, _max_of)
+    def keep_max(joined: DataFrame) -> DataFrame:
+        return joined.select("year", F.greatest(F.col("d.temperature"), F.col("o.temperature")).alias("temperature"))
+    return _merge(spark, state_root, lines.select("file", "value"), "file", _yearly_max, keep_max,
+                  "year", YEARLY_MAX_SCHEMA, compact_every)
+
+
+def read_yearly_max(spark: SparkSession, state_root: str) -> DataFrame | None:
+    return read_totals(spark, state_root, YEARLY_MAX_SCHEMA, "year")
 
 
 # --- weather ingest -------------------------------------------------------------------------------

@@ -16,7 +16,8 @@ from quire.functions.avro import NAMESPACE
 from quire.plans.records import decode_payloads
 from quire.session import scratch_dir
 from quire.sources.tables import stream_table
-from quire.streaming.sinks import batch_path, read_batches, run_until_done, trigger_options
+from quire.sources.upserts import batch_path, read_batches
+from quire.streaming.sinks import run_until_done, trigger_options
 
 PAYLOADS_SCHEMA = "payload_id bigint, schema_name string, payload binary, produced_at timestamp"
 

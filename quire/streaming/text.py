@@ -16,7 +16,8 @@ from quire.operators.text import postings, tokenize
 from quire.plans.text import INVERTED_INDEX_SQL, WORD_COUNT_SQL
 from quire.session import scratch_dir
 from quire.sources.tables import stream_table
-from quire.streaming.sinks import read_upserts, run_until_done, trigger_options, upsert_log_writer
+from quire.sources.upserts import read_upserts, upsert_log_writer
+from quire.streaming.sinks import run_until_done, trigger_options
 
 LINES_SCHEMA = "path string, offset bigint, value string"
 

@@ -17,8 +17,8 @@ from quire.plans.weather import HOTTEST_READING_SQL, MAX_TEMPERATURE_SQL
 from quire.session import scratch_dir
 from quire.sources.tables import stream_table
 from quire.sources.paths import path_exists
-from quire.streaming.sinks import (batch_path, read_batches, read_upserts, run_until_done, trigger_options,
-                                   upsert_log_writer)
+from quire.sources.upserts import batch_path, read_batches, read_upserts, upsert_log_writer
+from quire.streaming.sinks import run_until_done, trigger_options
 
 LINES_SCHEMA = "file string, value string, ingested_at timestamp"
 

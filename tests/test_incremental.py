@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 from quire.plans import incremental as I
 from quire.plans import text as T
 from quire.plans import weather as W
-from quire.sources.snapshots import committed_versions, latest_version, read_snapshot, write_snapshot
+from quire.sources.snapshots import read_snapshot, write_snapshot
+from quire.sources.upserts import committed_batches
 
 
 def bag(df):
@@ -21,16 +22,16 @@ def test_word_count_totals_do_not_depend_on_batching(spark, text_lines, tmp_path
     state = str(tmp_path / "state")
     batched = text_lines.withColumn("_b", F.pmod(F.xxhash64("path"), F.lit(groups)))
     for b in range(groups):
-        I.merge_word_counts(spark, state, batched.where(F.col("_b") == b))
-    assert bag(I.read_totals(spark, state)) == bag(T.word_count(text_lines))
+        I.merge_word_counts(spark, state, batched.where(F.col("_b") == b), compact_every=2)
+    assert bag(I.read_word_count_totals(spark, state)) == bag(T.word_count(text_lines))
 
 
 def test_reoffered_paths_are_skipped(spark, text_lines, tmp_path):
     state = str(tmp_path / "state")
     I.merge_word_counts(spark, state, text_lines)
     assert I.merge_word_counts(spark, state, text_lines) is None
-    assert committed_versions(spark, f"{state}/totals") == [0]
-    assert bag(I.read_totals(spark, state)) == bag(T.word_count(text_lines))
+    assert committed_batches(spark, f"{state}/totals") == [0]
+    assert bag(I.read_word_count_totals(spark, state)) == bag(T.word_count(text_lines))
 
 
 def test_stop_between_ledger_and_totals_is_recovered(spark, text_lines, tmp_path):
@@ -41,9 +42,9 @@ def test_stop_between_ledger_and_totals_is_recovered(spark, text_lines, tmp_path
     # A merge that stopped after writing its ledger snapshot but before its totals snapshot.
     ledger = read_snapshot(spark, f"{state}/ledger", 0)
     write_snapshot(ledger.unionByName(rest.select(F.col("path").alias("source")).distinct()), f"{state}/ledger", 1)
-    assert latest_version(spark, f"{state}/totals") == 0
+    assert I.last_merge(spark, state) == 0
     I.merge_word_counts(spark, state, rest)
-    assert bag(I.read_totals(spark, state)) == bag(T.word_count(text_lines))
+    assert bag(I.read_word_count_totals(spark, state)) == bag(T.word_count(text_lines))
 
 
 def test_late_file_raises_earlier_year(spark, tmp_path):
@@ -56,7 +57,7 @@ def test_late_file_raises_earlier_year(spark, tmp_path):
     I.merge_yearly_max(spark, state, b1)
     I.merge_yearly_max(spark, state, b2)
     I.merge_yearly_max(spark, state, b1)
-    assert bag(I.read_totals(spark, state)) == [("1990", 200), ("1991", 50)]
+    assert bag(I.read_yearly_max(spark, state)) == [("1990", 200), ("1991", 50)]
 
 
 def test_yearly_max_equals_batch_job(spark, sf001, tmp_path):
@@ -64,7 +65,7 @@ def test_yearly_max_equals_batch_job(spark, sf001, tmp_path):
     state = str(tmp_path / "state")
     for part in (lines.where(F.col("file") < "1980"), lines.where(F.col("file") >= "1980")):
         I.merge_yearly_max(spark, state, part)
-    assert bag(I.read_totals(spark, state)) == bag(W.max_temperature(lines))
+    assert bag(I.read_yearly_max(spark, state)) == bag(W.max_temperature(lines))
 
 
 def test_weather_ingest_is_idempotent(spark, odd, tmp_path):
@@ -86,3 +87,14 @@ def test_weather_ingest_completes_a_stopped_run(spark, sf001, tmp_path):
     I.ingest_weather(spark, lines.where(F.col("file") < "1970"), table, quarantine)
     I.ingest_weather(spark, lines, table, quarantine)
     assert I.read_readings(spark, table).count() == lines.select("value").distinct().count()
+
+
+def test_merges_write_only_changed_keys(spark, tmp_path):
+    state = str(tmp_path / "state")
+    one = spark.createDataFrame([("/a", 0, "x y y")], "path string, offset bigint, value string")
+    two = spark.createDataFrame([("/b", 0, "y z")], "path string, offset bigint, value string")
+    I.merge_word_counts(spark, state, one)
+    I.merge_word_counts(spark, state, two)
+    second = spark.read.parquet(f"{state}/totals/batch=1")
+    assert bag(second) == [("y", 3), ("z", 1)]
+    assert bag(I.read_word_count_totals(spark, state)) == [("x", 1), ("y", 3), ("z", 1)]

@@ -191,13 +191,15 @@ def avro_payload_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame
 def user_field_profile(users: DataFrame) -> DataFrame:
     """One row: rows, null counts, distinct names and colors, and the most common color.
 
-    Color counts are one partial aggregate; the top color (ties to the smallest) and the
-    distinct color count are scalar subqueries over it.
+    Color counts are one partial aggregate; one scalar subquery over it gives both the distinct
+    color count and the top color (the most frequent, ties to the smallest).
     """
     colors = users.where(F.col("favorite_color").isNotNull()).groupBy("favorite_color") \
         .agg(F.count(F.lit(1)).alias("n"))
-    top = colors.orderBy(F.col("n").desc(), F.col("favorite_color").asc()).limit(1).select("favorite_color").scalar()
-    n_colors = colors.select(F.count(F.lit(1))).scalar()
+    summary = colors.agg(F.struct(F.count(F.lit(1)).alias("distinct"),
+                                  F.min(F.struct((-F.col("n")).alias("neg"), "favorite_color"))["favorite_color"]
+                                  .alias("top")).alias("s")).scalar()
+    n_colors, top = summary["distinct"], summary["top"]
     return users.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("favorite_number").isNull(), 1)).alias("null_numbers"),

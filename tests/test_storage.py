@@ -142,3 +142,20 @@ def test_list_under_rules(spark):
                                "path string, is_dir boolean, length bigint, modification_time timestamp")
     got = sorted(r.path for r in list_under(df, ["/r", "/r/_ok", "/r"]).collect())
     assert got == ["/r/_ok/d.txt", "/r/a.txt"]
+
+
+def test_refused_codecs_are_pruned_before_reading(spark, tmp_path):
+    (tmp_path / "s").mkdir()
+    (tmp_path / "s" / "x.txt").write_bytes(b"a b\n")
+    (tmp_path / "s" / "y.xz").write_bytes(bytes(range(256)) * 100)
+    df = read_stored_lines(spark, [str(tmp_path / "s")])
+    assert [tuple(r) for r in df.collect()] == [("x.txt", "a b")]
+
+    def nodes(plan):
+        yield plan
+        children = plan.children().iterator()
+        while children.hasNext():
+            yield from nodes(children.next())
+
+    scans = [n for n in nodes(df._jdf.queryExecution().executedPlan()) if "Scan" in n.nodeName()]
+    assert [s.metrics().apply("numFiles").value() for s in scans] == [1]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quire.functions.text import decoded_file_name
 from quire.sources.paths import qualify
+from quire.sources.tables import spread_small_input
 
 # Codecs Spark's text writer accepts by short name; a Hadoop codec class name works as well.
 TEXT_CODECS = ("gzip", "bzip2", "deflate", "lz4", "snappy")
@@ -45,16 +46,19 @@ def read_lines(spark: SparkSession, paths) -> DataFrame:
 
     Lines end at LF, CR or CRLF; a leading byte-order mark is dropped; the codec follows the file
     suffix; names starting with '_' or '.' are skipped. Invalid UTF-8 becomes U+FFFD. A path named
-    twice is read twice.
+    twice is read twice. Inputs that scan as fewer tasks than there are cores (a few gzip files,
+    which cannot be split) are spread before the per-line work.
     """
-    return spark.read.text(_as_list(paths)).select(F.make_valid_utf8("value").alias("value"))
+    lines = spark.read.text(_as_list(paths)).select(F.make_valid_utf8("value").alias("value"))
+    return spread_small_input(lines)
 
 
 def read_lines_with_file(spark: SparkSession, paths) -> DataFrame:
     """(file, value): each line tagged with the base name of its file."""
     raw = spark.read.text(_as_list(paths))
-    return raw.select(decoded_file_name(F.col("_metadata.file_name")).alias("file"),
-                      F.make_valid_utf8("value").alias("value"))
+    lines = raw.select(decoded_file_name(F.col("_metadata.file_name")).alias("file"),
+                       F.make_valid_utf8("value").alias("value"))
+    return spread_small_input(lines)
 
 
 def _static_prefix(path: str) -> str:

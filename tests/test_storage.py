@@ -152,6 +152,13 @@ def test_refused_codecs_are_pruned_before_reading(spark, tmp_path):
     assert [tuple(r) for r in df.collect()] == [("x.txt", "a b")]
 
     def nodes(plan):
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            yield from nodes(plan.executedPlan())
+            return
+        if kind.endswith("QueryStageExec"):
+            yield from nodes(plan.plan())
+            return
         yield plan
         children = plan.children().iterator()
         while children.hasNext():

@@ -43,6 +43,7 @@ def test_encode_long_strings_and_extreme_ints(spark):
 
 
 def test_decode_golden_and_corrupt_datums():
+    # The corrupt datums below are made up for the test from the valid ones.
     for (name, number, color), hexed in zip(USERS, USER_DATUMS):
         status, values = decode_one(bytes.fromhex(hexed.replace(" ", "")), USER_FIELDS)
         assert status == "ok" and values == {"name": name, "favorite_number": number, "favorite_color": color}
@@ -57,6 +58,7 @@ def test_decode_golden_and_corrupt_datums():
 
 
 def test_decode_payloads_statuses(spark):
+    # Payloads made up for the test, including truncated and malformed ones.
     rows = [(1, "demo.records.StringPair", bytes.fromhex("024c0252")), (2, "demo.records.User", None),
             (3, "demo.records.Legacy", b"\x00"), (4, "demo.records.User", bytes.fromhex("0c416c79")),
             (5, "demo.records.WeatherRecord", bytes.fromhex("a01f2b1630303030")),

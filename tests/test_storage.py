@@ -16,6 +16,7 @@ TEXT = "alpha beta\r\ngamma\rdelta\n\xe9t\xe9\n"
 
 def build_store(root):
     """A folder of stored files covering every codec and dirty-content case."""
+    # Made up for the test: the .xz/.lzo contents are garbage, and one file holds invalid UTF-8.
     files = {
         "corpus/plain.txt": TEXT.encode(),
         "corpus/noext": b"\xef\xbb\xbfbom line\nno newline at end",
@@ -147,7 +148,7 @@ def test_list_under_rules(spark):
 def test_refused_codecs_are_pruned_before_reading(spark, tmp_path):
     (tmp_path / "s").mkdir()
     (tmp_path / "s" / "x.txt").write_bytes(b"a b\n")
-    (tmp_path / "s" / "y.xz").write_bytes(bytes(range(256)) * 100)
+    (tmp_path / "s" / "y.xz").write_bytes(bytes(range(256)) * 100)  # made-up bytes, not real xz
     df = read_stored_lines(spark, [str(tmp_path / "s")])
     assert [tuple(r) for r in df.collect()] == [("x.txt", "a b")]
 

@@ -126,7 +126,7 @@ def test_file_ingest_stream_reads_each_file_once(spark, tmp_path):
     (root / "a").mkdir(parents=True)
     (root / "a" / "one.txt").write_bytes(b"x y\n")
     (root / "a" / "two.txt.gz").write_bytes(gzip.compress(b"g1\ng2\n"))
-    (root / "a" / "bad.xz").write_bytes(b"\xfd7zXZ")
+    (root / "a" / "bad.xz").write_bytes(b"\xfd7zXZ")  # a made-up, truncated xz header
     out, ck = str(tmp_path / "o"), str(tmp_path / "c")
     first = SF.run_ingest_text_files(spark, str(root), out, ck, max_files=1)
     assert bag(first) == [("one.txt", "x y"), ("two.txt.gz", "g1"), ("two.txt.gz", "g2")]

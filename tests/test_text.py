@@ -168,7 +168,7 @@ def test_run_inverted_index_from_files(spark, tmp_path):
     (tmp_path / "d2").mkdir()
     (tmp_path / "d1" / "a b+c.txt").write_bytes(b"w w\n")
     (tmp_path / "d2" / "a b+c.txt").write_bytes(b"w\n")
-    (tmp_path / "d2" / "z.txt").write_bytes(b"w\xff\n")
+    (tmp_path / "d2" / "z.txt").write_bytes(b"w\xff\n")  # invalid UTF-8 made up for the test
     out = str(tmp_path / "idx")
     got = dict(tuple(r) for r in T.run_inverted_index(spark, [str(tmp_path / "d1"), str(tmp_path / "d2")], out).collect())
     assert got == {"w": "{a b+c.txt=3}", "w�": "{z.txt=1}"}

@@ -77,6 +77,7 @@ def test_temperature_field_rules(spark, temp, lenient, strict):
 
 
 def test_short_empty_and_bad_year_lines(spark):
+    # Damaged lines made up for the test: cut short, empty, and a letter in the year.
     full = line("000001-99999", "195005151200", "+0022", "1")
     rows = [(full[:92],), ("",), (full[:15] + "19X0" + full[19:],)]
     df = spark.createDataFrame(rows, "value string")

@@ -108,12 +108,11 @@ def split(rows: DataFrame, places: Column) -> DataFrame:
             .select(F.xxhash64("bucket", "place", value).alias("bucket"), "item"))
 
 
-def dense_buckets(rows: DataFrame) -> DataFrame:
-    """Of buckets (bucket, n, sketch) those whose sets mostly agree, judged by a part of their sketches."""
-    places = 16
-    return (rows.select("bucket", "n", F.posexplode(F.slice("sketch", 1, places)).alias("place", "value"))
-            .groupBy("bucket", "n", "place", "value").agg((F.count("*") / F.col("n")).alias("share"))
-            .groupBy("bucket").agg((F.sum(F.col("share") ** 2) / places).alias("agreement"))
+def dense_buckets(rows: DataFrame, items: DataFrame) -> DataFrame:
+    """Of buckets (bucket, first, sketch) those whose sets mostly agree with the bucket's first one."""
+    firsts = items.select(F.col("item").alias("first"), F.col("sketch").alias("model"))
+    same = F.size(F.filter(F.zip_with("sketch", "model", lambda x, y: x == y), lambda equal: equal))
+    return (rows.join(firsts, "first").groupBy("bucket").agg((F.avg(same) / PLACES).alias("agreement"))
             .where(F.col("agreement") >= DENSE).select("bucket"))
 
 
@@ -126,13 +125,14 @@ def candidate_buckets(items: DataFrame, runs: int) -> DataFrame:
     for depth in range(1, MOST_SPLITS + 1):
         rows = materialize(rows, "buckets") if depth > 1 else rows
         sizes = materialize(rows.groupBy("bucket").agg(
-            F.count("*").alias("n"), F.sum(F.shiftright(F.xxhash64("item"), 24)).alias("members")).where("n > 1"), "bucket-sizes")
+            F.count("*").alias("n"), F.min("item").alias("first"),
+            F.sum(F.shiftright(F.xxhash64("item"), 24)).alias("members")).where("n > 1"), "bucket-sizes")
         large = sizes.where(F.col("n") > SMALL_BUCKET)
         done = sizes.where(F.col("n") <= SMALL_BUCKET)
         splitting = not large.isEmpty()
         if splitting:
             wide = materialize(rows.join(large, "bucket").join(items.select("item", "sketch"), "item"), "large-buckets")
-            dense = materialize(dense_buckets(wide) if depth < MOST_SPLITS else large.select("bucket"), "dense-buckets")
+            dense = materialize(dense_buckets(wide, items) if depth < MOST_SPLITS else large.select("bucket"), "dense-buckets")
             done = done.unionByName(large.join(dense, "bucket", "left_semi"))
         # Buckets of different runs often hold the same sets; one of them is enough.
         chosen = done.groupBy("n", "members").agg(F.min("bucket").alias("bucket")).select("bucket", "n")

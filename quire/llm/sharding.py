@@ -18,6 +18,8 @@ from quire.sources.tables import read_table
 SHARDS, ROUNDS = 8, 8
 #: How far a shard may exceed the mean between rounds; the result itself is even.
 SLACK = 0.02
+#: Members of a group that want to move together do so in parts of this share of a shard at most.
+PART = 0.05
 
 
 def move_shares(wanted: dict[tuple[int, int], int], sizes: list[int], slack: float = SLACK) -> list[list[float]]:
@@ -53,7 +55,8 @@ def propagate(members: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) ->
         turn = F.pmod(F.xxhash64(F.min("grp")), F.lit(shards))
         best = F.greatest(*(F.struct(F.sum(f"in_{s}").alias("neighbours"), F.pmod(turn + s, F.lit(shards)).alias("turn"),
                                      F.lit(s).alias("shard")) for s in range(shards)))
-        choice = materialize(now.join(counts, "grp").groupBy("id", "shard").agg(best["shard"].alias("to")), "choices")
+        choice = materialize(now.join(counts.withColumn("n", sum(F.col(f"in_{s}") for s in range(shards))), "grp").groupBy("id", "shard").agg(
+            best["shard"].alias("to"), F.min("grp").alias("grp"), F.max("n").alias("n")), "choices")
         flows = {(r["shard"], r["to"]): r["count"] for r in choice.groupBy("shard", "to").count().collect()}
         sizes = [sum(n for (a, _), n in flows.items() if a == s) for s in range(shards)]
         wanted = {(a, b): n for (a, b), n in flows.items() if a != b}
@@ -61,7 +64,12 @@ def propagate(members: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) ->
             break
         shares = move_shares(wanted, sizes)
         share = F.get(F.array(*(F.lit(x) for row in shares for x in row)), F.col("shard") * shards + F.col("to"))
-        draw = F.pmod(F.xxhash64("id", F.lit(number)), F.lit(1 << 20)) / float(1 << 20)
+        part = max(1.0, PART * sum(sizes) / shards)
+        parts = F.ceil(F.col("n") / part)
+        if number == rounds - 1:
+            # Small groups that full shards kept apart come together; the even cut that follows levels the shards.
+            share = F.when(F.col("n") <= part, 1.0).otherwise(share)
+        draw = F.pmod(F.xxhash64("grp", F.pmod(F.xxhash64("id"), parts), F.lit(number)), F.lit(1 << 20)) / float(1 << 20)
         placed = materialize(choice.select("id", F.when(draw < share, F.col("to")).otherwise(F.col("shard")).alias("shard")), "placed")
     return placed
 

@@ -35,18 +35,14 @@ RECORDS = {
 }
 
 
-def schema_json(name: str, fields, doc: str | None = None) -> str:
+def schema_json(name: str, fields) -> str:
     """Avro schema JSON for a flat record."""
-    record = {"type": "record", "name": name, "namespace": NAMESPACE}
-    if doc:
-        record["doc"] = doc
-    record["fields"] = [{"name": n, "type": t} for n, t in fields]
-    return json.dumps(record)
+    return json.dumps({"type": "record", "name": name, "namespace": NAMESPACE, "fields": [{"name": n, "type": t} for n, t in fields]})
 
 
 USER_SCHEMA = schema_json("User", USER_FIELDS)
-STRING_PAIR_SCHEMA = schema_json("StringPair", STRING_PAIR_FIELDS, "A pair of strings")
-WEATHER_RECORD_SCHEMA = schema_json("WeatherRecord", WEATHER_RECORD_FIELDS, "A weather reading")
+STRING_PAIR_SCHEMA = schema_json("StringPair", STRING_PAIR_FIELDS)
+WEATHER_RECORD_SCHEMA = schema_json("WeatherRecord", WEATHER_RECORD_FIELDS)
 
 
 # --- encoding (JVM side) ------------------------------------------------------------------------

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quire.functions.text import base_name, format_postings, tokens
+from quire.functions.text import base_name, tokens
 
 
 def tokenize(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = (), word: str = "word",
@@ -22,11 +22,6 @@ def tokenize(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = (),
     return lines.select(*cols, F.explode(tokens(value)).alias(word))
 
 
-def with_file(lines: DataFrame, path: str = "path", file: str = "file") -> DataFrame:
-    """Adds the base name of each line's path; equal base names in different folders coincide."""
-    return lines.withColumn(file, base_name(path))
-
-
 def word_file_counts(lines: DataFrame, path: str = "path", value: str = "value") -> DataFrame:
     """(file, word, count): occurrences of each word in each file, by base name.
 
@@ -45,8 +40,3 @@ def postings(file_counts: DataFrame) -> DataFrame:
     return (file_counts
             .groupBy("word")
             .agg(F.array_sort(F.collect_list(F.struct(F.col("file"), F.col("count")))).alias("entries")))
-
-
-def postings_text(file_counts: DataFrame) -> DataFrame:
-    """(word, postings) with postings rendered as ``{f1=n1, f2=n2}``."""
-    return postings(file_counts).select("word", format_postings("entries").alias("postings"))

@@ -4,7 +4,7 @@ Each merge job keeps two tables under a state folder:
 
 * ``totals``: the merged result as an upsert log (``quire.sources.upserts``): merge ``N`` writes
   only the keys its batch changed, as ``batch=N``, and a full base every ``compact_every`` merges;
-* ``ledger``: the inputs (paths or files) merged so far, one snapshot per merge number.
+* ``ledger``: the inputs (paths or files) that each merge added, one snapshot per merge number.
 
 A merge drops inputs already in the ledger, combines the rest with the current values of the
 keys they touch, writes the ledger snapshot ``N`` and then the totals batch ``N``. Merge ``N``
@@ -21,7 +21,7 @@ from quire.operators.weather import lenient_readings, parse_strict
 from quire.plans.text import word_count
 from quire.plans.weather import _SQL_PARSED
 from quire.sources.paths import path_exists
-from quire.sources.snapshots import read_snapshot, write_snapshot
+from quire.sources.snapshots import read_snapshots, write_snapshot
 from quire.sources.upserts import committed_batches, read_upserts, upsert_log_writer
 
 COMPACT_EVERY = 20
@@ -42,13 +42,13 @@ def _merge(spark: SparkSession, state_root: str, batch: DataFrame, source_col: s
     """Merge one batch; returns the new merge number, or None when nothing was new."""
     totals_root, ledger_root = _state(state_root)
     version = last_merge(spark, state_root)
-    ledger = read_snapshot(spark, ledger_root, version) if version is not None else None
+    ledger = read_snapshots(spark, ledger_root, version) if version is not None else None
     fresh = batch if ledger is None else batch.join(ledger.select(F.col("source").alias(source_col)), source_col, "left_anti")
     sources = fresh.select(F.col(source_col).alias("source")).distinct()
     if sources.isEmpty():
         return None
     new_version = 0 if version is None else version + 1
-    write_snapshot(sources if ledger is None else ledger.unionByName(sources), ledger_root, new_version)
+    write_snapshot(sources, ledger_root, new_version)
     delta = summarize(fresh)
     if version is not None:
         current = read_upserts(spark, totals_root, [key], schema, upto=version)
@@ -128,6 +128,9 @@ def ingest_weather(spark: SparkSession, lines: DataFrame, table: str, quarantine
     distinct = lines.groupBy("value").agg(F.min("file").alias("file"))
     parsed = parse_strict(distinct, keep=("file",))
     existing = _read_if_exists(spark, table, READINGS_SCHEMA)
+    if existing is not None:  # a line's year follows from it, so only the batch's own years can hold it
+        years = [r.year for r in parsed.select("year").distinct().collect()]
+        existing = existing.where(F.col("year").isin([y for y in years if y is not None]) | F.col("year").isNull())
     new_rows = parsed if existing is None else parsed.join(existing.select("line"), "line", "left_anti")
     # Rebalancing on year gives each year folder few, well-sized files; adaptive execution
     # splits a year that holds many lines over several tasks.

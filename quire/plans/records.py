@@ -18,7 +18,7 @@ from quire.operators.weather import valid_readings
 from quire.plans.weather import hottest_reading
 from quire.session import scratch_dir
 from quire.sources.avro import read_avro, write_avro
-from quire.sources.sequence import read_sequence_file, write_sequence_file
+from quire.sources.sequence import TABLE_ORDER, read_sequence_file, with_table_order, write_sequence_file
 from quire.sources.tables import read_table
 from quire.sources.text import check_output, read_lines
 
@@ -165,10 +165,19 @@ def decode_avro_payloads_query(spark: SparkSession, tables_dir: str) -> DataFram
     return decode_payloads(read_table(spark, tables_dir, "avro_payloads"))
 
 
-def write_payload_quarantine(decoded: DataFrame, path: str) -> None:
-    """Write the payloads that did not decode (status other than ok) as Parquet."""
-    decoded.where(F.col("status") != "ok").select("payload_id", "schema_name", "status") \
-        .write.mode("errorifexists").parquet(path)
+def write_payload_quarantine(payloads: DataFrame, path: str) -> None:
+    """Write the payloads that do not decode, bytes included, with the status that tells why."""
+    status = decode_datums(F.col("schema_name"), F.col("payload"))["status"]
+    payloads.select("payload_id", "schema_name", "produced_at", status.alias("status"), "payload") \
+        .where(F.col("status") != "ok").write.mode("errorifexists").parquet(path)
+
+
+def quarantine_avro_payloads_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The payloads that do not decode, quarantined and then replayed from the quarantine alone."""
+    root = scratch_dir(spark, "payload-quarantine")
+    write_payload_quarantine(read_table(spark, tables_dir, "avro_payloads"), f"{root}/first")
+    write_payload_quarantine(spark.read.parquet(f"{root}/first"), f"{root}/replayed")
+    return spark.read.parquet(f"{root}/replayed")
 
 
 def payload_counts(payloads: DataFrame) -> DataFrame:
@@ -242,7 +251,8 @@ FROM user_records WHERE favorite_number IS NOT NULL GROUP BY favorite_color"""
 def write_sequence_file_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """seq_records written as SequenceFiles, one per source file, and read back."""
     out = scratch_dir(spark, "seqfiles")
-    write_sequence_file(read_table(spark, tables_dir, "seq_records"), out, group="file")
+    records = with_table_order(read_table(spark, tables_dir, "seq_records"))
+    write_sequence_file(records, out, group="file", order=TABLE_ORDER)
     return read_sequence_file(spark, out)
 
 

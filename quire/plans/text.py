@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.text import base_name, code_point_at, format_postings, tokens
-from quire.operators.keyed import global_positions, top_k_per_group
+from quire.operators.keyed import global_positions, top_k_per_group, sum_by_key
 from quire.operators.text import postings, tokenize, word_file_counts
 from quire.session import materialize
 from quire.sources.tables import read_table
@@ -42,7 +42,7 @@ def word_count(lines: DataFrame, value: str = "value") -> DataFrame:
     Plan: explode -> partial count -> exchange on word -> final count. Hot words collapse to one
     row per task before the shuffle.
     """
-    return tokenize(lines, value).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    return sum_by_key(tokenize(lines, value), "word")
 
 
 WORD_COUNT_SQL = _SQL_WORD_COUNTS

@@ -325,10 +325,12 @@ FROM v GROUP BY station_id"""
 
 def station_year_coverage(lines: DataFrame) -> DataFrame:
     """(year, stations, readings, distinct_lines) over strictly valid readings."""
-    readings = valid_readings(lines, keep=("value",))
-    return readings.groupBy("year").agg(
-        F.countDistinct("station_id").alias("stations"), F.count(F.lit(1)).alias("readings"),
-        F.countDistinct("value").alias("distinct_lines"))
+    # A line's station and year follow from it, so its copies are counted before it's parsed.
+    copies = lines.groupBy("value").agg(F.count(F.lit(1)).alias("copies"))
+    stations = valid_readings(copies, keep=("copies",)).groupBy("year", "station_id").agg(
+        F.sum("copies").alias("readings"), F.count(F.lit(1)).alias("lines"))
+    return stations.groupBy("year").agg(F.count(F.lit(1)).alias("stations"), F.sum("readings").alias("readings"),
+                                        F.sum("lines").alias("distinct_lines"))
 
 
 def station_year_coverage_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -80,14 +80,6 @@ def local_path(path: str) -> str:
     return path
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_parent(path: str) -> None:
-    os.makedirs(os.path.dirname(local_path(path)), exist_ok=True)
-
-
 def materialize(df, name: str):
     """Write a DataFrame once to a new folder under the checkpoint root and read it back.
 

@@ -7,7 +7,9 @@ writes or reads key/value pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators.keyed import global_positions
@@ -36,37 +38,27 @@ def _check_int_keys(df: DataFrame, key: str) -> None:
         raise ValueError(f"column {key!r} holds values outside the 32-bit IntWritable range")
 
 
-def file_layout(df: DataFrame, group: str, max_records: int = 1_000_000) -> DataFrame:
-    """Assign each row an output part so every part holds rows of exactly one ``group`` value.
+def file_layout(df: DataFrame, group: str, parts_per_file: int = 1) -> DataFrame:
+    """Assign each row an output part (``_part``) so that every part holds rows of one ``group`` value.
 
-    Groups are numbered in order (part = number - 1). A group larger than ``max_records`` is
-    split by a hash of its rows into extra parts numbered after all groups, so a hot group never
-    lands in one task. Only split groups enter the running sum of extra parts, and there are at
-    most rows / max_records of them.
+    Groups are numbered in order. With ``parts_per_file`` above 1 each group is dealt to so many
+    parts by a hash of its rows, whatever its size.
     """
-    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_rows"))
-    sizes = sizes.withColumn("_chunks", F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(max_records))))
-    numbered = global_positions(sizes, [F.col(group).asc()], pos="_gpos")
-    n_groups = numbered.select(F.count(F.lit(1))).scalar()
-    before = Window.orderBy("_gpos").rowsBetween(Window.unboundedPreceding, -1)
-    extra = numbered.where(F.col("_chunks") > 1).select(
-        "_gpos", (n_groups + F.coalesce(F.sum(F.col("_chunks") - 1).over(before), F.lit(0))).alias("_extra"))
-    layout = numbered.join(extra, "_gpos", "left").select(group, "_gpos", "_chunks", "_extra")
-    chunk = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_chunks"))
-    part = F.when(chunk == 0, F.col("_gpos") - 1).otherwise(F.col("_extra") + chunk - 1)
-    layout = layout.withColumnRenamed(group, "_group")
-    joined = df.join(layout, df[group].eqNullSafe(layout["_group"])).drop("_group")
-    return joined.withColumn("_part", part.cast("int")).drop("_gpos", "_chunks", "_extra")
+    groups = global_positions(df.select(F.col(group).alias("_group")).distinct(), [F.col("_group").asc()], pos="_gpos")
+    chunk = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(parts_per_file))
+    joined = df.join(groups, df[group].eqNullSafe(groups["_group"]))
+    return joined.withColumn("_part", ((F.col("_gpos") - 1) * parts_per_file + chunk).cast("int")).drop("_group", "_gpos")
 
 
 def write_sequence_file(df: DataFrame, path: str, key: str = "key", value: str = "value",
                         group: str | None = None, compression: str = "NONE", codec: str | None = None,
-                        max_records: int = 1_000_000) -> None:
+                        parts_per_file: int = 1, order: Sequence[str] = ()) -> None:
     """Write (key, value) rows as SequenceFiles of IntWritable keys and Text values.
 
-    With ``group`` set, each part file holds the rows of one group value (split further only
-    past ``max_records``), in the row order of the group. ``compression`` is NONE, RECORD or
-    BLOCK; ``codec`` names the compression codec. An existing output fails the write.
+    With ``group`` set, each part file holds the rows of one group value, and each group fills
+    ``parts_per_file`` of them. Rows of a part ascend by the columns in ``order``; without any,
+    their order isn't defined. ``compression`` is NONE, RECORD or BLOCK; ``codec`` names the
+    compression codec. An existing output fails the write.
     """
     compression = compression.upper()
     if compression not in COMPRESSION_TYPES:
@@ -80,19 +72,28 @@ def write_sequence_file(df: DataFrame, path: str, key: str = "key", value: str =
         conf["mapreduce.output.fileoutputformat.compress.codec"] = CODEC_CLASSES.get(codec or "deflate", codec)
     if path_exists(spark, path):
         raise FileExistsError(f"output {path} already exists")
+    places = [f"_order_{i}" for i in range(len(order))]
     records = df.select(F.col(key).cast("int").alias("k"), F.col(value).cast("string").alias("v"),
-                        *([F.col(group)] if group else []))
+                        *(F.col(c).alias(p) for c, p in zip(order, places)), *([F.col(group)] if group else []))
     if group:
-        laid = file_layout(records, group, max_records)
-        parts = laid.agg(F.max("_part")).first()[0]
-        n = (parts if parts is not None else 0) + 1
-        pairs = laid.select("_part", "k", "v").rdd.map(lambda r: (r[0], (r[1], r[2]))) \
-            .partitionBy(n, lambda p: p).values()
-    else:
-        pairs = records.select("k", "v").rdd.map(lambda r: (r[0], r[1]))
+        records = file_layout(records, group, parts_per_file)
+        last = records.agg(F.max("_part")).first()[0]
+        files = (last or 0) // parts_per_file + 1
+        records = records.repartitionById(files * parts_per_file, F.col("_part"))
+    if places:
+        records = records.sortWithinPartitions(*places)
+    pairs = records.select("k", "v").rdd.map(tuple)
     pairs.saveAsNewAPIHadoopFile(path, OUTPUT_FORMAT, INT_WRITABLE, TEXT, conf=conf)
 
 
+def with_table_order(rows: DataFrame) -> DataFrame:
+    """Rows of a table as read from its files, with their place in it: ``file_path``, ``row_index``."""
+    return rows.select("*", F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.row_index").alias("row_index"))
+
+
+TABLE_ORDER = ("file_path", "row_index")
+
+
 def read_sequence_file(spark: SparkSession, path: str, schema: str = "key int, value string") -> DataFrame:
     """(key, value) rows of SequenceFiles; key and value classes come from each file's header.
 

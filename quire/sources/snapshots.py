@@ -49,6 +49,11 @@ def read_snapshot(spark: SparkSession, root: str, version: int | None = None) ->
     return spark.read.parquet(snapshot_path(root, version))
 
 
+def read_snapshots(spark: SparkSession, root: str, upto: int) -> DataFrame:
+    """The rows of all snapshots up to the given number, for logs that each snapshot adds to."""
+    return spark.read.parquet(*(snapshot_path(root, v) for v in committed_versions(spark, root) if v <= upto))
+
+
 def write_snapshot(df: DataFrame, root: str, version: int) -> None:
     """Write (or replace) snapshot ``version``; it becomes visible when the write commits."""
     df.write.mode("overwrite").parquet(snapshot_path(root, version))

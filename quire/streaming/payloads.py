@@ -31,7 +31,7 @@ TABLE_SCHEMAS = {
     "user": "payload_id bigint, schema_name string, name string, favorite_number int, favorite_color string",
     "string_pair": "payload_id bigint, schema_name string, left string, right string",
     "weather_record": "payload_id bigint, schema_name string, year int, temperature int, station_id string",
-    "quarantine": "payload_id bigint, schema_name string, status string",
+    "quarantine": "payload_id bigint, schema_name string, status string, payload binary",
 }
 ALL_COLUMNS = ("payload_id", "schema_name", "status", "name", "favorite_number", "favorite_color",
                "left", "right", "year", "temperature", "station_id")
@@ -45,7 +45,8 @@ def payload_writer(output: str):
                 ok = decoded.where((F.col("status") == "ok") & (F.col("schema_name") == schema_name))
                 ok.select("payload_id", "schema_name", *cols).write.mode("overwrite") \
                     .parquet(batch_path(f"{output}/{table}", batch_id))
-            decoded.where(F.col("status") != "ok").select("payload_id", "schema_name", "status") \
+            bad = decoded.where(F.col("status") != "ok").select("payload_id", "schema_name", "status")
+            bad.join(batch.select("payload_id", "payload"), "payload_id") \
                 .write.mode("overwrite").parquet(batch_path(f"{output}/quarantine", batch_id))
         finally:
             decoded.unpersist()

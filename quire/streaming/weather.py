@@ -149,10 +149,12 @@ def start_daily_max(lines: DataFrame, output: str, checkpoint: str, delay: str =
     """Daily maximum by observation time, finalized once the watermark passes the day.
 
     The watermark trails the latest observation time seen by ``delay``; a line whose day has
-    already been finalized is dropped. Output: (day, temperature, readings), appended once per day.
+    already been finalized is dropped. Lines dated after their arrival would push the watermark
+    past days still to come, so they're left out; ``future_dated`` lists them. Output: (day, temperature, readings), appended once per day.
     """
     shift = F.expr(f"INTERVAL {EVENT_TIME_SHIFT_DAYS} DAYS")
-    readings = valid_readings(lines).where(F.col("observed").isNotNull()) \
+    readings = valid_readings(lines.where(F.col("ingested_at").isNotNull()), keep=("ingested_at",)) \
+        .where(F.col("observed").cast("timestamp") <= F.col("ingested_at")) \
         .select((F.col("observed").cast("timestamp") + shift).alias("obs"), "temperature")
     daily = readings.withWatermark("obs", delay).groupBy(F.window("obs", "1 day").alias("w")) \
         .agg(F.max("temperature").alias("temperature"), F.count(F.lit(1)).alias("readings"))
@@ -162,6 +164,12 @@ def start_daily_max(lines: DataFrame, output: str, checkpoint: str, delay: str =
             .option("checkpointLocation", checkpoint).trigger(**trigger_options(trigger)).start())
 
 
+def future_dated(lines: DataFrame) -> DataFrame:
+    """(value, observed, ingested_at) of valid readings dated after their arrival."""
+    readings = valid_readings(lines, keep=("value", "ingested_at"))
+    return readings.where(F.col("observed").cast("timestamp") > F.col("ingested_at")).select("value", "observed", "ingested_at")
+
+
 def streaming_daily_max_watermarked_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The days finalized by the stream: (day, temperature, readings)."""
     root = scratch_dir(spark, "stream-daily")

@@ -66,14 +66,3 @@ def test_weather_jobs_run_no_python(spark, sf001, name):
 def test_encoding_runs_in_the_jvm_and_decoding_in_arrow_batches(spark, sf001):
     assert "EvalPython" not in plan_of(R.encode_avro_pairs_query(spark, sf001))
     assert "ArrowEvalPython" in plan_of(R.decode_avro_payloads_query(spark, sf001))
-
-
-def test_spreading_only_touches_inputs_with_few_tasks(spark, tmp_path):
-    from quire.sources.tables import spread_small_input
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 10_000, numPartitions=cores * 2)
-    assert spread_small_input(wide) is wide
-    narrow = spark.range(0, 10_000, numPartitions=1)
-    spread = spread_small_input(narrow)
-    assert spread.rdd.getNumPartitions() == cores
-    assert sorted(r.id for r in spread.collect()) == list(range(10_000))

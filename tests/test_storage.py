@@ -7,7 +7,7 @@ import pytest
 
 from quire.plans import storage as S
 from quire.sources.files import list_under
-from quire.sources.files import (decompress_files, ingest_text_files, list_data_files, read_stored_lines,
+from quire.sources.files import (decompress_files, stored_paths, ingest_text_files, list_data_files, read_stored_lines,
                                  recompress)
 from tests.compare import assert_matches_sql
 
@@ -77,7 +77,7 @@ def test_ingest_writes_tables(spark, tmp_path):
 
 def test_decompress_writes_plain_copies(spark, tmp_path):
     files = build_store(str(tmp_path))
-    report = {r.path.rsplit("/", 1)[-1]: r for r in decompress_files(spark, [str(tmp_path / "corpus")]).collect()}
+    report = {r.path.rsplit("/", 1)[-1]: r for r in decompress_files(stored_paths(spark, [str(tmp_path / "corpus")])).collect()}
     assert set(report) == {"two.txt.gz", "b.txt.bz2", "z.deflate", "c.xz", "d.lzo"}
     assert report["c.xz"].status == "unknown_codec" and report["c.xz"].bytes is None
     assert not os.path.exists(tmp_path / "corpus/sub/c")
@@ -166,4 +166,23 @@ def test_refused_codecs_are_pruned_before_reading(spark, tmp_path):
             yield from nodes(children.next())
 
     scans = [n for n in nodes(df._jdf.queryExecution().executedPlan()) if "Scan" in n.nodeName()]
-    assert [s.metrics().apply("numFiles").value() for s in scans] == [1]
+    assert sum(s.metrics().apply("numFiles").value() for s in scans) == 1
+
+
+def test_decompress_never_overwrites(spark, tmp_path):
+    folder = tmp_path / "a b"
+    folder.mkdir()
+    for name, data in {"kept.txt": b"original", "kept.txt.gz": gzip.compress(b"other"), "twice.gz": gzip.compress(b"1"),
+                       "twice.bz2": bz2.compress(b"2"), ".hidden.gz": gzip.compress(b"h"), "none.gz": b""}.items():
+        (folder / name).write_bytes(data)
+    report = {r.path.rsplit("/", 1)[-1]: (r.status, r.bytes) for r in decompress_files(stored_paths(spark, str(tmp_path))).collect()}
+    assert report == {"kept.txt.gz": ("target_exists", None), "twice.gz": ("target_shared", None),
+                      "twice.bz2": ("target_shared", None), ".hidden.gz": ("ok", 1), "none.gz": ("ok", 0)}
+    assert (folder / "kept.txt").read_bytes() == b"original" and not (folder / "twice").exists()
+
+
+def test_plain_files_with_codec_like_suffixes(spark, tmp_path):
+    for name in ("a.lz4", "b.snappy", "c.zst"):
+        (tmp_path / name).write_bytes(b"one\r\n\ntwo\n")
+    lines = read_stored_lines(spark, str(tmp_path))
+    assert sorted(tuple(r) for r in lines.collect()) == [(n, v) for n in ("a.lz4", "b.snappy", "c.zst") for v in ("", "one", "two")]

@@ -170,3 +170,17 @@ def test_compacted_upsert_log_reads_the_same(spark, sf001, tmp_path):
     lines.where(F.col("path") >= "/corpus/batch-000/m").coalesce(1).write.parquet(f"{src}/part=999")
     run_until_done(ST.start_word_count(stream(spark, src, TEXT_SCHEMA), out, ck, compact_every=2))
     assert bag(ST.read_word_count(spark, out)) == bag(T.word_count(lines))
+
+
+def test_future_dated_line_does_not_close_days(spark, tmp_path):
+    src, arrival = str(tmp_path / "src"), dt.datetime(2024, 1, 9)
+    # The first batch holds a made-up line dated 2099; three batches with earlier days follow.
+    batches = [["209901011200", "195003011200"], ["195003051200"], ["195003091200"], ["195003131200"]]
+    for n, times in enumerate(batches):
+        rows = [("f", line("000001-99999", t, "+0100"), arrival) for t in times]
+        spark.createDataFrame(rows, WEATHER_SCHEMA).coalesce(1).write.parquet(f"{src}/p={n}")
+    out = str(tmp_path / "o")
+    run_until_done(SW.start_daily_max(stream(spark, src, WEATHER_SCHEMA), out, str(tmp_path / "c"), delay="1 day"))
+    assert [r.day.isoformat() for r in spark.read.parquet(out).orderBy("day").collect()] == ["1950-03-01", "1950-03-05", "1950-03-09"]
+    held = SW.future_dated(spark.read.schema(WEATHER_SCHEMA).parquet(f"{src}/*"))
+    assert [str(r.observed)[:4] for r in held.collect()] == ["2099"]

@@ -10,7 +10,7 @@ takes the mean of those weights over its features.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -130,14 +130,24 @@ def held_out(doc_id: Column) -> Column:
 def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> np.ndarray:
     """Fit the model on at most ``sample_rows`` labelled documents (doc_id, text; doc_id, quality).
 
-    The sample is taken by a hash of the id, so it's the same in every run. Rows without an id or
+    The sample is taken by a hash of the id, so it's the same in every run. One task fits the model
+    to it, and only the weights come to the driver. Rows without an id or
     label and held-out documents are passed over.
     """
     sample = (labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").where(~held_out(F.col("doc_id")))
               .select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample_rows))
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").collect()
-    rows.sort(key=lambda r: (r.doc_id, r.quality, r.text or ""))
-    return train([r.text for r in rows], [int(r.quality) for r in rows])
+    rows = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).join(F.broadcast(sample), "doc_id")
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, labels = [], []
+        for batch in batches:
+            texts += batch.column(0).to_pylist()
+            labels += batch.column(1).to_pylist()
+        yield pa.RecordBatch.from_arrays([pa.array([train(texts, labels).tobytes()], pa.binary())], names=["model"])
+
+    ordered = rows.select("text", F.col("quality").cast("int"), "doc_id").repartition(1).sortWithinPartitions("doc_id", "quality", "text")
+    fitted = ordered.select("text", "quality").mapInArrow(fit, "model binary").collect()
+    return np.frombuffer(bytes(fitted[0].model), np.float32) if fitted else train([], [])
 
 
 def quality_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Physical-plan shape: the properties that keep the jobs fast at scale."""
 
-import re
 
 import pytest
 

@@ -2,7 +2,6 @@ import datetime as dt
 import gzip
 import os
 
-import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 

@@ -126,7 +126,7 @@ def candidate_buckets(items: DataFrame, runs: int) -> DataFrame:
         rows = materialize(rows, "buckets") if depth > 1 else rows
         sizes = materialize(rows.groupBy("bucket").agg(
             F.count("*").alias("n"), F.min("item").alias("first"),
-            F.sum(F.shiftright(F.xxhash64("item"), 24)).alias("members")).where("n > 1"), "bucket-sizes")
+            F.bit_xor(F.xxhash64("item")).alias("members")).where("n > 1"), "bucket-sizes")
         large = sizes.where(F.col("n") > SMALL_BUCKET)
         done = sizes.where(F.col("n") <= SMALL_BUCKET)
         splitting = not large.isEmpty()

@@ -10,6 +10,8 @@ observation time      16-27      yyyyMMddHHmm, no time zone
 year                  16-19
 air temperature       88-92      signed tenths of a degree Celsius, 9999 missing
 quality code          93
+dew point             94-98      signed tenths of a degree Celsius, 9999 missing; quality code at 99
+sea-level pressure    100-104    tenths of a hectopascal, 99999 missing; quality code at 105
 ====================  =========  ==============================================
 
 Two temperature rules exist. The strict rule wants an explicit sign ('+' or '-') and four
@@ -23,10 +25,12 @@ from pyspark.sql import functions as F
 
 MIN_LINE_CHARS = 93          # shortest line holding the quality code
 MISSING_TEMPERATURE = 9999   # value that marks a missing reading
+MISSING_PRESSURE = 99999     # value that marks a missing pressure
 ACCEPTED_QUALITY = ("0", "1", "4", "5", "9")  # quality codes of readings that count
 STRICT_TEMPERATURE = r"^[+-][0-9]{4}$"
 LENIENT_TEMPERATURE = r"^[-+0-9][0-9]{4}$"
 FOUR_DIGITS = r"^[0-9]{4}$"
+FIVE_DIGITS = r"^[0-9]{5}$"
 TWELVE_DIGITS = r"^[0-9]{12}$"
 
 
@@ -122,3 +126,17 @@ def lenient_counts(line) -> Column:
 def strict_valid(line) -> Column:
     """Strict rule: a well-formed, non-missing reading of accepted quality; never NULL."""
     return F.coalesce(strict_status(line) == "valid", F.lit(False))
+
+
+def dew_point(line) -> Column:
+    """The dew point under the lenient sign rule, or NULL where it is absent, missing or of rejected quality."""
+    field = F.substring(_col(line), 94, 5)
+    value = F.when(field.rlike(LENIENT_TEMPERATURE) & quality_accepted(F.substring(_col(line), 99, 1)), field.cast("int"))
+    return F.nullif(value, F.lit(MISSING_TEMPERATURE))
+
+
+def pressure(line) -> Column:
+    """The sea-level pressure, or NULL where it is absent, missing or of rejected quality."""
+    field = F.substring(_col(line), 100, 5)
+    value = F.when(field.rlike(FIVE_DIGITS) & quality_accepted(F.substring(_col(line), 105, 1)), field.cast("int"))
+    return F.nullif(value, F.lit(MISSING_PRESSURE))

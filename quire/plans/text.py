@@ -416,3 +416,32 @@ def approx_top_words(lines: DataFrame, support: float = 0.001) -> DataFrame:
 
 def approx_top_words_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_top_words(_lines(spark, tables_dir))
+
+
+# --- neighbouring words ---------------------------------------------------------------------------
+
+def following_words(lines: DataFrame) -> DataFrame:
+    """(word, next_word, count, share): how often each word comes directly after another in a line.
+
+    ``share`` is the count's part in all pairs that begin with ``word``. The pair counts are
+    stored once; a word's total is added up from them and joined back, so a very frequent word
+    stays spread over many tasks.
+    """
+    words = lines.select(tokens("value").alias("_words")).where(F.size("_words") > 1)
+    pairs = F.arrays_zip(F.col("_words").alias("word"), F.slice("_words", 2, F.size("_words")).alias("next_word"))
+    counts = (words.select(F.explode(pairs).alias("_p")).where("_p.next_word IS NOT NULL").select("_p.*")
+              .groupBy("word", "next_word").agg(F.count(F.lit(1)).alias("count")))
+    counts = materialize(counts, "word-pairs")
+    totals = counts.groupBy("word").agg(F.sum("count").alias("_total"))
+    return counts.join(totals, "word").select(
+        "word", "next_word", "count", (F.col("count").cast("double") / F.col("_total").cast("double")).alias("share"))
+
+
+def following_words_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return following_words(_lines(spark, tables_dir))
+
+
+FOLLOWING_WORDS_SQL = (
+    f"WITH t AS (SELECT {_SQL_TOKENS} AS t FROM text_lines), i AS (SELECT t, unnest(range(1, len(t))) AS i FROM t), "
+    f"c AS (SELECT t[i] AS word, t[i + 1] AS next_word, count(*)::BIGINT AS count FROM i GROUP BY ALL) "
+    f"SELECT word, next_word, count, count::DOUBLE / (sum(count) OVER (PARTITION BY word))::DOUBLE AS share FROM c")

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quire.functions import weather as wf
@@ -560,3 +560,112 @@ SELECT station_id, min(year_i) AS first_year, max(year_i) AS last_year, count(*)
   count(*) FILTER (WHERE strict_status = 'valid')::BIGINT AS valid,
   (count(*) FILTER (WHERE strict_status = 'valid'))::DOUBLE / count(*)::DOUBLE AS valid_share
 FROM s WHERE long GROUP BY station_id"""
+
+
+# --- dew point and pressure -----------------------------------------------------------------------
+
+def yearly_max_dew_point(lines: DataFrame) -> DataFrame:
+    """(year text, dew_point): the greatest dew point of each year, whatever the air temperature's quality."""
+    readings = lines.select(wf.year_text("value").alias("year"), wf.dew_point("value").alias("dew_point"))
+    return max_by_key(readings.where("dew_point IS NOT NULL"), "year", "dew_point")
+
+
+def yearly_max_dew_point_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return yearly_max_dew_point(_lines(spark, tables_dir))
+
+
+YEARLY_MAX_DEW_POINT_SQL = """
+SELECT substring(value, 16, 4) AS year, max(substring(value, 94, 5)::INT) AS dew_point FROM weather_lines
+WHERE regexp_full_match(substring(value, 94, 6), '[-+0-9][0-9]{4}[01459]') AND NOT regexp_full_match(substring(value, 94, 5), '[+0]9999')
+GROUP BY 1"""
+
+
+def yearly_pressure_extremes(lines: DataFrame) -> DataFrame:
+    """(year text, min_pressure, max_pressure): the range of sea-level pressures of each year."""
+    readings = lines.select(wf.year_text("value").alias("year"), wf.pressure("value").alias("_p")).where("_p IS NOT NULL")
+    return readings.groupBy("year").agg(F.min("_p").alias("min_pressure"), F.max("_p").alias("max_pressure"))
+
+
+def yearly_pressure_extremes_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return yearly_pressure_extremes(_lines(spark, tables_dir))
+
+
+YEARLY_PRESSURE_EXTREMES_SQL = """
+SELECT substring(value, 16, 4) AS year, min(substring(value, 100, 5)::INT) AS min_pressure, max(substring(value, 100, 5)::INT) AS max_pressure
+FROM weather_lines
+WHERE regexp_full_match(substring(value, 100, 6), '[0-9]{5}[01459]') AND substring(value, 100, 5) <> '99999'
+GROUP BY 1"""
+
+
+# --- station histories ----------------------------------------------------------------------------
+
+def yearly_maximum_departure(lines: DataFrame, first_year: int = 1961, last_year: int = 1990, min_years: int = 10) -> DataFrame:
+    """(year, stations, departure): mean of the stations' yearly maxima less their own normals.
+
+    A station's normal is the mean of its yearly maxima in the given years; stations with fewer
+    than ``min_years`` of those are left out, as are maxima of -9999, which are no temperatures.
+    Stations that come and go don't shift the result, as each is measured against itself.
+    """
+    maxima = max_temperature_per_station_year(lines).where("temperature <> -9999").select("station_id", "year", "temperature")
+    normals = (maxima.where(F.col("year").between(first_year, last_year)).groupBy("station_id")
+               .agg(F.avg("temperature").alias("normal"), F.count(F.lit(1)).alias("_years")).where(F.col("_years") >= min_years))
+    return maxima.join(normals, "station_id").groupBy("year").agg(
+        F.count(F.lit(1)).alias("stations"), F.avg(F.col("temperature") - F.col("normal")).alias("departure"))
+
+
+def yearly_maximum_departure_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return yearly_maximum_departure(_lines(spark, tables_dir))
+
+
+YEARLY_MAXIMUM_DEPARTURE_SQL = _SQL_PARSED + """
+, m AS (SELECT station_id, year_i AS year, max(t_strict) AS t FROM v GROUP BY ALL HAVING max(t_strict) <> -9999)
+, n AS (SELECT station_id, avg(t) AS normal FROM m WHERE year BETWEEN 1961 AND 1990 GROUP BY station_id HAVING count(*) >= 10)
+SELECT year, count(*)::BIGINT AS stations, avg(t - normal) AS departure FROM m JOIN n USING (station_id) GROUP BY year"""
+
+
+def station_record_highs(lines: DataFrame) -> DataFrame:
+    """(station_id, observed, temperature, previous): every reading above all earlier ones of its station.
+
+    Readings are compared within their year, and with the greatest of the station's earlier
+    years, so that no task has to order the whole history of a station that sends most lines.
+    """
+    readings = (valid_readings(lines).where("observed IS NOT NULL").groupBy("station_id", "year", "observed")
+                .agg(F.max("temperature").alias("temperature")))
+    earlier = lambda keys, order: Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    years = readings.groupBy("station_id", "year").agg(F.max("temperature").alias("_best"))
+    years = years.select("station_id", "year", F.max("_best").over(earlier(["station_id"], "year")).alias("_before"))
+    within = readings.withColumn("_within", F.max("temperature").over(earlier(["station_id", "year"], "observed")))
+    # A year's own records come first: few rows are left to meet the earlier years.
+    own = within.where("_within IS NULL OR temperature > _within").join(years, ["station_id", "year"])
+    return own.select("station_id", "observed", "temperature", F.greatest("_within", "_before").alias("previous")) \
+        .where("previous IS NULL OR temperature > previous")
+
+
+def station_record_highs_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return station_record_highs(_lines(spark, tables_dir))
+
+
+STATION_RECORD_HIGHS_SQL = _SQL_PARSED + """
+, h AS (SELECT station_id, observed, max(t_strict) AS temperature FROM v WHERE observed IS NOT NULL GROUP BY ALL)
+, w AS (SELECT *, max(temperature) OVER (PARTITION BY station_id ORDER BY observed ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous
+        FROM h)
+SELECT station_id, observed, temperature, previous FROM w WHERE previous IS NULL OR temperature > previous"""
+
+
+def station_reporting_gaps(lines: DataFrame) -> DataFrame:
+    """(station_id, first_year, last_year, years): runs of years without a reading between years with one."""
+    reported = valid_readings(lines).select("station_id", "year").distinct()
+    last = F.lag("year").over(Window.partitionBy("station_id").orderBy("year"))
+    return reported.withColumn("_last", last).where("year - _last > 1").select(
+        "station_id", (F.col("_last") + 1).alias("first_year"), (F.col("year") - 1).alias("last_year"),
+        (F.col("year") - F.col("_last") - 1).alias("years"))
+
+
+def station_reporting_gaps_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return station_reporting_gaps(_lines(spark, tables_dir))
+
+
+STATION_REPORTING_GAPS_SQL = _SQL_PARSED + """
+, y AS (SELECT DISTINCT station_id, year_i AS year FROM v)
+, g AS (SELECT *, lead(year) OVER (PARTITION BY station_id ORDER BY year) AS next FROM y)
+SELECT station_id, year + 1 AS first_year, next - 1 AS last_year, next - year - 1 AS years FROM g WHERE next > year + 1"""

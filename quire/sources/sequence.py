@@ -1,4 +1,4 @@
-"""SequenceFiles of IntWritable keys and Text values.
+"""SequenceFiles of IntWritable keys and Text values, and of whole files keyed by their path.
 
 Spark SQL has no SequenceFile source, so the records cross into an RDD at this boundary only:
 the DataFrame decides the layout (which records go to which output file) and the RDD step just
@@ -17,6 +17,8 @@ from quire.sources.paths import path_exists
 
 INT_WRITABLE = "org.apache.hadoop.io.IntWritable"
 TEXT = "org.apache.hadoop.io.Text"
+BYTES_WRITABLE = "org.apache.hadoop.io.BytesWritable"
+INPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.input.SequenceFileInputFormat"
 OUTPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
 COMPRESSION_TYPES = ("NONE", "RECORD", "BLOCK")
 CODEC_CLASSES = {
@@ -101,3 +103,23 @@ def read_sequence_file(spark: SparkSession, path: str, schema: str = "key int, v
     """
     pairs = spark.sparkContext.sequenceFile(path)
     return spark.createDataFrame(pairs, schema)
+
+
+def pack_files(files: DataFrame, path: str, container_bytes: int = 256 << 20) -> None:
+    """Pack whole files (path, content) into SequenceFiles of about ``container_bytes`` each.
+
+    Each file is one record, its path a Text key and its bytes, unchanged, a BytesWritable. A
+    container holds two files on average at least. An existing output fails the write.
+    """
+    if path_exists(files.sparkSession, path):
+        raise FileExistsError(f"output {path} already exists")
+    count, size = files.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("content")), F.lit(0))).first()
+    containers = max(1, min(count // 2, -(-size // container_bytes)))
+    records = files.select("path", "content").repartition(containers).rdd.map(tuple)
+    records.saveAsNewAPIHadoopFile(path, OUTPUT_FORMAT, TEXT, BYTES_WRITABLE)
+
+
+def read_packed_files(spark: SparkSession, path: str) -> DataFrame:
+    """(path, content, container) of every file packed below ``path``."""
+    records = spark.sparkContext.newAPIHadoopFile(path, INPUT_FORMAT, TEXT, BYTES_WRITABLE)
+    return spark.createDataFrame(records, "path string, content binary").withColumn("container", F.input_file_name())

@@ -9,6 +9,7 @@ from quire.plans import storage as S
 from quire.sources.files import list_under
 from quire.sources.files import (decompress_files, stored_paths, ingest_text_files, list_data_files, read_stored_lines,
                                  recompress)
+from quire.sources.sequence import pack_files, read_packed_files
 from tests.compare import assert_matches_sql
 
 TEXT = "alpha beta\r\ngamma\rdelta\n\xe9t\xe9\n"
@@ -186,3 +187,20 @@ def test_plain_files_with_codec_like_suffixes(spark, tmp_path):
         (tmp_path / name).write_bytes(b"one\r\n\ntwo\n")
     lines = read_stored_lines(spark, str(tmp_path))
     assert sorted(tuple(r) for r in lines.collect()) == [(n, v) for n in ("a.lz4", "b.snappy", "c.zst") for v in ("", "one", "two")]
+
+
+def test_packed_files_are_a_round_trip(spark, tmp_path):
+    files = [(f"/a b/{k}.txt", bytes(range(256)) * k) for k in range(9)] + [("/é+.gz", gzip.compress(b"x")), ("/.hidden", b""), ("/.hidden", b"")]
+    table = spark.createDataFrame(files, "path string, content binary")
+    for number, container_bytes in enumerate((1 << 20, 1000)):
+        packed = str(tmp_path / f"packed-{number}")
+        pack_files(table, packed, container_bytes)
+        rows = read_packed_files(spark, packed).collect()
+        assert sorted((r.path, bytes(r.content)) for r in rows) == sorted(files)
+        containers = {r.container for r in rows}
+        assert len(containers) == 1 if number == 0 else 1 < len(containers) < len(files)
+        assert all("/part-r-" in c for c in containers)
+        with pytest.raises(FileExistsError):
+            pack_files(table, packed)
+    pack_files(table.limit(0), str(tmp_path / "none"))
+    assert read_packed_files(spark, str(tmp_path / "none")).count() == 0

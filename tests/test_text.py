@@ -11,7 +11,7 @@ LINES_SCHEMA = "path string, offset bigint, value string"
 SQL_QUERIES = ["word_count", "tokenize", "lines_with_file", "read_lines_multi", "inverted_index",
                "word_count_per_file", "document_frequency", "top_words", "top_words_per_file",
                "vocabulary_size", "file_text_stats", "sort_word_counts", "tf_idf", "boolean_search",
-               "code_point_at"]
+               "code_point_at", "following_words"]
 
 
 @pytest.mark.parametrize("name", SQL_QUERIES)

@@ -16,7 +16,9 @@ SQL_QUERIES = ["parse_weather_lenient", "parse_weather_strict", "valid_readings"
                "late_weather_lines", "max_temperature", "max_temperature_compressed", "hottest_reading",
                "max_temperature_per_station_year", "monthly_max_temperature", "hottest_reading_per_station",
                "station_year_coverage", "top_hottest_stations_per_year", "temperature_trend_per_station",
-               "temperature_anomalies", "yearly_temperature_summary", "station_inventory"]
+               "temperature_anomalies", "yearly_temperature_summary", "station_inventory",
+               "yearly_max_dew_point", "yearly_pressure_extremes", "yearly_maximum_departure", "station_record_highs",
+               "station_reporting_gaps"]
 
 
 @pytest.mark.parametrize("name", SQL_QUERIES)
@@ -211,3 +213,29 @@ def test_fail_mode_stops_on_malformed_lines(spark, weather, tmp_path):
     (src / "bad.txt").write_text("too short\n")
     with pytest.raises(Exception, match="malformed weather line"):
         W.run_max_temperature(spark, [str(src)], str(tmp_path / "bad"), on_error="fail")
+
+
+def test_station_histories_by_hand(spark):
+    readings = [("1950", "+0010"), ("1950", "+0010"), ("1952", "+0030"), ("1953", "+0020"), ("1953", "+0031"), ("1957", "-0005")]
+    rows = [(line("000001-99999", f"{year}0101{k:02d}00", temp, "1"),) for k, (year, temp) in enumerate(readings)]
+    lines = spark.createDataFrame(rows * 2 + [("",), (None,)], "value string")
+    records = W.station_record_highs(lines).orderBy("observed").collect()
+    assert [(r.observed.year, r.temperature, r.previous) for r in records] == [(1950, 10, None), (1952, 30, 10), (1953, 31, 30)]
+    gaps = W.station_reporting_gaps(lines).orderBy("first_year").collect()
+    assert [tuple(g)[1:] for g in gaps] == [(1951, 1951, 1), (1954, 1956, 3)]
+
+
+def test_departures_measure_a_station_against_itself(spark):
+    warm = [(line("000001-99999", f"{year}01010000", "+0300", "1"),) for year in range(1961, 1971)]
+    cold = [(line("000002-99999", f"{year}01010000", f"-{100 - (year == 1990):04d}", "1"),) for year in range(1981, 1991)]
+    few = [(line("000003-99999", f"{year}01010000", "+0500", "1"),) for year in range(1961, 1970)]
+    rows = {r.year: (r.stations, round(r.departure, 9)) for r in W.yearly_maximum_departure(spark.createDataFrame(warm + cold + few, "value string")).collect()}
+    assert rows[1961] == (1, 0) and rows[1985] == (1, -0.1) and rows[1990] == (1, 0.9) and len(rows) == 20
+
+
+def test_dew_point_and_pressure_by_hand(spark):
+    tails = ["+00121101301", "-99991999991", "0001401012A1", "+99991099001", "+00132123452", "+0011"]
+    rows = [(line("000001-99999", "195001010000", "+9999", "2", tail),) for tail in tails]
+    lines = spark.createDataFrame(rows, "value string")
+    assert [tuple(r) for r in W.yearly_max_dew_point(lines).collect()] == [("1950", 14)]
+    assert [tuple(r) for r in W.yearly_pressure_extremes(lines).collect()] == [("1950", 9900, 10130)]

@@ -68,7 +68,7 @@ def top_k_per_group(df: DataFrame, group, order: Sequence[Column], k: int, rank:
 
 
 def global_positions(df: DataFrame, order: Sequence[Column], pos: str = "pos",
-                     partitions: int | None = None) -> DataFrame:
+                     partitions: int | None = None, weight: str | None = None) -> DataFrame:
     """Number every row 1..n in a total order without moving all rows into one task.
 
     Rows are range-partitioned and sorted within partitions; ``monotonically_increasing_id``
@@ -76,7 +76,8 @@ def global_positions(df: DataFrame, order: Sequence[Column], pos: str = "pos",
     folder, so every later read sees the same numbering. A row's position is the number of rows
     in earlier partitions plus its index in its own; the per-partition sizes form a table of one
     row per partition, small enough to broadcast whatever the data size. Rows equal under
-    ``order`` get consecutive positions.
+    ``order`` get consecutive positions. With ``weight`` a row stands for as many rows as that
+    column says, and its position is that of the first of them.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -85,7 +86,10 @@ def global_positions(df: DataFrame, order: Sequence[Column], pos: str = "pos",
     ids = materialize(ranged, "positions")
     ids = ids.withColumn("_part", F.shiftright(F.col("_id"), 33)) \
              .withColumn("_idx", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)))
-    sizes = ids.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    if weight:
+        before = F.sum(weight).over(Window.partitionBy("_part").orderBy("_id").rowsBetween(Window.unboundedPreceding, -1))
+        ids = ids.withColumn("_idx", F.coalesce(before, F.lit(0)))
+    sizes = ids.groupBy("_part").agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("_size"))
     offsets = sizes.select(
         "_part",
         (F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"))

@@ -286,27 +286,27 @@ SELECT s.file, count(*)::BIGINT AS records, sum(key::BIGINT)::BIGINT AS key_sum,
 FROM seq_records s GROUP BY s.file"""
 
 
+#: Copies of one row that a task writes out at once.
+COPIES = 100_000
+
+
 def sort_records(records: DataFrame) -> DataFrame:
     """(pos, text_pos, key, value, file): positions by integer key and by the key's decimal text.
 
-    Both orders break ties by value then file, so identical rows sit together in each; the k-th
-    copy of a row in one order is paired with its k-th copy in the other. The pairing joins are
-    null-safe, so rows with NULL fields are kept.
+    Both orders break ties by value then file. Identical rows are counted first, so only different
+    rows are sorted; the k-th copy of a row in one order is its k-th copy in the other. In the end
+    the copies are written out by many tasks, however often a row repeats.
     """
     keys = ["key", "value", "file"]
-    rows = records.select(*keys)
-    by_int = global_positions(rows, [F.col("key"), F.col("value"), F.col("file")], pos="pos")
-    by_text = global_positions(rows, [F.col("key").cast("string"), F.col("value"), F.col("file")], pos="_tpos")
-    first_int = by_int.groupBy(*keys).agg(F.min("pos").alias("_g1"))
-    first_text = by_text.groupBy(*keys).agg(F.min("_tpos").alias("_g2"))
-    g1 = first_int.select(*[F.col(k).alias(f"_a_{k}") for k in keys], "_g1")
-    g2 = first_text.select(*[F.col(k).alias(f"_b_{k}") for k in keys], "_g2")
-    same1 = [by_int[k].eqNullSafe(g1[f"_a_{k}"]) for k in keys]
-    joined = by_int.join(g1, same1)
-    same2 = [joined[k].eqNullSafe(g2[f"_b_{k}"]) for k in keys]
-    joined = joined.join(g2, same2)
-    return joined.select(F.col("pos").cast("bigint"),
-                         (F.col("_g2") + F.col("pos") - F.col("_g1")).cast("bigint").alias("text_pos"), *keys)
+    rows = records.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
+    rows = global_positions(rows, [F.col(k) for k in keys], pos="_first", weight="_copies")
+    rows = global_positions(rows, [F.col("key").cast("string"), F.col("value"), F.col("file")], pos="_text_first", weight="_copies")
+    tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = rows.withColumn("_from", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_copies") - 1, F.lit(COPIES).cast("bigint"))))
+    parts = parts.repartition(tasks, F.col("_first") + F.col("_from"))
+    copy = F.explode(F.sequence(F.col("_from"), F.least(F.col("_from") + COPIES, F.col("_copies")) - 1)).alias("_copy")
+    return parts.select("*", copy).select((F.col("_first") + F.col("_copy")).cast("bigint").alias("pos"),
+                                          (F.col("_text_first") + F.col("_copy")).cast("bigint").alias("text_pos"), *keys)
 
 
 def sort_sequence_records_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -230,3 +230,14 @@ def test_payload_counts_and_quarantine_on_built_messages(spark, tmp_path):
     R.write_payload_quarantine(df, str(tmp_path / "q"))
     held = {r.payload_id: (r.status, r.payload and bytes(r.payload)) for r in spark.read.parquet(str(tmp_path / "q")).collect()}
     assert held == {3: ("corrupt", b"\x04a"), 4: ("unknown_schema", b"\x00"), 5: ("tombstone", None)}
+
+
+def test_copies_of_one_record_are_written_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(R, "COPIES", 100)
+    copies = spark.range(5000).selectExpr("163 AS key", "'same' AS value", "'a' AS file")
+    others = spark.createDataFrame([(67, "x", "a"), (200, "y", "b")], "key int, value string, file string")
+    rows = R.sort_records(copies.union(others)).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(r.pos for r in rows) == sorted(r.text_pos for r in rows) == list(range(1, 5003))
+    assert {r.key: (r.pos, r.text_pos) for r in rows if r.key != 163} == {67: (1, 5002), 200: (5002, 5001)}
+    assert all(r.pos == r.text_pos + 1 for r in rows if r.key == 163)
+    assert len({r.task for r in rows}) > 3

@@ -80,3 +80,14 @@ def test_near_vectors_match_brute_force(spark, monkeypatch):
         monkeypatch.setattr(neighbours, "BLOCK_ROWS", block_rows)
         assert {r.id: (r.n_links, r.component_id) for r in neighbours.near_vectors(vectors).collect()} == want
     assert neighbours.near_vectors(vectors.limit(0)).count() == 0
+
+
+def test_empty_tables_and_repeated_rows_of_pages(spark, tmp_path):
+    rows = [(1, "http://a.example.org/", "<p>" + "same " * 40)] * 3 + [(None, None, None)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    assert templates.extract(pages.limit(0)).count() == 0 and urls.judge_urls(pages.limit(0)).count() == 0
+    assert archives.read_records(archives.write_archives(pages.limit(0), str(tmp_path / "none"))).count() == 0
+    assert sorted(r.text for r in templates.extract(pages).collect()) == [""] + [" ".join(["same"] * 40)] * 3
+    assert urls.judge_urls(pages).count() == 4
+    records = archives.read_records(archives.write_archives(pages, str(tmp_path / "repeated"))).collect()
+    assert [r.record_type for r in records] == ["response"] * 4 and sorted(len(r.payload) for r in records) == [0, 203, 203, 203]

@@ -39,7 +39,7 @@ MOST_SPLITS = 8
 #: Rows of one block in comparisons within large groups.
 BLOCK_ROWS = 1024
 
-SETS_SCHEMA = "row bigint, id bigint, item bigint, sketch array<int>, shingles binary"
+SETS_SCHEMA = "row bigint, id bigint, text_hash bigint, item bigint, sketch array<int>, shingles binary"
 
 
 def runs_for(recall: float, similarity: float, splits: int = 3) -> int:
@@ -69,7 +69,7 @@ def shingle_sets(docs: DataFrame, id_col: str, text_col: str, words: int) -> Dat
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             done = 0
-            for run in text_runs(batch.column(1)):
+            for run in text_runs(batch.column(2)):
                 sets = list(sets_in(run))
                 sizes = np.array([len(s) for s in sets])
                 full = np.flatnonzero(sizes)
@@ -82,16 +82,17 @@ def shingle_sets(docs: DataFrame, id_col: str, text_col: str, words: int) -> Dat
                         sketches[full, k] = np.minimum.reduceat((tokens ^ masks[k]) * factors[k], starts)
                 offsets = pa.array(np.arange(0, sketches.size + 1, PLACES, dtype=np.int32))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.arange(row, row + len(sets))), batch.column(0).slice(done, len(sets)),
+                    pa.array(np.arange(row, row + len(sets))), batch.column(0).slice(done, len(sets)), batch.column(1).slice(done, len(sets)),
                     pa.array(items.view(np.int64), mask=sizes == 0),
                     pa.ListArray.from_arrays(offsets, pa.array(sketches.view(np.int32).ravel())),
                     pa.array([s.tobytes() for s in sets], pa.binary())],
-                    names=["row", "id", "item", "sketch", "shingles"])
+                    names=["row", "id", "text_hash", "item", "sketch", "shingles"])
                 done += len(sets)
                 row += len(sets)
 
-    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
-    return rows.where("id IS NOT NULL").mapInArrow(sketched, SETS_SCHEMA)
+    text = F.col(text_col).cast("string")
+    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    return rows.mapInArrow(sketched, SETS_SCHEMA)
 
 
 def sampled_places() -> Column:
@@ -221,16 +222,11 @@ def set_matches(similarity: float):
     return alike
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
-                    similarity: float = 0.8, recall: float = 0.99999) -> DataFrame:
-    """Group documents whose shingle sets have at least the given Jaccard similarity.
+def duplicate_classes(docs: DataFrame, id_col: str, text_col: str, words: int, similarity: float, recall: float) -> DataFrame:
+    """The classes of ``near_duplicates`` with what tells their documents apart.
 
-    Returns one row per document: ``id``, ``class_id`` (the smallest id that links lead to, its
-    own included) and ``n_links`` (other documents linked with it directly, copies included).
-    Words are compared without case and punctuation. A text of fewer than ``words`` words is a
-    single shingle, so it links with its exact copies only. Empty and null texts link with
-    nothing. Rows with a null id are left out; rows that repeat an id are documents of their own
-    that share their class.
+    Adds ``text_hash`` and ``first``: whether the document has its class's smallest id and, among
+    texts that share this id, the smallest hash. ``first`` is null for texts without words.
     """
     sets = materialize(shingle_sets(docs, id_col, text_col, words), "shingle-sets")
     reps = sets.where("item IS NOT NULL").groupBy("item").agg(F.min("row").alias("row"), F.count("*").alias("copies"))
@@ -254,10 +250,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = materialize(reps.select("item", "copies").join(linked, "item", "left").select(
         "item", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "item").alias("component")), "classes")
-    placed = sets.select("id", "item").join(classes, "item", "left")
-    smallest = placed.where("component IS NOT NULL").groupBy("component").agg(F.min("id").alias("class_id"))
+    placed = sets.select("id", "text_hash", "item").join(classes, "item", "left")
+    order = F.struct(F.col("id").isNull().alias("unknown"), "id", "text_hash")
+    smallest = placed.where("component IS NOT NULL").groupBy("component").agg(F.min("id").alias("class_id"), F.min(order).alias("least"))
     return placed.join(smallest, "component", "left").select(
-        "id", F.coalesce("class_id", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"))
+        "id", "text_hash", F.coalesce("class_id", "id").alias("class_id"),
+        F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
+        F.when(F.col("component").isNotNull(), order.eqNullSafe(F.col("least"))).alias("first"))
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
+                    similarity: float = 0.8, recall: float = 0.99999) -> DataFrame:
+    """Group documents whose shingle sets have at least the given Jaccard similarity.
+
+    Returns one row per document: ``id``, ``class_id`` (the smallest id that links lead to, its
+    own included) and ``n_links`` (other documents linked with it directly, copies included).
+    Words are compared without case and punctuation. A text of fewer than ``words`` words is a
+    single shingle, so it links with its exact copies only. Empty and null texts link with
+    nothing. Rows that repeat an id, or have none, are documents of their own; a class without
+    any id has a null ``class_id``.
+    """
+    return duplicate_classes(docs, id_col, text_col, words, similarity, recall).select("id", "class_id", "n_links")
 
 
 def near_duplicates_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -265,11 +278,24 @@ def near_duplicates_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
 
 
-def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without those that are near duplicates of one with a smaller id.
+def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
+                     similarity: float = 0.8, recall: float = 0.99999) -> DataFrame:
+    """One document of each group of near duplicates, the one with the smallest id, with all columns.
 
-    All columns stay. Rows with a null id are kept, as nothing tells which of them to prefer.
+    Of documents with the same id each is judged by its own text, and of rows that repeat both id
+    and text one stays. A row without an id stays only if none of its group has one. Texts
+    without words all stay.
     """
-    found = near_duplicates(docs, id_col, text_col)
-    dropped = found.where("class_id <> id").select(F.col("id").alias(id_col)).distinct()
-    return docs.join(materialize(dropped, "dropped"), id_col, "left_anti")
+    found = duplicate_classes(docs, id_col, text_col, words, similarity, recall)
+    found = materialize(found.where("first IS NOT NULL").select("id", "text_hash", "first"), "judged-documents")
+    dropped = found.where("NOT first").select("id", "text_hash").distinct()
+    repeated = materialize(found.where("first").groupBy("id", "text_hash").count().where("count > 1"), "repeated-documents")
+
+    def same(other: DataFrame) -> Column:
+        return (F.xxhash64(docs[text_col].cast("string")) == other["text_hash"]) & docs[id_col].cast("bigint").eqNullSafe(other["id"])
+
+    kept = docs.join(dropped, same(dropped), "left_anti")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, same(repeated), "left_semi").dropDuplicates([id_col, text_col])
+    return kept.join(repeated, same(repeated), "left_anti").unionByName(once)

@@ -152,15 +152,16 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     Returns one row per vector: ``id``, ``n_links`` (other vectors linked directly) and
     ``component_id`` (the smallest id that links lead to, its own included). Vectors that are
     null, empty or zero or hold null or non-finite components link with nothing. A shorter vector
-    counts as filled up with zeros. Rows with a null id are left out. Equal vectors are compared
-    once and counted as often as they occur.
+    counts as filled up with zeros. Rows that repeat an id, or have none, are vectors of their
+    own; a component without any id has a null ``component_id``. Equal vectors are compared once
+    and counted as often as they occur.
     """
-    units = materialize(unit_vectors(vectors, id_col, vector_col).where("id IS NOT NULL"), "units")
+    units = materialize(unit_vectors(vectors, id_col, vector_col), "units")
     distinct = materialize(units.where("unit IS NOT NULL").groupBy("unit").agg(
-        F.min("id").alias("vec"), F.count("*").alias("copies")), "vectors")
+        F.min("id").alias("id"), F.count("*").alias("copies")).withColumn("vec", F.monotonically_increasing_id()), "vectors")
     count, width = distinct.agg(F.count("*"), F.coalesce(F.max(F.octet_length("unit")), F.lit(8)) / 8).first()
     wanted = min(MOST_PIVOTS, max(1, math.ceil(count / CELL_ROWS)))
-    picked = distinct.orderBy(F.xxhash64("vec"), "vec").limit(wanted).select("unit").collect()
+    picked = distinct.orderBy(F.xxhash64("unit"), "unit").limit(wanted).select("unit").collect()
     pivots = matrix(pa.array([bytes(r.unit) for r in picked] or [np.ones(1).tobytes()], pa.binary()), int(width))
 
     cells = materialize(to_cells(distinct, pivots, math.sqrt(2 - 2 * cosine)), "cells")
@@ -168,8 +169,10 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     copies = distinct.where("copies > 1").select("vec", (F.col("copies") - 1).alias("links"), F.col("vec").alias("low_vec"))
     counted = links.unionByName(copies).groupBy("vec").agg(F.sum("links").alias("links"))
     joined = connected_components(links.select(F.col("vec").alias("a"), F.col("low_vec").alias("b"))).withColumnRenamed("node", "vec")
+    smallest = distinct.select("vec", "id").join(joined, "vec").groupBy("component").agg(F.min("id").alias("component_id"))
+    joined = joined.join(smallest, "component").select("vec", "component_id")
     classes = distinct.join(counted, "vec", "left").join(joined, "vec", "left").select(
-        "unit", F.coalesce("links", F.lit(0)).alias("n_links"), F.coalesce("component", "vec").alias("component_id"))
+        "unit", F.coalesce("links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
     return units.join(classes, "unit", "left").select(
         "id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
 
@@ -177,4 +180,4 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
 def near_vectors_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate classes of all embeddings: cosine 0.9 or more; one of each class is kept."""
     found = near_vectors(read_table(spark, tables_dir, "embeddings"))
-    return found.select(F.col("id").alias("vec_id"), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
+    return found.select(F.col("id").alias("vec_id"), "n_links", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))

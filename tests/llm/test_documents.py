@@ -62,6 +62,18 @@ def test_near_duplicates_match_brute_force(docs, texts, monkeypatch):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i in smallest if smallest[i] == i) and set(kept.columns) == set(docs.columns)
 
 
+def test_one_document_of_each_group_stays_when_ids_repeat_or_lack(spark):
+    rows = [(1, prose(1, 40), "a"), (1, prose(1, 40), "b"), (1, prose(2, 40), "c"), (2, prose(2, 40), "d"), (2, prose(3, 40), "e"),
+            (None, prose(3, 40), "f"), (None, prose(4, 40), "g"), (None, prose(4, 40), "h"), (3, "", "i"), (3, "", "j"), (None, None, "k")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, text_hash string")
+    found = Counter(tuple(r) for r in near_duplicates.near_duplicates(docs).collect())
+    assert found == Counter([(1, 1, 1)] * 3 + [(2, 1, 1), (2, 2, 1), (None, 2, 1)] + [(None, None, 1)] * 2 + [(3, 3, 0)] * 2 + [(None, None, 0)])
+    kept = near_duplicates.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    names = "".join(sorted(r.text_hash for r in kept.collect()))
+    assert names in {f"{one}ce{other}ijk" for one in "ab" for other in "gh"}
+
+
 def test_contamination_matches_brute_force(spark, docs, texts):
     base = prose("base", 60)
     items = [(10, base), (9, "B c"), (None, "x"), (3, None), (2, ""), (9, "B c")]

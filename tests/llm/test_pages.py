@@ -82,6 +82,14 @@ def test_near_vectors_match_brute_force(spark, monkeypatch):
     assert neighbours.near_vectors(vectors.limit(0)).count() == 0
 
 
+def test_vectors_that_share_an_id_or_have_none(spark):
+    rows = [(1, [1.0, 0.0, 0.0]), (1, [0.0, 1.0, 0.0]), (2, [0.0, 1.0, 0.1]), (3, [1.0, 0.1, 0.0]), (3, [1.0, 0.1, 0.0]),
+            (None, [0.0, 0.0, 1.0]), (None, [0.0, 0.0, 2.0]), (None, [-1.0, 0.1, 0.0]), (4, [-1.0, 0.0, 0.0]), (None, None)]
+    got = neighbours.near_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")).collect()
+    assert sorted(map(str, got)) == sorted(f"Row(id={i}, n_links={n}, component_id={c})" for i, n, c in [
+        (1, 2, 1), (1, 1, 1), (2, 1, 1), (3, 2, 1), (3, 2, 1), (None, 1, None), (None, 1, None), (None, 1, 4), (4, 1, 4), (None, 0, None)])
+
+
 def test_empty_tables_and_repeated_rows_of_pages(spark, tmp_path):
     rows = [(1, "http://a.example.org/", "<p>" + "same " * 40)] * 3 + [(None, None, None)]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")

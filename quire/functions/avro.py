@@ -5,14 +5,16 @@ as a zigzag variable-length integer followed by the bytes; an int is zigzag vari
 union writes its branch index first (value branch 0, null branch 1).
 
 Decoding a datum means walking variable-length fields one after another, which SQL cannot
-express; ``decode_datums`` does it in a pandas UDF over Arrow batches, one payload at a time.
+express; ``decode_datums`` does it with numpy, a field at a time for a whole Arrow batch.
 """
 
 from __future__ import annotations
 
 import json
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -94,118 +96,104 @@ def encode_record(fields, columns: dict | None = None) -> Column:
     return F.concat(*[encode_field(columns.get(n, n), t) for n, t in fields])
 
 
-# --- decoding (pandas UDF) ----------------------------------------------------------------------
-
-class _Corrupt(Exception):
-    pass
-
-
-def _read_long(buf: bytes, pos: int, limit_bits: int = 64) -> tuple[int, int]:
-    shift = 0
-    acc = 0
-    while True:
-        if pos >= len(buf):
-            raise _Corrupt("ends early")
-        b = buf[pos]
-        pos += 1
-        acc |= (b & 0x7F) << shift
-        if not b & 0x80:
-            break
-        shift += 7
-        if shift >= 70:
-            raise _Corrupt("varint too long")
-    value = (acc >> 1) ^ -(acc & 1)
-    bound = 1 << (limit_bits - 1)
-    if not -bound <= value < bound:
-        raise _Corrupt("integer out of range")
-    return value, pos
-
-
-def _read_value(buf: bytes, pos: int, avro_type):
-    if isinstance(avro_type, list):
-        branch, pos = _read_long(buf, pos)
-        if branch < 0 or branch >= len(avro_type):
-            raise _Corrupt("bad union index")
-        return _read_value(buf, pos, avro_type[branch])
-    if avro_type == "null":
-        return None, pos
-    if avro_type == "int":
-        return _read_long(buf, pos, 32)
-    if avro_type in ("string", "bytes"):
-        length, pos = _read_long(buf, pos)
-        if length < 0:
-            raise _Corrupt("negative length")
-        end = pos + length
-        if end > len(buf):
-            raise _Corrupt("ends early")
-        raw = bytes(buf[pos:end])
-        if avro_type == "bytes":
-            return raw, end
+# --- decoding (whole Arrow batches) --------------------------------------------------------------
+
+class Datums:
+    """Payloads that are read side by side: each field is read from all of them before the next one."""
+
+    def __init__(self, payloads: pa.Array):
+        payloads = pc.fill_null(payloads.cast(pa.large_binary()), b"")
+        offsets = np.frombuffer(payloads.buffers()[1], np.int64)[payloads.offset:payloads.offset + len(payloads) + 1]
+        self.data = np.frombuffer(payloads.buffers()[2] or b"", np.uint8)
+        self.at, self.end = offsets[:-1].copy(), offsets[1:]
+        self.intact = np.ones(len(payloads), bool)
+
+    def integers(self, rows: np.ndarray, bits: int = 64) -> np.ndarray:
+        """Read a zigzag variable-length integer from each of the given payloads; others have 0."""
+        value = np.zeros(len(self.at), np.uint64)
+        more = rows[self.intact[rows]]
+        for shift in range(0, 70, 7):
+            short = self.at[more] >= self.end[more]
+            self.intact[more[short]] = False
+            more = more[~short]
+            byte = self.data[self.at[more]]
+            value[more] |= (byte & 0x7F).astype(np.uint64) << np.uint64(shift)
+            self.at[more] += 1
+            if shift == 63:  # one bit of the tenth byte is left
+                self.intact[more[byte > 1]] = False
+            more = more[byte >= 0x80]
+            if not len(more):
+                break
+        signed = (value >> np.uint64(1)).astype(np.int64) ^ -(value & np.uint64(1)).astype(np.int64)
+        self.intact &= (signed >= -(1 << bits - 1)) & (signed <= (1 << bits - 1) - 1)
+        return signed
+
+    def strings(self, rows: np.ndarray) -> pa.Array:
+        """Read a string from each of the given payloads; others have an empty one."""
+        length = self.integers(rows)
+        self.intact &= (length >= 0) & (length <= self.end - self.at)
+        length = np.where(self.intact, length, 0)
+        offsets = np.concatenate([[0], np.cumsum(length)])
+        data = self.data[np.arange(offsets[-1]) + np.repeat(self.at - offsets[:-1], length)]
+        self.at += length
+        raw = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(length), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
         try:
-            return raw.decode("utf-8"), end
-        except UnicodeDecodeError as exc:
-            raise _Corrupt("invalid UTF-8") from exc
-    raise _Corrupt(f"unsupported type {avro_type}")
-
-
-def decode_one(payload, fields) -> tuple[str, dict]:
-    """Status and field values of one datum: 'ok' only if the bytes hold exactly one record."""
-    values = {}
-    pos = 0
-    try:
-        for name, avro_type in fields:
-            values[name], pos = _read_value(payload, pos, avro_type)
-    except _Corrupt:
-        return "corrupt", {}
-    if pos != len(payload):
-        return "corrupt", {}
-    return "ok", values
-
-
-# Columns of a decoded payload: status plus the union of all known records' fields.
-DECODED_FIELDS = [("name", T.StringType()), ("favorite_number", T.IntegerType()), ("favorite_color", T.StringType()),
-                  ("left", T.StringType()), ("right", T.StringType()), ("year", T.IntegerType()),
-                  ("temperature", T.IntegerType()), ("stationID", T.StringType())]
-DECODED_TYPE = T.StructType([T.StructField("status", T.StringType())] +
-                            [T.StructField(n, t) for n, t in DECODED_FIELDS])
-
-
-@F.pandas_udf(DECODED_TYPE)
-def decode_datums(schema_name: pd.Series, payload: pd.Series) -> pd.DataFrame:
+            return raw.cast(pa.string())
+        except pa.ArrowInvalid:  # some payload holds bytes that aren't UTF-8
+            texts = [value.decode("utf-8", "replace") for value in raw.to_pylist()]
+            self.intact &= np.array([text.encode() == value for text, value in zip(texts, raw.to_pylist())])
+            return pa.array(texts, pa.string())
+
+    def field(self, avro_type) -> pa.Array:
+        """Read the next field of every payload."""
+        rows = np.arange(len(self.at))
+        absent = np.zeros(len(rows), bool)
+        if isinstance(avro_type, list):  # the value branch first and null second
+            branch = self.integers(rows)
+            self.intact &= (branch == 0) | (branch == 1)
+            absent = branch != 0
+            rows, avro_type = np.flatnonzero(~absent), avro_type[0]
+        values = self.strings(rows) if avro_type == "string" else pa.array(self.integers(rows, 32).astype(np.int32))
+        return pc.if_else(pa.array(absent), pa.scalar(None, values.type), values)
+
+
+def decode_records(payloads: pa.Array, fields) -> tuple[np.ndarray, dict[str, pa.Array]]:
+    """Which payloads hold exactly one record of the given fields, and the fields' values."""
+    datums = Datums(payloads)
+    values = {name: datums.field(avro_type) for name, avro_type in fields}
+    return datums.intact & (datums.at == datums.end), values
+
+
+STATUSES = ("ok", "corrupt", "tombstone", "unknown_schema")
+# Fields of a decoded payload: the union of all known records' fields.
+DECODED_FIELDS = [(name, kind[0] if isinstance(kind, list) else kind) for fields in RECORDS.values() for name, kind in fields]
+DECODED_TYPE = T.StructType([T.StructField("status", T.StringType())] + [
+    T.StructField(name, T.IntegerType() if kind == "int" else T.StringType()) for name, kind in DECODED_FIELDS])
+
+
+def decode_batch(schema_names: pa.Array, payloads: pa.Array) -> tuple[pa.Array, dict[str, pa.Array]]:
+    """The status of each payload, and every field's values, null where a payload doesn't have it."""
+    status = np.where(payloads.is_null().to_numpy(zero_copy_only=False), 2, 3)
+    columns = {}
+    for schema, fields in RECORDS.items():
+        named = pc.fill_null(pc.equal(schema_names, schema), False).to_numpy(zero_copy_only=False)
+        rows = np.flatnonzero(named & (status != 2))
+        intact, values = decode_records(payloads.take(pa.array(rows)), fields)
+        status[rows] = np.where(intact, 0, 1)
+        place = np.full(len(payloads), -1)
+        place[rows[intact]] = np.flatnonzero(intact)
+        columns |= {name: column.take(pa.array(place, mask=place < 0)) for name, column in values.items()}
+    return pa.array(STATUSES).take(pa.array(status)), columns
+
+
+@F.arrow_udf(DECODED_TYPE)
+def decode_datums(schema_names: pa.Array, payloads: pa.Array) -> pa.Array:
     """Decode each payload by its schema name: status is ok, corrupt, tombstone or unknown_schema."""
-    names = [f.name for f in DECODED_TYPE.fields]
-    columns = {n: [] for n in names}
-    for name, data in zip(schema_name, payload):
-        fields = RECORDS.get(name)
-        if data is None or (isinstance(data, float) and pd.isna(data)):
-            values = {"status": "tombstone"}
-        elif fields is None:
-            values = {"status": "unknown_schema"}
-        else:
-            status, values = decode_one(bytes(data), fields)
-            values["status"] = status
-        for n in names:
-            columns[n].append(values.get(n))
-    return pd.DataFrame({n: pd.Series(v, dtype=object) for n, v in columns.items()})
-
-
-def read_container_schema(path: str) -> dict:
-    """The writer schema stored in an Avro container file's header."""
-    with open(path, "rb") as handle:
-        head = handle.read(1 << 20)
-    if head[:4] != b"Obj\x01":
-        raise ValueError(f"{path} is not an Avro container file")
-    pos = 4
-    meta = {}
-    while True:
-        count, pos = _read_long(head, pos)
-        if count == 0:
-            break
-        if count < 0:
-            _, pos = _read_long(head, pos)
-            count = -count
-        for _ in range(count):
-            key, pos = _read_value(head, pos, "string")
-            value, pos = _read_value(head, pos, "bytes")
-            meta[key] = value
-    return json.loads(meta["avro.schema"].decode("utf-8"))
+    status, columns = decode_batch(schema_names, payloads)
+    return pa.StructArray.from_arrays([status, *columns.values()], names=["status", *columns])
+
+
+@F.arrow_udf(T.StringType())
+def datum_status(schema_names: pa.Array, payloads: pa.Array) -> pa.Array:
+    """The status that ``decode_datums`` gives each payload, without its fields."""
+    return decode_batch(schema_names, payloads)[0]

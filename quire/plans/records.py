@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.avro import (DECODED_FIELDS, STRING_PAIR_FIELDS, STRING_PAIR_SCHEMA, USER_SCHEMA,
-                                  WEATHER_RECORD_SCHEMA, decode_datums, encode_record)
+                                  WEATHER_RECORD_SCHEMA, datum_status, decode_datums, encode_record)
 from quire.operators.keyed import global_positions
 from quire.operators.weather import valid_readings
 from quire.plans.weather import hottest_reading
@@ -167,7 +167,7 @@ def decode_avro_payloads_query(spark: SparkSession, tables_dir: str) -> DataFram
 
 def write_payload_quarantine(payloads: DataFrame, path: str) -> None:
     """Write the payloads that do not decode, bytes included, with the status that tells why."""
-    status = decode_datums(F.col("schema_name"), F.col("payload"))["status"]
+    status = datum_status("schema_name", "payload")
     payloads.select("payload_id", "schema_name", "produced_at", status.alias("status"), "payload") \
         .where(F.col("status") != "ok").write.mode("errorifexists").parquet(path)
 
@@ -183,11 +183,11 @@ def quarantine_avro_payloads_query(spark: SparkSession, tables_dir: str) -> Data
 def payload_counts(payloads: DataFrame) -> DataFrame:
     """(day, schema_name, status, payloads): message counts per UTC production day.
 
-    Only the status is needed, so a payload is decoded once and its fields are dropped.
+    Only the status is needed, so no fields come back from decoding.
     """
     day = F.date_from_unix_date(F.floor(F.unix_micros("produced_at") / F.lit(86_400_000_000)).cast("int"))
     statuses = payloads.select(day.alias("day"), "schema_name",
-                               decode_datums(F.col("schema_name"), F.col("payload"))["status"].alias("status"))
+                               datum_status("schema_name", "payload").alias("status"))
     return statuses.groupBy("day", "schema_name", "status").agg(F.count(F.lit(1)).alias("payloads"))
 
 

@@ -6,10 +6,11 @@ import re
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quire.functions.avro import STRING_PAIR_FIELDS, WEATHER_RECORD_FIELDS, decode_one, encode_record
+from quire.functions.avro import STRING_PAIR_FIELDS, WEATHER_RECORD_FIELDS, encode_record
 from quire.functions.text import code_point_at
 from quire.functions.weather import observation_time
 from quire.plans import text as T
+from tests.avro_reader import decode_one
 
 # Characters that exercise the token rule: the five separators, vertical tab, no-break space,
 # accents, CJK and a supplementary character, plus plain letters.

@@ -2,14 +2,16 @@ import datetime as dt
 import json
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from quire.functions.avro import (STRING_PAIR_FIELDS, USER_FIELDS, WEATHER_RECORD_FIELDS, decode_one, encode_record,
-                                  read_container_schema)
+from quire.functions.avro import (RECORDS, STRING_PAIR_FIELDS, USER_FIELDS, WEATHER_RECORD_FIELDS, decode_records, encode_record)
 from quire.plans import records as R
 from quire.sources.avro import read_avro
 from quire.sources.sequence import TABLE_ORDER, read_sequence_file, with_table_order, write_sequence_file
+from tests.avro_reader import decode_one, read_container_schema
 from tests.compare import assert_matches_sql
 
 SQL_QUERIES = ["write_avro_users", "write_avro_string_pairs", "weather_readings_to_avro", "records_to_json",
@@ -241,3 +243,28 @@ def test_copies_of_one_record_are_written_by_several_tasks(spark, monkeypatch):
     assert {r.key: (r.pos, r.text_pos) for r in rows if r.key != 163} == {67: (1, 5002), 200: (5002, 5001)}
     assert all(r.pos == r.text_pos + 1 for r in rows if r.key == 163)
     assert len({r.task for r in rows}) > 3
+
+
+def test_whole_batches_decode_like_single_payloads(sf001):
+    """All payloads, and copies damaged here on purpose: cut, extended, or with one byte changed."""
+    table = pq.read_table(f"{sf001}/avro_payloads.parquet").to_pandas()
+    for schema, fields in RECORDS.items():
+        whole = [bytes(p) for p in table.payload[table.schema_name == schema] if p is not None]
+        damaged = [p[:k % (len(p) + 1)] + bytes([k * 37 % 256]) + p[k % (len(p) + 1) + k % 2:] for k, p in enumerate(whole)]
+        damaged += [b"", b"\xff" * 9 + b"\x01", b"\xff" * 9 + b"\x02", b"\xff" * 12, b"\x00" * 3, "\ud800".encode("utf-8", "surrogatepass")]
+        payloads = whole + damaged
+        intact, values = decode_records(pa.array([b"sliced off", *payloads], pa.binary())[1:], fields)
+        rows = zip(*(column.to_pylist() for column in values.values()))
+        for payload, good, row in zip(payloads, intact, rows, strict=True):
+            assert (("ok", dict(zip(values, row))) if good else ("corrupt", {})) == decode_one(payload, fields), payload
+
+
+def test_payload_counts_of_hand_made_messages(spark):
+    day = "timestamp'2024-03-01 23:59:59'"
+    rows = spark.sql(f"""SELECT * FROM VALUES ('demo.records.StringPair', X'02610262', {day}), ('demo.records.StringPair', X'026102', {day}),
+        ('demo.records.StringPair', X'0000', {day} + INTERVAL 1 SECOND), ('demo.records.User', NULL, {day}), ('other', X'00', {day}),
+        (NULL, X'00', {day}), ('demo.records.StringPair', X'0000', {day}) AS t(schema_name, payload, produced_at)""")
+    got = sorted((str(r.day), str(r.schema_name), r.status, r.payloads) for r in R.payload_counts(rows).collect())
+    assert got == [("2024-03-01", "None", "unknown_schema", 1), ("2024-03-01", "demo.records.StringPair", "corrupt", 1),
+                   ("2024-03-01", "demo.records.StringPair", "ok", 2), ("2024-03-01", "demo.records.User", "tombstone", 1),
+                   ("2024-03-01", "other", "unknown_schema", 1), ("2024-03-02", "demo.records.StringPair", "ok", 1)]

@@ -5,10 +5,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quire.functions.avro import read_container_schema
 from quire.operators.weather import parse_lenient, parse_strict
 from quire.plans import records as R
 from quire.plans import weather as W
+from tests.avro_reader import read_container_schema
 from tests.compare import assert_matches_sql, duck
 
 SQL_QUERIES = ["parse_weather_lenient", "parse_weather_strict", "valid_readings", "flag_readings",

@@ -4,8 +4,10 @@ Every distinct set of shingles gets a sketch of min-hashes. A run starts with al
 bucket; a bucket is split on a few sampled places of the sketch, so that sets with an equal
 min-hash there stay together, and its parts are split again until they are small or so alike
 that splitting gains nothing. Sets that end in one bucket are compared. A pair at the wanted
-similarity is separated in a run with a known small chance, and runs repeat until the chance of
-missing it in all of them is below ``1 - recall``.
+similarity is separated in a run with a known small chance. Sets in a bucket are compared by their
+sketches first, which passes over a pair whose sketches agree much less than its sets do. The
+number of runs and the least agreement are such that both together miss a pair with a chance of
+``1 - recall`` at most.
 
 What the runs find are candidate groups. Within those, every pair of sets is compared by its
 exact Jaccard similarity, in blocks of bounded size, which also finds links that all runs missed.
@@ -42,10 +44,24 @@ BLOCK_ROWS = 1024
 SETS_SCHEMA = "row bigint, id bigint, text_hash bigint, item bigint, sketch array<int>, shingles binary"
 
 
-def runs_for(recall: float, similarity: float, splits: int = 3) -> int:
-    """Runs after which a pair at ``similarity`` is found with the wanted chance, if its buckets split so often."""
-    kept = (1 - (1 - similarity) ** BRANCHES) ** splits
-    return max(1, math.ceil(math.log(1 - recall) / math.log(1 - kept)))
+def search_effort(recall: float, similarity: float, splits: int = 3) -> tuple[int, int]:
+    """How many runs to make, and in how many places the sketches of a pair have to agree at least.
+
+    A pair at ``similarity`` is then missed with a chance of ``1 - recall`` at most, if its buckets
+    split so often. Runs share one sketch, so a pair whose sketches agree less is separated more
+    often in all of them.
+    """
+    if not 0 < recall < 1:
+        raise ValueError(f"recall must be between 0 and 1, not {recall}")
+    agreeing = np.arange(PLACES + 1)
+    chance = np.array([math.comb(PLACES, k) * similarity ** k * (1 - similarity) ** (PLACES - k) for k in agreeing.tolist()])
+    # Runs cost more than a lower agreement, so they get most of the allowance.
+    least = max(1, int(np.searchsorted(np.cumsum(chance), (1 - recall) / 8, side="right")))
+    separated = 1 - (1 - (1 - agreeing[least:] / PLACES) ** BRANCHES) ** splits
+    runs = 1
+    while chance[least:] @ separated ** runs > (1 - recall) * 7 / 8:
+        runs += 1
+    return runs, least
 
 
 def shingle_sets(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
@@ -182,8 +198,8 @@ def compare_in_blocks(rows: DataFrame, value: str, alike, schema: str) -> DataFr
 LINKS_SCHEMA = "item bigint, links bigint, low_item bigint"
 
 
-def sketch_matches(least: float):
-    """Pairs whose sketches agree in at least this share of their places."""
+def sketch_matches(least: int):
+    """Pairs whose sketches agree in at least so many places."""
     def alike(sketches: pa.ListArray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         rows = np.asarray(sketches.flatten()).reshape(-1, PLACES)
         a, b = rows[left], rows[right]
@@ -193,7 +209,7 @@ def sketch_matches(least: float):
             same = np.zeros((len(a), len(b)), np.uint8)
             for k in range(PLACES):
                 same += a[:, k, None] == b[None, :, k]
-        i, j = np.nonzero(same >= least * PLACES)
+        i, j = np.nonzero(same >= least)
         return left[i], right[j]
     return alike
 
@@ -232,10 +248,10 @@ def duplicate_classes(docs: DataFrame, id_col: str, text_col: str, words: int, s
     reps = sets.where("item IS NOT NULL").groupBy("item").agg(F.min("row").alias("row"), F.count("*").alias("copies"))
     items = materialize(sets.select("row", "sketch").join(reps, "row"), "items")
 
-    buckets = candidate_buckets(items, runs_for(recall, similarity)).withColumnRenamed("bucket", "grp")
+    runs, least = search_effort(recall, similarity)
+    buckets = candidate_buckets(items, runs).withColumnRenamed("bucket", "grp")
     sketched = buckets.join(items.select("item", "sketch", "copies"), "item")
-    slack = 3 * math.sqrt(similarity * (1 - similarity) / PLACES)  # three standard errors of a sketch
-    near = compare_in_blocks(sketched, "sketch", sketch_matches(similarity - slack), LINKS_SCHEMA)
+    near = compare_in_blocks(sketched, "sketch", sketch_matches(least), LINKS_SCHEMA)
     groups = materialize(connected_components(near.select(F.col("item").alias("a"), F.col("low_item").alias("b"))), "groups")
 
     sized = groups.join(groups.groupBy("component").agg(F.count("*").alias("n")), "component")

@@ -62,6 +62,14 @@ def test_near_duplicates_match_brute_force(docs, texts, monkeypatch):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i in smallest if smallest[i] == i) and set(kept.columns) == set(docs.columns)
 
 
+def test_pairs_at_the_wanted_similarity_are_found(spark):
+    # 32 of 40 shingles are shared. Among so many pairs, the sketches of some agree far less than that.
+    texts = [prose(f"pair {k}", 44).split() for k in range(3000)]
+    rows = [(2 * k + half, " ".join(text[:44 - 8 * half])) for k, text in enumerate(texts) for half in (0, 1)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert [r.id for r in found.where("n_links != 1 OR class_id != id - id % 2").collect()] == []
+
+
 def test_one_document_of_each_group_stays_when_ids_repeat_or_lack(spark):
     rows = [(1, prose(1, 40), "a"), (1, prose(1, 40), "b"), (1, prose(2, 40), "c"), (2, prose(2, 40), "d"), (2, prose(3, 40), "e"),
             (None, prose(3, 40), "f"), (None, prose(4, 40), "g"), (None, prose(4, 40), "h"), (3, "", "i"), (3, "", "j"), (None, None, "k")]

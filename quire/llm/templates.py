@@ -1,7 +1,7 @@
 """The main text of web pages, without the templates that their sites repeat.
 
 Every element that holds others is hashed with all it contains. Spark counts on how many
-different pages of a host each hash occurs, and elements that many pages share are deleted.
+different pages of a host each hash occurs, and elements that a good share of them have are deleted.
 Elements that say themselves that they aren't content, by name, class, id or role, go as well.
 What is left of the article is the text.
 """
@@ -24,8 +24,8 @@ from quire.sources.tables import read_table
 
 ship_by_value(__name__)
 
-#: An element is part of a template if so many different pages of its host have it.
-LEAST_PAGES = 5
+#: An element is part of a template if so many different pages of its host have it, and such a share of them.
+LEAST_PAGES, LEAST_SHARE = 5, 0.05
 
 _TAG = re.compile(r"""<!--.*?(?:--!?>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*>""", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
@@ -127,7 +127,8 @@ def parse(source: str) -> Page:
 def template_parts(source: str, page: Page) -> Iterator[tuple[int, int]]:
     """(element, hash) of all elements that may belong to a template.
 
-    Not the article itself, nor anything around it, nor an element with half of its text.
+    Not the article itself, nor anything around it, nor an element with half of its text. A page
+    without an article counts as one from start to end.
     """
     elements = page.elements
     around = set()
@@ -136,9 +137,12 @@ def template_parts(source: str, page: Page) -> Iterator[tuple[int, int]]:
             while number > 0:
                 around.add(number)
                 number = elements[number].parent
-    article = max((e.chars for e in elements if e.tag in MAIN), default=0)
+    article = max((e.chars for e in elements if e.tag in MAIN), default=None)
+    whole = article is None
+    if whole:
+        article = sum(len(text) for e, text in page.texts if not elements[e].dropped)
     for number, element in enumerate(elements):
-        if element.tag in CONTAINERS and number not in around and not (element.main and 2 * element.chars >= article):
+        if element.tag in CONTAINERS and number not in around and not ((element.main or whole) and 2 * element.chars >= article):
             part = source[element.start:element.end].encode("utf-8", "surrogatepass")
             yield number, int.from_bytes(blake2b(part, digest_size=8).digest(), "big", signed=True)
 
@@ -161,9 +165,29 @@ def main_text(source: str, template: frozenset[int] | set[int] = frozenset()) ->
     return " ".join(html.unescape("\0".join(text for main, text in kept if main or not only_main)).replace("\0", "").split())
 
 
-def part_hashes(sources: pa.Array) -> pa.Array:
-    return pa.array([sorted({part for _, part in template_parts(s, parse(s))}) if s else [] for s in sources.to_pylist()],
-                    pa.list_(pa.int64()))
+def content_hash(page: Page) -> int:
+    """A hash of the text in the longest article, or in what holds half of the text on a page without one."""
+    elements = page.elements
+    kept = [(e, text) for e, text in page.texts if not elements[e].dropped]
+    core = max((n for n, e in enumerate(elements) if e.tag in MAIN), key=lambda n: elements[n].chars, default=0)
+    if not core:
+        half = sum(len(text) for _, text in kept) / 2
+        core = max(n for n, e in enumerate(elements) if n == 0 or not e.dropped and e.chars > half)
+    inside = {core}
+    for number, element in enumerate(elements):
+        if element.parent in inside:
+            inside.add(number)
+    text = " ".join("".join(text for e, text in kept if e in inside).split())
+    return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
+
+
+def page_hashes(sources: pa.Array) -> pa.Array:
+    """Of each page the hash of its content and those of the elements that may belong to a template."""
+    found = []
+    for source in sources.to_pylist():
+        page = parse(source or "")
+        found.append({"content": content_hash(page), "parts": sorted({part for _, part in template_parts(source or "", page)})})
+    return pa.array(found, pa.struct([("content", pa.int64()), ("parts", pa.list_(pa.int64()))]))
 
 
 def main_texts(sources: pa.Array, templates: pa.Array) -> pa.Array:
@@ -171,21 +195,25 @@ def main_texts(sources: pa.Array, templates: pa.Array) -> pa.Array:
                     pa.string())
 
 
-def extract(pages: DataFrame, url_col: str = "url", html_col: str = "html", least_pages: int = LEAST_PAGES) -> DataFrame:
+def extract(pages: DataFrame, url_col: str = "url", html_col: str = "html", least_pages: int = LEAST_PAGES,
+            least_share: float = LEAST_SHARE) -> DataFrame:
     """Extract every page's main text.
 
     Returns ``page`` (the whole input row as a struct) and ``text``; null and empty pages have an
-    empty one. Pages without an address form one host. Exact copies of a page count as one page,
+    empty one. Pages without an address form one host. Pages with the same content count as one page,
     so copying doesn't turn an article into a template. Only hashes are shuffled for the counts;
     pages meet the hashes to delete by a hash of their own.
     """
     source = F.col(html_col).cast("string")
     host = F.xxhash64(host_of(F.col(url_col).cast("string")))
     rows = pages.select(F.struct("*").alias("page"), source.alias("source"), F.xxhash64(host, source).alias("key"), host.alias("host"))
-    hashes = F.arrow_udf(part_hashes, "array<bigint>")
-    parts = rows.select("host", "key", F.explode(hashes("source")).alias("part"))
-    parts = materialize(parts.distinct(), "page-parts")
-    shared = parts.groupBy("host", "part").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages)
+    hashes = F.arrow_udf(page_hashes, "content bigint, parts array<bigint>")
+    hashed = rows.select("host", "key", hashes("source").alias("found")).select("host", "key", "found.content", "found.parts")
+    hashed = materialize(hashed.distinct(), "page-parts")
+    parts = hashed.select("host", "key", "content", F.explode("parts").alias("part"))
+    hosts = hashed.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("pages"))
+    counts = parts.select("host", "part", "content").distinct().groupBy("host", "part").agg(F.count("*").alias("n"))
+    shared = counts.where(F.col("n") >= least_pages).join(hosts, "host").where(F.col("n") >= least_share * F.col("pages")).select("host", "part")
     # A page has as many of them as it has elements, at most.
     templates = parts.join(shared, ["host", "part"]).groupBy("key").agg(F.collect_set("part").alias("parts"))
     text = F.arrow_udf(main_texts, "string")

@@ -28,6 +28,18 @@ def test_repeated_parts_of_a_host_are_deleted(spark):
     assert got[10] == got[11] == "" and got[25] == "the same page each time" and len(got) == len(rows)
 
 
+def test_content_that_some_pages_of_a_host_share_stays(spark):
+    story = "<div><p>a long story that was copied with another date</p></div>"
+    table = "<table><tr><td>some figures</table>"
+    rows = [(k, "http://a.example.org/", f"<body><p>day {k}</p>{story}") for k in range(6)]
+    rows += [(10 + k, "http://b.example.org/", f"<p>day {k}</p><article>{table}<p>the same long text in every copy</article>") for k in range(6)]
+    rows += [(100 + k, "http://c.example.org/", f"<article>{table * (k < 6)}<p>story {k} is long enough to be the text</article>") for k in range(200)]
+    got = {r.page.page_id: r.text for r in templates.extract(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert got[3] == "day 3 a long story that was copied with another date"
+    assert got[12] == "some figures the same long text in every copy"
+    assert got[104] == "some figures story 4 is long enough to be the text"
+
+
 def test_url_rules_and_terms(spark):
     rows = {"http://Sub.Example.NET/en/1?x": ("example.net/en/", "allow"), "http://x.net/a": ("net/", "block"), "http://x.net": (None, "allow"),
             "http://example.com/de/": ("example.com/de/", "block"), "http://notexample.com/de/": (None, "allow"),

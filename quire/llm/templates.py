@@ -41,6 +41,8 @@ DROPPED = RAW | frozenset("""head nav header footer aside form button select opt
 #: Elements that templates are made of.
 CONTAINERS = frozenset("div section nav header footer aside form ul ol dl table figure details menu dialog".split())
 MAIN = frozenset(("article", "main"))
+#: Elements that may be put around a whole page.
+WRAPPERS = frozenset(("form", "div", "section"))
 #: Words in an element's class, id or role that mark it as something else than content, and how such words begin.
 MARKS = frozenset("""ad ads banner promo menu nav navbar header masthead consent gdpr notice notices alert popup modal
     overlay reply replies respond share sharing social related login search toolbar pager complementary""".split())
@@ -53,6 +55,7 @@ class Element:
     tag: str
     parent: int
     start: int
+    marked: bool
     dropped: bool
     main: bool
     end: int = 0
@@ -61,7 +64,7 @@ class Element:
 
 @dataclass
 class Page:
-    elements: list[Element] = field(default_factory=lambda: [Element("", -1, 0, False, False)])
+    elements: list[Element] = field(default_factory=lambda: [Element("", -1, 0, False, False, False)])
     texts: list[tuple[int, str]] = field(default_factory=list)  # (element, text), in page order
 
 
@@ -112,7 +115,7 @@ def parse(source: str) -> Page:
         above = elements[stack[-1]]
         main = name in MAIN
         marked = name in DROPPED or bool(attributes) and not main and name not in ("html", "body") and says_no_content(attributes)
-        elements.append(Element(name, stack[-1], tag.start(), above.dropped or marked, above.main or main))
+        elements.append(Element(name, stack[-1], tag.start(), marked, above.dropped or marked, above.main or main))
         stack.append(len(elements) - 1)
     texts.append((stack[-1], source[at:]))
     for open_one in stack:
@@ -121,9 +124,32 @@ def parse(source: str) -> Page:
         elements[element].chars += len(text)
     for element in reversed(elements[1:]):
         elements[element.parent].chars += element.chars
+    while release_content(page):
+        pass
     return page
 
 
+def release_content(page: Page) -> bool:
+    """Take back the marks around the page's article, if one was dropped that is longer than all that is left.
+
+    On a page without an article that has no text left, the longest marked wrapper is taken back.
+    """
+    elements = page.elements
+    kept = sum(len(text) for e, text in page.texts if not elements[e].dropped and not text.isspace())
+    inner = [n for n, e in enumerate(elements) if e.dropped and e.tag in MAIN]
+    if not kept and not any(e.tag in MAIN for e in elements):
+        inner = [n for n, e in enumerate(elements) if e.marked and e.tag in WRAPPERS and not elements[e.parent].dropped]
+    number = max(inner, key=lambda n: elements[n].chars, default=0)
+    if not number or elements[number].chars <= kept:
+        return False
+    while number > 0:
+        elements[number].marked = False
+        number = elements[number].parent
+    for element in elements[1:]:
+        element.dropped = element.marked or elements[element.parent].dropped
+    return True
+
+
 def template_parts(source: str, page: Page) -> Iterator[tuple[int, int]]:
     """(element, hash) of all elements that may belong to a template.
 

@@ -17,6 +17,14 @@ def test_main_text_drops_what_is_no_content():
     assert templates.main_text("<div><p>a</div></p></b><p title='>'>b") == "a b"
 
 
+def test_marks_around_the_article_do_not_drop_it():
+    for start, end in (("<form>", "</form>"), ("<div class='header-fixed'>", "</div>"), ("<form><div class='nav-open'>", "</div></form>")):
+        assert templates.main_text(f"<body>{start}<nav>menu</nav><article><p>the story</p></article>{end}") == "the story"
+        assert templates.main_text(f"<body>{start}<nav>menu</nav><p>the story</p>{end}") == "the story"
+    assert templates.main_text("<p>the whole story</p><aside><article>another</article></aside>") == "the whole story"
+    assert templates.main_text("<article>the story</article><div id='comments'><article>nice</article></div>") == "the story"
+
+
 def test_repeated_parts_of_a_host_are_deleted(spark):
     box = "<div><p>Read our terms</p></div>"
     rows = [(k, f"http://a.example.org/{k}", f"<article>{box}<p>story {k} is long enough to be the text</p></article>") for k in range(6)]

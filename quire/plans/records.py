@@ -149,16 +149,17 @@ ENCODE_AVRO_PAIRS_SQL = (
     + _sql_varint("octet_length(encode(\"right\")) * 2") + ' || encode("right") AS datum FROM string_pairs')
 
 
-def decode_payloads(payloads: DataFrame) -> DataFrame:
+def decode_payloads(payloads: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode message payloads by schema name into typed columns with a status.
 
     Status is tombstone (no payload), unknown_schema, corrupt (not exactly one datum of the
-    schema) or ok; field columns are filled for ok rows of their schema only.
+    schema) or ok; field columns are filled for ok rows of their schema only. The columns named
+    in ``keep`` are passed through.
     """
-    decoded = payloads.select("payload_id", "schema_name",
+    decoded = payloads.select("payload_id", "schema_name", *keep,
                               decode_datums(F.col("schema_name"), F.col("payload")).alias("_d"))
     cols = [F.col(f"_d.{n}").alias("station_id" if n == "stationID" else n) for n, _ in DECODED_FIELDS]
-    return decoded.select("payload_id", "schema_name", F.col("_d.status").alias("status"), *cols)
+    return decoded.select("payload_id", "schema_name", F.col("_d.status").alias("status"), *cols, *keep)
 
 
 def decode_avro_payloads_query(spark: SparkSession, tables_dir: str) -> DataFrame:

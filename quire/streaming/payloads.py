@@ -39,14 +39,13 @@ ALL_COLUMNS = ("payload_id", "schema_name", "status", "name", "favorite_number",
 
 def payload_writer(output: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_payloads(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        decoded = decode_payloads(batch, keep=("payload",)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             for schema_name, (table, cols) in SCHEMA_TABLES.items():
                 ok = decoded.where((F.col("status") == "ok") & (F.col("schema_name") == schema_name))
                 ok.select("payload_id", "schema_name", *cols).write.mode("overwrite") \
                     .parquet(batch_path(f"{output}/{table}", batch_id))
-            bad = decoded.where(F.col("status") != "ok").select("payload_id", "schema_name", "status")
-            bad.join(batch.select("payload_id", "payload"), "payload_id") \
+            decoded.where(F.col("status") != "ok").select("payload_id", "schema_name", "status", "payload") \
                 .write.mode("overwrite").parquet(batch_path(f"{output}/quarantine", batch_id))
         finally:
             decoded.unpersist()

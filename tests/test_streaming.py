@@ -120,6 +120,17 @@ def test_decode_stream_equals_batch_decode(spark, sf001, tmp_path):
     assert bag(got) == bag(R.decode_payloads(payloads))
 
 
+def test_undecodable_payloads_keep_their_row_when_ids_repeat_or_lack(spark, tmp_path):
+    # Payloads that are broken on purpose.
+    rows = [(None, "unknown", b"a", None), (1, "unknown", b"b", None), (1, "unknown", b"c", None), (1, "unknown", None, None)]
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    spark.createDataFrame(rows, SP.PAYLOADS_SCHEMA).coalesce(1).write.parquet(src)
+    run_until_done(SP.start_decode_payloads(spark.readStream.schema(SP.PAYLOADS_SCHEMA).parquet(src), out, str(tmp_path / "c")))
+    held = SP.read_batches(spark, f"{out}/quarantine", SP.TABLE_SCHEMAS["quarantine"]).collect()
+    assert sorted((r.payload_id or 0, bytes(r.payload or b"")) for r in held) == [(0, b"a"), (1, b""), (1, b"b"), (1, b"c")]
+    assert SP.read_decoded(spark, out).count() == 4
+
+
 def test_file_ingest_stream_reads_each_file_once(spark, tmp_path):
     root = tmp_path / "store"
     (root / "a").mkdir(parents=True)

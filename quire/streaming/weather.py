@@ -150,7 +150,8 @@ def start_daily_max(lines: DataFrame, output: str, checkpoint: str, delay: str =
 
     The watermark trails the latest observation time seen by ``delay``; a line whose day has
     already been finalized is dropped. Lines dated after their arrival would push the watermark
-    past days still to come, so they're left out; ``future_dated`` lists them. Output: (day, temperature, readings), appended once per day.
+    past days still to come, so they're left out, and so are lines without an arrival time, which
+    might do so too; ``future_dated`` lists both. Output: (day, temperature, readings), appended once per day.
     """
     shift = F.expr(f"INTERVAL {EVENT_TIME_SHIFT_DAYS} DAYS")
     readings = valid_readings(lines.where(F.col("ingested_at").isNotNull()), keep=("ingested_at",)) \
@@ -165,9 +166,10 @@ def start_daily_max(lines: DataFrame, output: str, checkpoint: str, delay: str =
 
 
 def future_dated(lines: DataFrame) -> DataFrame:
-    """(value, observed, ingested_at) of valid readings dated after their arrival."""
+    """(value, observed, ingested_at) of valid readings dated after their arrival, or whose arrival time is unknown."""
     readings = valid_readings(lines, keep=("value", "ingested_at"))
-    return readings.where(F.col("observed").cast("timestamp") > F.col("ingested_at")).select("value", "observed", "ingested_at")
+    later = F.col("observed").cast("timestamp") > F.col("ingested_at")
+    return readings.where(F.col("ingested_at").isNull() | later).select("value", "observed", "ingested_at")
 
 
 def streaming_daily_max_watermarked_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -194,3 +194,9 @@ def test_future_dated_line_does_not_close_days(spark, tmp_path):
     assert [r.day.isoformat() for r in spark.read.parquet(out).orderBy("day").collect()] == ["1950-03-01", "1950-03-05", "1950-03-09"]
     held = SW.future_dated(spark.read.schema(WEATHER_SCHEMA).parquet(f"{src}/*"))
     assert [str(r.observed)[:4] for r in held.collect()] == ["2099"]
+
+
+def test_readings_without_an_arrival_time_are_listed(spark):
+    rows = [("f", line("000001-99999", t, "+0100"), at) for t, at in (("195003011200", None), ("195003021200", dt.datetime(2024, 1, 9)))]
+    held = SW.future_dated(spark.createDataFrame(rows, WEATHER_SCHEMA)).collect()
+    assert [(str(r.observed)[:10], r.ingested_at) for r in held] == [("1950-03-01", None)]

@@ -65,7 +65,7 @@ def search_effort(recall: float, similarity: float, splits: int = 3) -> tuple[in
 
 
 def shingle_sets(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
-    """Per document its set of shingles (sorted 32-bit hashes), the set's hash and its sketch.
+    """Per document its set of shingles (sorted 64-bit hashes), the set's hash and its sketch.
 
     A text of fewer words is one shingle; a text without words has no set and a null ``item``.
     """
@@ -74,12 +74,12 @@ def shingle_sets(docs: DataFrame, id_col: str, text_col: str, words: int) -> Dat
 
     def sets_in(run: tuple[np.ndarray, np.ndarray]) -> Iterator[np.ndarray]:
         hashes, _, _, first = hash_words(*run)
-        shingles = (windows(hashes, words) >> np.uint64(32)).astype(np.uint32)
+        shingles = windows(hashes, words)
         for low, high in zip(first[:-1].tolist(), first[1:].tolist()):
             if high - low >= words:
                 yield np.unique(shingles[low:high - words + 1])
             else:
-                yield (windows(hashes[low:high], max(1, high - low)) >> np.uint64(32)).astype(np.uint32)
+                yield windows(hashes[low:high], max(1, high - low))
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
@@ -92,10 +92,11 @@ def shingle_sets(docs: DataFrame, id_col: str, text_col: str, words: int) -> Dat
                 tokens = np.concatenate(sets)
                 starts = (np.cumsum(sizes) - sizes)[full]
                 items, sketches = np.zeros(len(sets), np.uint64), np.zeros((len(sets), PLACES), np.uint32)
+                short = (tokens >> np.uint64(32)).astype(np.uint32)
                 if len(full):
                     items[full] = mix(np.add.reduceat(mix(tokens + np.uint64(1)), starts))
                     for k in range(PLACES):
-                        sketches[full, k] = np.minimum.reduceat((tokens ^ masks[k]) * factors[k], starts)
+                        sketches[full, k] = np.minimum.reduceat((short ^ masks[k]) * factors[k], starts)
                 offsets = pa.array(np.arange(0, sketches.size + 1, PLACES, dtype=np.int32))
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.arange(row, row + len(sets))), batch.column(0).slice(done, len(sets)), batch.column(1).slice(done, len(sets)),
@@ -217,7 +218,7 @@ def sketch_matches(least: int):
 def set_matches(similarity: float):
     """Pairs whose sets have at least this Jaccard similarity."""
     def alike(sets: pa.Array, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        tokens = [np.frombuffer(s.as_buffer(), np.uint32) for s in sets]
+        tokens = [np.frombuffer(s.as_buffer(), np.uint64) for s in sets]
         sizes = np.array([len(t) for t in tokens])
         owner = np.repeat(np.arange(len(tokens)), sizes)
         _, column, count = np.unique(np.concatenate(tokens), return_inverse=True, return_counts=True)

@@ -9,9 +9,11 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from quire.llm import contamination, near_duplicates, packing, quality, secrets, sharding
+from quire.llm.words import hash_words, windows
 
 WORDS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, n_words int, hit string, spans int, id int, shard int"
@@ -70,6 +72,17 @@ def test_pairs_at_the_wanted_similarity_are_found(spark):
     assert [r.id for r in found.where("n_links != 1 OR class_id != id - id % 2").collect()] == []
 
 
+def test_short_texts_with_half_a_hash_in_common_are_no_copies(spark):
+    names = " ".join(f"w{k}" for k in range(200000)).encode()
+    hashes, starts, ends, _ = hash_words(np.frombuffer(names, np.uint8), np.array([0, len(names)]))
+    halves = windows(hashes, 1) >> np.uint64(32)
+    order = np.argsort(halves, kind="stable")
+    k = np.flatnonzero(halves[order][1:] == halves[order][:-1])[0]
+    rows = [(n, names[starts[w]:ends[w]].decode()) for n, w in enumerate(order[k:k + 2])]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(map(tuple, found)) == [(0, 0, 0), (1, 1, 0)]
+
+
 def test_one_document_of_each_group_stays_when_ids_repeat_or_lack(spark):
     rows = [(1, prose(1, 40), "a"), (1, prose(1, 40), "b"), (1, prose(2, 40), "c"), (2, prose(2, 40), "d"), (2, prose(3, 40), "e"),
             (None, prose(3, 40), "f"), (None, prose(4, 40), "g"), (None, prose(4, 40), "h"), (3, "", "i"), (3, "", "j"), (None, None, "k")]

@@ -14,6 +14,9 @@ Each module holds one operator: a function on DataFrames with a general interfac
 * ``contamination``  benchmark passages in documents
 * ``quality``     a trained text-quality classifier
 * ``near_duplicates``  documents that share most of their five-word shingles
+* ``manifests``  a Merkle manifest of a dataset, with a proof for each row
+* ``languages``  the language of a text, by its words and letters
+* ``collocations``  phrases that are used more often than their parts suggest
 
 ``words``, ``components`` and ``blocks`` hold what several of them share.
 """

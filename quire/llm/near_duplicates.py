@@ -41,7 +41,7 @@ MOST_SPLITS = 8
 #: Rows of one block in comparisons within large groups.
 BLOCK_ROWS = 1024
 
-SETS_SCHEMA = "row bigint, id bigint, text_hash bigint, item bigint, sketch array<int>, shingles binary"
+SETS_SCHEMA = "row bigint, id bigint, text_hash bigint, item bigint, sketch array<int>"
 
 
 def search_effort(recall: float, similarity: float, splits: int = 3) -> tuple[int, int]:
@@ -64,29 +64,40 @@ def search_effort(recall: float, similarity: float, splits: int = 3) -> tuple[in
     return runs, least
 
 
-def shingle_sets(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
-    """Per document its set of shingles (sorted 64-bit hashes), the set's hash and its sketch.
+def sets_in(run: tuple[np.ndarray, np.ndarray], words: int) -> Iterator[np.ndarray]:
+    """For each text of a run its set of shingles, as sorted 64-bit hashes.
 
-    A text of fewer words is one shingle; a text without words has no set and a null ``item``.
+    A text of fewer words is one shingle, and one without words has an empty set.
+    """
+    hashes, _, _, first = hash_words(*run)
+    shingles = windows(hashes, words)
+    for low, high in zip(first[:-1].tolist(), first[1:].tolist()):
+        if high - low >= words:
+            yield np.unique(shingles[low:high - words + 1])
+        else:
+            yield windows(hashes[low:high], max(1, high - low))
+
+
+def identified(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(id, text_hash, text) of each document."""
+    text = F.col(text_col).cast("string")
+    return docs.select(F.col(id_col).cast("bigint").alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+
+
+def sketch_sets(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
+    """Per document a hash of its set of shingles and the set's sketch; ``item`` is null without words.
+
+    The sets themselves take more room than the texts, so they aren't kept.
     """
     seeds = np.random.default_rng(7).integers(1, 1 << 32, (2, PLACES), dtype=np.uint64).astype(np.uint32)
     factors, masks = seeds[0] | np.uint32(1), seeds[1]
 
-    def sets_in(run: tuple[np.ndarray, np.ndarray]) -> Iterator[np.ndarray]:
-        hashes, _, _, first = hash_words(*run)
-        shingles = windows(hashes, words)
-        for low, high in zip(first[:-1].tolist(), first[1:].tolist()):
-            if high - low >= words:
-                yield np.unique(shingles[low:high - words + 1])
-            else:
-                yield windows(hashes[low:high], max(1, high - low))
-
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             done = 0
             for run in text_runs(batch.column(2)):
-                sets = list(sets_in(run))
+                sets = list(sets_in(run, words))
                 sizes = np.array([len(s) for s in sets])
                 full = np.flatnonzero(sizes)
                 tokens = np.concatenate(sets)
@@ -101,15 +112,23 @@ def shingle_sets(docs: DataFrame, id_col: str, text_col: str, words: int) -> Dat
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.arange(row, row + len(sets))), batch.column(0).slice(done, len(sets)), batch.column(1).slice(done, len(sets)),
                     pa.array(items.view(np.int64), mask=sizes == 0),
-                    pa.ListArray.from_arrays(offsets, pa.array(sketches.view(np.int32).ravel())),
-                    pa.array([s.tobytes() for s in sets], pa.binary())],
-                    names=["row", "id", "text_hash", "item", "sketch", "shingles"])
+                    pa.ListArray.from_arrays(offsets, pa.array(sketches.view(np.int32).ravel()))],
+                    names=["row", "id", "text_hash", "item", "sketch"])
                 done += len(sets)
                 row += len(sets)
 
-    text = F.col(text_col).cast("string")
-    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
-    return rows.mapInArrow(sketched, SETS_SCHEMA)
+    return identified(docs, id_col, text_col).mapInArrow(sketched, SETS_SCHEMA)
+
+
+def whole_sets(members: DataFrame, words: int) -> DataFrame:
+    """The sets of shingles of (grp, item, n, copies, text), in place of the texts."""
+    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [s.tobytes() for run in text_runs(batch.column("text")) for s in sets_in(run, words)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(sets, pa.binary())], names=["grp", "item", "n", "copies", "shingles"])
+
+    return members.select("grp", "item", "n", "copies", "text").mapInArrow(
+        shingled, "grp bigint, item bigint, n bigint, copies bigint, shingles binary")
 
 
 def sampled_places() -> Column:
@@ -245,9 +264,9 @@ def duplicate_classes(docs: DataFrame, id_col: str, text_col: str, words: int, s
     Adds ``text_hash`` and ``first``: whether the document has its class's smallest id and, among
     texts that share this id, the smallest hash. ``first`` is null for texts without words.
     """
-    sets = materialize(shingle_sets(docs, id_col, text_col, words), "shingle-sets")
+    sets = materialize(sketch_sets(docs, id_col, text_col, words), "sketches")
     reps = sets.where("item IS NOT NULL").groupBy("item").agg(F.min("row").alias("row"), F.count("*").alias("copies"))
-    items = materialize(sets.select("row", "sketch").join(reps, "row"), "items")
+    items = materialize(sets.select("row", "id", "text_hash", "sketch").join(reps, "row"), "items")
 
     runs, least = search_effort(recall, similarity)
     buckets = candidate_buckets(items, runs).withColumnRenamed("bucket", "grp")
@@ -257,9 +276,10 @@ def duplicate_classes(docs: DataFrame, id_col: str, text_col: str, words: int, s
 
     sized = groups.join(groups.groupBy("component").agg(F.count("*").alias("n")), "component")
     members = sized.select(F.col("component").alias("grp"), F.col("node").alias("item"), "n").join(
-        items.select("item", "row", "copies"), "item")
-    whole = sets.select("row", "shingles").join(members, "row")
-    links = materialize(compare_in_blocks(whole, "shingles", set_matches(similarity), LINKS_SCHEMA), "set-links")
+        items.select("item", F.col("id").alias("item_id"), F.col("text_hash").alias("item_hash"), "copies"), "item")
+    texts = identified(docs, id_col, text_col)
+    found = texts.join(members, (F.col("text_hash") == F.col("item_hash")) & F.col("id").eqNullSafe(F.col("item_id")))
+    links = materialize(compare_in_blocks(whole_sets(found, words), "shingles", set_matches(similarity), LINKS_SCHEMA), "set-links")
     joined = connected_components(links.select(F.col("item").alias("a"), F.col("low_item").alias("b")))
 
     linked = links.groupBy("item").agg(F.sum("links").alias("links")).join(

@@ -19,6 +19,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from quire.functions.shipping import ship_by_value
@@ -31,8 +32,8 @@ ship_by_value(__name__)
 
 #: Texts whose equal windows are counted together before they are shuffled.
 RUN_BYTES = 1 << 20
-#: Bytes of windows that are summed up at a time after the shuffle.
-CHUNK_BYTES = 1 << 24
+#: Bytes of windows that are dealt to buckets at a time, and that are summed up at a time after the shuffle.
+DEALT_BYTES, CHUNK_BYTES = 1 << 25, 1 << 24
 #: Buckets for each shuffle partition, and how many of them the windows of a frequent first word are spread over.
 BUCKETS, SPREAD = 8, 16
 
@@ -112,7 +113,25 @@ def longest_windows(docs: DataFrame, longest: int, buckets: int) -> DataFrame:
                     pa.Array.from_buffers(pa.binary(), len(borders), [None, pa.py_buffer((4 * rows).astype(np.int32)), pa.py_buffer(count)])],
                     names=["lang", "bucket", "words", "counts"])
 
-    return docs.mapInArrow(counted, "lang string, bucket int, words binary, counts binary")
+    return docs.mapInArrow(lambda batches: joined(counted(batches)), "lang string, bucket int, words binary, counts binary")
+
+
+def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the rows of the same language and bucket, so that they hold many windows however many buckets there are."""
+    def one_each(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = pa.Table.from_batches(held).group_by(["lang", "bucket"]).aggregate([("words", "list"), ("counts", "list")])
+        for batch in found.to_batches():
+            yield pa.RecordBatch.from_arrays([batch.column("lang"), batch.column("bucket"), *(
+                pc.binary_join(batch.column(f"{name}_list"), pa.scalar(b"")) for name in ("words", "counts"))], names=["lang", "bucket", "words", "counts"])
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.nbytes for b in held) >= DEALT_BYTES:
+            yield from one_each(held)
+            held = []
+    if held:
+        yield from one_each(held)
 
 
 def without_rare_ends(windows: DataFrame, longest: int, least: int) -> DataFrame:

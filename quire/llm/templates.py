@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from hashlib import blake2b
@@ -46,6 +47,10 @@ WRAPPERS = frozenset(("form", "div", "section"))
 #: Words in an element's class, id or role that mark it as something else than content, and how such words begin.
 MARKS = frozenset("""ad ads banner promo menu nav navbar header masthead consent gdpr notice notices alert popup modal
     overlay reply replies respond share sharing social related login search toolbar pager complementary""".split())
+#: What the rest of such a class or id may say within an article. With other words it may as well name content.
+PLAIN_PARTS = frozenset("""area articles bar block body bottom box button buttons container content form group head holder icons
+    inner items left link links list main media more news panel post posts right row section site slot stories top unit widget wrap
+    wrapper""".split())
 MARK_STEMS = ("advert", "sponsor", "promotion", "navigation", "breadcrumb", "sidebar", "footer", "cookie", "comment", "disqus",
               "recommend", "newsletter", "subscri", "signup", "pagination", "copyright", "disclaimer", "contentinfo")
 
@@ -68,13 +73,27 @@ class Page:
     texts: list[tuple[int, str]] = field(default_factory=list)  # (element, text), in page order
 
 
-def says_no_content(attributes: str) -> bool:
+def says_no_content(attributes: str, tag: str, in_article: bool) -> bool:
+    """Whether an element's attributes hide it or mark it as something else than content.
+
+    Within an article, and for elements within a line of text, a mark has to be all that a name
+    says: ``related-posts`` is a mark there, ``related-events`` isn't. An article is marked only as a comment.
+    """
     for name, *values in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values).lower()
-        if name in ("class", "id", "role") and any(
-                word in MARKS or word.startswith(MARK_STEMS) for word in re.split(r"[\s_:-]+", value)):
-            return True
-        if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and "display:none" in value.replace(" ", ""):
+        if name in ("class", "id", "role"):
+            for words in (re.split(r"[_:-]+", label) for label in value.split()):
+                if tag in MAIN:
+                    if tag == "article" and {"comment", "reply"} & set(words[:2]):
+                        return True
+                elif any(word.startswith(MARK_STEMS) and not word.startswith("commentar") for word in words):
+                    return True
+                elif in_article or tag in INLINE:
+                    if MARKS & set(words) and all(word in MARKS or word in PLAIN_PARTS or word.isdigit() for word in words):
+                        return True
+                elif MARKS & set(words):
+                    return True
+        if tag not in MAIN and (name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and "display:none" in value.replace(" ", "")):
             return True
     return False
 
@@ -83,7 +102,12 @@ def parse(source: str) -> Page:
     """Read a page's elements and texts; end tags that are missing or too many are tolerated."""
     page, stack, at = Page(), [0], 0
     elements, texts = page.elements, page.texts
-    while tag := _TAG.search(source, at):
+    opened: Counter[str] = Counter()
+    # No tag ends after the last bracket, so none is looked for there; only a comment may stay open.
+    last_bracket = source.rfind(">") + 1
+    open_comment = source.find("<!--", last_bracket)
+    source = source if open_comment < 0 else source[:open_comment]
+    while tag := _TAG.search(source, at, last_bracket):
         if tag.start() > at:
             texts.append((stack[-1], source[at:tag.start()]))
         at = tag.end()
@@ -93,10 +117,11 @@ def parse(source: str) -> Page:
         if name not in INLINE:
             texts.append((stack[-1], " "))
         if tag[1] or tag[4]:
-            for depth in range(len(stack) - 1, 0, -1):
+            for depth in range(len(stack) - 1, 0, -1) if opened[name] else ():
                 if elements[stack[depth]].tag == name:
                     for open_one in stack[depth:]:
                         elements[open_one].end = at
+                        opened[elements[open_one].tag] -= 1
                     del stack[depth:]
                     break
                 if name in INLINE and elements[stack[depth]].tag not in INLINE:
@@ -106,6 +131,7 @@ def parse(source: str) -> Page:
         last = elements[stack[-1]].tag
         if last == "p" and name not in INLINE and name not in VOID or last == name and name in ("li", "dt", "dd"):
             elements[stack.pop()].end = tag.start()
+            opened[last] -= 1
         if name in RAW:
             end = re.compile(f"</{re.escape(name)}", re.I).search(source, at)
             at = end.start() if end else len(source)
@@ -114,9 +140,10 @@ def parse(source: str) -> Page:
             continue
         above = elements[stack[-1]]
         main = name in MAIN
-        marked = name in DROPPED or bool(attributes) and not main and name not in ("html", "body") and says_no_content(attributes)
+        marked = name in DROPPED or bool(attributes) and name not in ("html", "body") and says_no_content(attributes, name, above.main)
         elements.append(Element(name, stack[-1], tag.start(), marked, above.dropped or marked, above.main or main))
         stack.append(len(elements) - 1)
+        opened[name] += 1
     texts.append((stack[-1], source[at:]))
     for open_one in stack:
         elements[open_one].end = len(source)
@@ -160,17 +187,25 @@ def template_parts(source: str, page: Page) -> Iterator[tuple[int, int]]:
     around = set()
     for number, element in enumerate(elements):
         if element.tag in MAIN:
-            while number > 0:
+            while number > 0 and number not in around:
                 around.add(number)
                 number = elements[number].parent
     article = max((e.chars for e in elements if e.tag in MAIN), default=None)
     whole = article is None
     if whole:
         article = sum(len(text) for e, text in page.texts if not elements[e].dropped)
-    for number, element in enumerate(elements):
+    # An element's hash is that of its source with the hashes of the elements within it in their place.
+    inner: list[list[tuple[int, int, bytes]]] = [[] for _ in elements]
+    for number in range(len(elements) - 1, 0, -1):
+        element, at, told = elements[number], elements[number].start, blake2b(digest_size=8)
+        for start, end, part in reversed(inner[number]):
+            told.update(source[at:start].encode("utf-8", "surrogatepass") + b"\0" + part)
+            at = end
+        told.update(source[at:element.end].encode("utf-8", "surrogatepass"))
+        inner[number] = []
+        inner[element.parent].append((element.start, element.end, told.digest()))
         if element.tag in CONTAINERS and number not in around and not ((element.main or whole) and 2 * element.chars >= article):
-            part = source[element.start:element.end].encode("utf-8", "surrogatepass")
-            yield number, int.from_bytes(blake2b(part, digest_size=8).digest(), "big", signed=True)
+            yield number, int.from_bytes(told.digest(), "big", signed=True)
 
 
 def main_text(source: str, template: frozenset[int] | set[int] = frozenset()) -> str:

@@ -1,6 +1,7 @@
 """The page and vector jobs against brute-force versions; all pages and addresses are made up."""
 
 import hashlib
+import time
 
 import numpy as np
 
@@ -25,6 +26,22 @@ def test_marks_around_the_article_do_not_drop_it():
     assert templates.main_text("<article>the story</article><div id='comments'><article>nice</article></div>") == "the story"
 
 
+def test_reader_comments_go_and_named_content_stays():
+    page = """<article><p>The <span class="search-term">query</span> at a <b class="share-price">low</b> price</p><div class="related-events">fair</div>
+      <div class="commentary">so they say</div><div class="related-posts">other</div><a class="share">tell</a></article>
+      <article class="comment">first</article><article id="div-comment-7" class="odd">second</article>"""
+    assert templates.main_text(page) == "The query at a low price fair so they say"
+
+
+def test_odd_pages_take_no_longer_than_others():
+    # Ten million characters each: no bracket ever closes, elements never end, or the wrong ones do.
+    for page in ("<a " * 3_300_000, "<p>" + "<b '" * 2_500_000, "<div>" * 200_000 + "</p>" * 200_000, "<!-- " * 2_000_000):
+        began = time.monotonic()
+        parsed = templates.parse(page)
+        list(templates.template_parts(page, parsed))
+        assert time.monotonic() - began < 30
+
+
 def test_repeated_parts_of_a_host_are_deleted(spark):
     box = "<div><p>Read our terms</p></div>"
     rows = [(k, f"http://a.example.org/{k}", f"<article>{box}<p>story {k} is long enough to be the text</p></article>") for k in range(6)]

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from quire.operators.weather import lenient_readings, parse_strict
 from quire.plans.text import word_count
 from quire.plans.weather import _SQL_PARSED
+from quire.session import materialize
 from quire.sources.paths import path_exists
 from quire.sources.snapshots import read_snapshots, write_snapshot
 from quire.sources.upserts import committed_batches, read_upserts, upsert_log_writer
@@ -43,7 +44,9 @@ def _merge(spark: SparkSession, state_root: str, batch: DataFrame, source_col: s
     totals_root, ledger_root = _state(state_root)
     version = last_merge(spark, state_root)
     ledger = read_snapshots(spark, ledger_root, version) if version is not None else None
-    fresh = batch if ledger is None else batch.join(ledger.select(F.col("source").alias(source_col)), source_col, "left_anti")
+    # A source without a name counts as one of its own, so it isn't merged again either.
+    fresh = batch if ledger is None else batch.join(
+        ledger.select(F.col("source").alias("_merged")), F.col(source_col).eqNullSafe(F.col("_merged")), "left_anti")
     sources = fresh.select(F.col(source_col).alias("source")).distinct()
     if sources.isEmpty():
         return None
@@ -126,12 +129,12 @@ def ingest_weather(spark: SparkSession, lines: DataFrame, table: str, quarantine
     they came from, to the quarantine table, which is kept idempotent on its own.
     """
     distinct = lines.groupBy("value").agg(F.min("file").alias("file"))
-    parsed = parse_strict(distinct, keep=("file",))
+    parsed = materialize(parse_strict(distinct, keep=("file",)), "parsed-lines")
     existing = _read_if_exists(spark, table, READINGS_SCHEMA)
     if existing is not None:  # a line's year follows from it, so only the batch's own years can hold it
         years = [r.year for r in parsed.select("year").distinct().collect()]
         existing = existing.where(F.col("year").isin([y for y in years if y is not None]) | F.col("year").isNull())
-    new_rows = parsed if existing is None else parsed.join(existing.select("line"), "line", "left_anti")
+    new_rows = parsed if existing is None else parsed.join(existing.select(F.col("line").alias("held")), F.col("line").eqNullSafe(F.col("held")), "left_anti")
     # Rebalancing on year gives each year folder few, well-sized files; adaptive execution
     # splits a year that holds many lines over several tasks.
     new_rows.select(*READING_COLUMNS).hint("rebalance", "year") \
@@ -139,7 +142,7 @@ def ingest_weather(spark: SparkSession, lines: DataFrame, table: str, quarantine
     bad = parsed.where(F.col("status") == "malformed").select("file", "line")
     held = _read_if_exists(spark, quarantine, QUARANTINE_SCHEMA)
     if held is not None:
-        bad = bad.join(held.select("line"), "line", "left_anti")
+        bad = bad.join(held.select(F.col("line").alias("held")), F.col("line").eqNullSafe(F.col("held")), "left_anti")
     bad.select("file", "line").write.mode("append").parquet(quarantine)
 
 

@@ -34,6 +34,18 @@ def test_reoffered_paths_are_skipped(spark, text_lines, tmp_path):
     assert bag(I.read_word_count_totals(spark, state)) == bag(T.word_count(text_lines))
 
 
+def test_lines_without_a_path_or_text_are_taken_once(spark, tmp_path):
+    lines = spark.createDataFrame([(None, "a b"), ("x", "a")], "path string, value string")
+    state = str(tmp_path / "state")
+    for _ in range(3):
+        I.merge_word_counts(spark, state, lines)
+    assert bag(I.read_word_count_totals(spark, state)) == [("a", 2), ("b", 1)]
+    table, quarantine = str(tmp_path / "readings"), str(tmp_path / "quarantine")
+    for _ in range(3):
+        I.ingest_weather(spark, spark.createDataFrame([("f", None), ("f", "short")], "file string, value string"), table, quarantine)
+    assert I.read_readings(spark, table).count() == 2
+
+
 def test_stop_between_ledger_and_totals_is_recovered(spark, text_lines, tmp_path):
     state = str(tmp_path / "state")
     first = text_lines.where(F.col("path").contains("news"))

@@ -126,14 +126,16 @@ def ranked_search(lines: DataFrame, queries: DataFrame, query: str = "query", to
     equal ones go by the file's bytes. A query without any known word has no rows.
     """
     index = materialize(ranking_index(lines), "ranking-index")
-    words = queries.select(F.col(query).alias("query")).distinct().select("query", F.explode(F.array_distinct(tokens("query"))).alias("word"))
-    words = materialize(words, "query-words")
+    # Queries can be long, so they go by number until the end.
+    texts = materialize(queries.select(F.col(query).alias("text")).distinct().withColumn("query", F.monotonically_increasing_id()), "queries")
+    words = materialize(texts.select("query", F.explode(F.array_distinct(tokens("text"))).alias("word")), "query-words")
     needed = needed_blocks(index, words, top, 2 * 10.0 ** -decimals)
     candidates = needed.join(index.select("word", "block", "file"), ["word", "block"]).select("query", "file").distinct()
     # Summed up as decimals, so that the order of the words can't change a score.
     scored = (candidates.join(words, "query").join(index.select("word", "file", F.col("score").cast("decimal(28,15)").alias("part")), ["word", "file"])
               .groupBy("query", "file").agg(F.round(F.sum("part").cast("double"), decimals).alias("score")))
-    return top_k_per_group(scored, "query", [F.desc("score"), F.asc("file")], top).select("query", "rank", "file", "score")
+    best = top_k_per_group(scored, "query", [F.desc("score"), F.asc("file")], top)
+    return best.join(texts, "query").select(F.col("text").alias("query"), "rank", "file", "score")
 
 
 RANKED_SEARCH_SQL = f"""

@@ -33,7 +33,7 @@ ship_by_value(__name__)
 #: Texts whose equal windows are counted together before they are shuffled.
 RUN_BYTES = 1 << 20
 #: Bytes of windows that are dealt to buckets at a time, and that are summed up at a time after the shuffle.
-DEALT_BYTES, CHUNK_BYTES = 1 << 25, 1 << 24
+DEALT_BYTES, CHUNK_BYTES = 1 << 24, 1 << 23
 #: Buckets for each shuffle partition, and how many of them the windows of a frequent first word are spread over.
 BUCKETS, SPREAD = 8, 16
 
@@ -143,12 +143,18 @@ def without_rare_ends(windows: DataFrame, longest: int, least: int) -> DataFrame
     def cut(lang: str, held: list[tuple[bytes, bytes]], whole: bool) -> pa.RecordBatch:
         data = np.frombuffer(b"".join(words for words, _ in held), np.uint8)
         n = np.frombuffer(b"".join(counts for _, counts in held), np.int32)
-        hashes, starts, _, _ = hash_words(data, np.array([0, len(data)]), _WORDS)
         end = np.flatnonzero(data == 0x0A)
         begin = np.append(0, end[:-1] + 1)
-        first, line = np.searchsorted(starts, begin), np.searchsorted(end, starts)
-        level = np.full(len(n), 2)
-        keys = [window_hashes(hashes, line, size)[1][first] if size else np.zeros(len(n), np.uint64) for size in range(longest - 2, longest + 1)]
+        level, keys = np.full(len(n), 2), np.zeros((3, len(n)), np.uint64)
+        done = 0
+        while done < len(n):
+            last = max(done + 1, int(np.searchsorted(end, begin[done] + RUN_BYTES)))
+            at, run = begin[done], slice(done, last)
+            hashes, starts, _, _ = hash_words(data[at:end[last - 1]], np.array([0, end[last - 1] - at]), _WORDS)
+            first, line = np.searchsorted(starts, begin[run] - at), np.searchsorted(end[run] - at, starts)
+            for k, size in enumerate(range(longest - 2, longest + 1)):
+                keys[k, run] = window_hashes(hashes, line, size)[1][first] if size else 0
+            done = last
         for k in () if whole else (2, 1):
             _, group = np.unique(keys[k], return_inverse=True)
             level[(level == k) & (np.bincount(group, n)[group] < least)] = k - 1
@@ -165,7 +171,7 @@ def without_rare_ends(windows: DataFrame, longest: int, least: int) -> DataFrame
              pa.array((level[found] + longest - 2).astype(np.int32)), pa.array(np.concatenate(total))], names=["lang", "words", "kept", "n"])
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        rows = (tuple(column[k].as_py() for column in batch.columns) for batch in batches for k in range(batch.num_rows))
         for (lang, _), bucket in groupby(rows, itemgetter(0, 1)):
             held, size, whole = [], 0, False
             for _, _, words, counts in bucket:

@@ -33,7 +33,7 @@ ARCHIVE_BYTES = 1 << 30
 #: Bytes between two ranges that are read rather than skipped, and bytes of one read at most.
 GAP_BYTES, READ_BYTES = 64 << 10, 8 << 20
 #: Bytes of an archive whose selected records one task reads.
-REGION_BYTES = 64 << 20
+REGION_BYTES = 8 << 20
 
 INDEX_SCHEMA = "file string, offset bigint, length bigint, page_id bigint, url string, payload_digest string, record_type string"
 RECORD_SCHEMA = """page_id bigint, url string, record_type string, payload_bytes bigint, payload_digest string,
@@ -137,7 +137,10 @@ def coalesced(ranges: list[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:
 
 
 def read_records(index: DataFrame) -> DataFrame:
-    """Read the records that the given rows of an index name, each checked against its digest."""
+    """Read the records that the given rows of an index name, each checked against its digest.
+
+    The number of tasks follows from the bytes to read, as the index itself is small.
+    """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name, source = None, None
         for batch in batches:
@@ -159,7 +162,8 @@ def read_records(index: DataFrame) -> DataFrame:
                 first = last
 
     region = F.floor(F.col("offset") / REGION_BYTES)
-    ordered = index.select("file", "offset", "length", region.alias("region")).repartition("file", "region")
+    tasks = -(-(index.agg(F.sum("length")).first()[0] or 0) // REGION_BYTES) or 1
+    ordered = index.select("file", "offset", "length", region.alias("region")).repartition(tasks, "file", "region")
     return ordered.sortWithinPartitions("file", "offset").select("file", "offset", "length").mapInArrow(read, RECORD_SCHEMA)
 
 

@@ -1,15 +1,14 @@
 """Documents packed into training sequences of several permitted lengths.
 
-Best-fit decreasing with bins of variable capacity: the longest piece goes first, into the open
-sequence that it fills best. If it fits none, a new sequence is opened at the permitted length
-that costs least for each character it can be expected to carry. In the end every sequence
-shrinks to the shortest permitted length that holds its contents.
+Best-fit decreasing with bins of variable capacity: the longest piece left opens a sequence, and
+each permitted length is tried on what is left, taking the longest piece that still fits again
+and again. The length that costs least for each character it carries is opened with those
+pieces, and shrinks to the shortest permitted length that holds them.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
-from collections import defaultdict
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -25,6 +24,8 @@ ship_by_value(__name__)
 CAPACITIES = (2048, 4096, 8192, 16384)
 #: Characters of text that are packed together.
 WINDOW_CHARS = 16 << 20
+#: Characters that a piece counts for beyond its own, so that windows of very short texts stay small too.
+PIECE_CHARS = 64
 #: Ends each piece of a document within a sequence.
 END = "\n"
 
@@ -37,39 +38,43 @@ def training_cost(length: int) -> float:
     return 256 + length + length * length / 32768
 
 
+def filled(lengths: list[int], space: int) -> list[int]:
+    """Places of the pieces that fill ``space``, from the longest one that fits downwards.
+
+    ``lengths`` ascend; the places returned descend.
+    """
+    places, end = [], len(lengths)
+    while end and lengths[0] <= space:
+        end = bisect_right(lengths, space, 0, end) - 1
+        if end < 0:
+            break
+        places.append(end)
+        space -= lengths[end]
+    return places
+
+
 def best_fit(lengths: list[int], capacities: tuple[int, ...] = CAPACITIES,
              cost: Callable[[int], float] = training_cost) -> list[tuple[int, list[int]]]:
     """Pack pieces of the given lengths: (capacity, places of its pieces in ``lengths``) per sequence.
 
-    No length may exceed the largest capacity. Equal lengths are taken in their order.
+    Lengths are positive and none exceeds the largest capacity. Equal lengths are taken in their order.
     """
     capacities = tuple(sorted(capacities))
-    spaces: list[int] = []  # of open sequences, each once, ascending
-    having: dict[int, list[int]] = defaultdict(list)
-    filled: list[int] = []
-    contents: list[list[int]] = []
-    left = sum(lengths)
-    for piece in sorted(range(len(lengths)), key=lambda k: -lengths[k]):
-        length = lengths[piece]
-        fit = bisect_left(spaces, length)
-        if fit < len(spaces):
-            space = spaces[fit]
-            where = having[space].pop()
-            if not having[space]:
-                spaces.pop(fit)
-        else:
-            space = min((c for c in capacities if c >= length), key=lambda c: cost(c) / min(c, left))
-            where = len(contents)
-            contents.append([])
-            filled.append(0)
-        contents[where].append(piece)
-        filled[where] += length
-        left -= length
-        space -= length
-        if not having[space]:
-            insort(spaces, space)
-        having[space].append(where)
-    return [(capacities[bisect_left(capacities, used)], pieces) for used, pieces in zip(filled, contents)]
+    pieces = sorted(range(len(lengths)), key=lambda k: (lengths[k], -k))
+    left = [lengths[k] for k in pieces]
+    packed = []
+    while left:
+        choices = []
+        for capacity in capacities[bisect_left(capacities, left[-1]):]:
+            places = filled(left, capacity)
+            used = sum(left[p] for p in places)
+            shrunk = capacities[bisect_left(capacities, used)]
+            choices.append((cost(shrunk) / used, shrunk, places))
+        _, capacity, places = min(choices)
+        packed.append((capacity, [pieces[p] for p in places]))
+        for place in places:
+            del left[place], pieces[place]
+    return packed
 
 
 def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", capacities: tuple[int, ...] = CAPACITIES,
@@ -106,7 +111,7 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", capaci
                 text = text.as_py() or ""
                 for start in range(0, max(1, len(text)), largest):
                     window.append((doc_id, text[start:start + largest], start))
-                chars += len(text)
+                chars += len(text) + PIECE_CHARS
                 if chars >= window_chars:
                     yield (done := packed(window, number))
                     number += done.num_rows

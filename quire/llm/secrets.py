@@ -9,6 +9,7 @@ marked. Everything is made of Spark's built-in functions.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -39,34 +40,80 @@ ORDINARY = "[A-Za-z0-9+/_=-]{12,}"
 LEAST_RATIO = 12.0
 
 _SPANS = "array<struct<start:int,kind:int,end:int,secret:int,value:string>>"
+#: Running sums over the finds of a text are made in runs of this many.
+_RUN = 64
 #: The models' characters lie between these code points.
 _FIRST, _COUNT = ord("+"), ord("z") - ord("+") + 1
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def in_runs(values: Column) -> Column:
+    """An array cut into arrays of ``_RUN`` items; the last may be shorter or empty."""
+    numbers = lambda items: F.sequence(F.lit(0), F.floor(F.size(items) / _RUN).cast("int"))
+    return bound(values, lambda items: F.transform(numbers(items), lambda n: F.slice(items, n * _RUN + 1, _RUN)))
+
+
+def running(values: Column, start: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For every place of an array, all values before it combined, beginning with ``start``.
+
+    Runs of values are combined first, so that a place looks at its own run and at one value
+    for each run before it.
+    """
+    total = lambda of, first: F.aggregate(of, first, combine)
+
+    def before_each(runs: Column) -> Column:
+        return bound(F.transform(runs, lambda run: total(run, start)), lambda totals: F.flatten(F.transform(
+            runs, lambda run, n: bound(total(F.slice(totals, F.lit(1), n), start), lambda before: F.transform(
+                run, lambda _, k: total(F.slice(run, F.lit(1), k), before))))))
+    return bound(in_runs(values), before_each)
+
+
 def rule_spans(text: Column, rule: Rule, kind: int) -> Column:
     """All matches of a rule from left to right: start, end and where the secret in it starts.
 
     Positions are code points from 0. They add up from the lengths of the matches and of the
     text between them.
     """
-    parts = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"),
-                         F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)).alias("found"),
-                         F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)).alias("value"))
-
-    def step(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["gap"])
-        end = start + F.length(part["found"])
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"),
-                        (end - F.length(part["value"])).alias("secret"), part["value"].alias("value"))
-        return F.struct(end.alias("at"), F.when(F.length(part["value"]) >= rule.least, F.concat(state["spans"], F.array(span)))
-                        .otherwise(state["spans"]).alias("spans"))
-
-    none = F.array().cast(_SPANS)
-    spans = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda state: state["spans"])
+    found, value = (F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(group)) for group in (0, rule.group))
+    gaps = F.slice(F.split(text, rule.pattern, -1), F.lit(1), F.size(found))
+    parts = F.arrays_zip(gaps.alias("gap"), found.alias("found"), value.alias("value"))
+
+    def spans(parts: Column) -> Column:
+        before = running(F.transform(parts, lambda p: F.length(p["gap"]) + F.length(p["found"])), F.lit(0), lambda x, y: x + y)
+
+        def span(part: Column, at: Column) -> Column:
+            start = at + F.length(part["gap"])
+            end = start + F.length(part["found"])
+            return F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"),
+                            (end - F.length(part["value"])).alias("secret"), part["value"].alias("value"))
+        return F.filter(F.zip_with(parts, before, span), lambda s: F.length(s["value"]) >= rule.least)
+
     possible = F.lit(not rule.needs)
     for needed in rule.needs:
         possible = possible | F.contains(text, F.lit(needed))
-    return F.when(possible & text.rlike(rule.pattern), spans).otherwise(none)
+    return F.when(possible & text.rlike(rule.pattern), bound(parts, spans)).otherwise(F.array().cast(_SPANS))
+
+
+def apart(judged: Column, base: Column) -> Column:
+    """The judged spans that overlap no base span.
+
+    In the order of their starts, each is compared with the furthest end of the base spans before
+    it and with the next start after it.
+    """
+    none = F.lit(2**31 - 1)
+    is_base = lambda span: span["kind"] < len(RULES)
+
+    def kept(spans: Column) -> Column:
+        reach = running(F.transform(spans, lambda s: F.when(is_base(s), s["end"]).otherwise(0)), F.lit(0), lambda x, y: F.greatest(x, y))
+        following = F.reverse(running(F.reverse(F.transform(spans, lambda s: F.when(is_base(s), s["start"]).otherwise(none))), none, lambda x, y: F.least(x, y)))
+        near = F.arrays_zip(spans.alias("span"), reach.alias("reach"), following.alias("following"))
+        free = F.filter(near, lambda n: ~is_base(n["span"]) & (n["span"]["start"] >= n["reach"]) & (n["span"]["end"] <= n["following"]))
+        return F.transform(free, lambda n: n["span"])
+    return F.when((F.size(base) > 0) & (F.size(judged) > 0), bound(F.array_sort(F.concat(base, judged)), kept)).otherwise(judged)
 
 
 def base_spans(text: Column) -> Column:
@@ -132,8 +179,7 @@ def find_secrets(docs: DataFrame, weights: list[float], text_col: str = "text")
     rows = docs.select(F.struct("*").alias("doc"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     rows = rows.select("doc", "text", base_spans(F.col("text")).alias("base"),
                        rule_spans(F.col("text"), JUDGED, len(RULES)).alias("judged"))
-    apart = lambda j: ~F.exists("base", lambda b: (b["start"] < j["end"]) & (j["start"] < b["end"]))
-    marked = F.filter("judged", lambda j: apart(j) & (log_ratio(j["value"], weights) >= LEAST_RATIO))
+    marked = F.filter(apart(F.col("judged"), F.col("base")), lambda j: log_ratio(j["value"], weights) >= LEAST_RATIO)
     return rows.select("doc", "text", F.array_sort("base").alias("base"), F.array_sort(F.concat("base", marked)).alias("spans"))
 
 
@@ -154,17 +200,27 @@ def secrets_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def redacted(text: Column, spans: Column, mark: str = "<secret>") -> Column:
-    """The text with every secret replaced by ``mark``; names and signs before it stay."""
-    def step(state: Column, span: Column) -> Column:
-        start = F.greatest(span["secret"], state["at"])
-        kept = F.concat(state["out"], F.substring(text, state["at"] + 1, start - state["at"]),
-                        F.when(span["secret"] >= state["at"], F.lit(mark)).otherwise(F.lit("")))
-        return F.when(span["end"] > state["at"], F.struct(span["end"].alias("at"), kept.alias("out"))).otherwise(state)
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    """The text with every secret replaced by ``mark``; names and signs before it stay.
+
+    Each secret brings along the text since the furthest end before it. That text is cut from a
+    stretch that holds a run of secrets, as every cut reads its source from the start.
+    """
+    def with_text_before(run: Column) -> Column:
+        first = F.get(run, F.lit(0))["reach"]
+        last = F.array_max(F.transform(run, lambda s: F.greatest(s["secret"], s["reach"])))
+        return bound(F.substring(text, first + 1, last - first), lambda stretch: F.transform(run, lambda s: F.concat(
+            F.substring(stretch, s["reach"] - first + 1, F.greatest(s["secret"] - s["reach"], F.lit(0))),
+            F.when((s["secret"] >= s["reach"]) & (s["end"] > s["reach"]), F.lit(mark)).otherwise(F.lit("")))))
+
+    def whole(order: Column) -> Column:
+        reach = running(F.transform(order, lambda s: s["end"]), F.lit(0), lambda x, y: F.greatest(x, y))
+        runs = in_runs(F.zip_with(order, reach, lambda s, r: F.struct(s["secret"].alias("secret"), s["end"].alias("end"), r.alias("reach"))))
+        pieces = F.flatten(F.transform(F.filter(runs, lambda run: F.size(run) > 0), with_text_before))
+        end = F.array_max(F.transform(order, lambda s: s["end"]))
+        return F.concat(F.array_join(pieces, ""), F.substring(text, end + 1, F.length(text)))
+
     order = F.array_sort(F.transform(spans, lambda s: F.struct(s["secret"].alias("secret"), s["end"].alias("end"))))
-    whole = F.aggregate(order, start, step, lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, whole).otherwise(text)
+    return F.when(F.size(spans) > 0, bound(order, whole)).otherwise(text)
 
 
 def without_secrets(docs: DataFrame, text_col: str = "text", length_col: str = "n_chars") -> DataFrame:

@@ -8,6 +8,7 @@ import hashlib
 import re
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -131,6 +132,24 @@ def test_secrets_match_regular_expressions(docs, texts):
     assert "made-up-12345" not in joined and hashlib.sha1(b"x").hexdigest() not in joined and 'password = "<secret>' in joined
 
 
+def test_redaction_of_many_and_overlapping_secrets(spark):
+    # Made-up tokens: more than are handled in one run, some found by two rules at once.
+    rules = [("token=", f"{k:08d}x") if k % 3 else ("secret: ", hashlib.md5(str(k).encode()).hexdigest()) for k in range(700)]
+    text = " é ".join(name + value for name, value in rules) + " end"
+    row = secrets.without_secrets(spark.createDataFrame([(1, text)], "doc_id bigint, text string")).first()
+    assert row.text == " é ".join(name + "<secret>" for name, _ in rules) + " end"
+
+
+def test_model_spans_overlap_no_fixed_rule(spark):
+    spans = lambda kind, places: [(a, kind, b, a, "") for a, b in places]
+    base = spans(0, [(10, 20), (50, 60)]) + spans(2, [(12, 40), (300, 310)])
+    judged = spans(3, [(0, 10), (15, 18), (30, 45), (45, 51), (60, 70), (80, 400), (500, 501)]) + spans(3, [(600 + k, 601 + k) for k in range(200)])
+    rows = spark.createDataFrame([(base, judged), ([], judged), (base, [])], f"base {secrets._SPANS}, judged {secrets._SPANS}")
+    got = [[tuple(s) for s in r[0]] for r in rows.select(secrets.apart(rows.judged, rows.base)).collect()]
+    free = [j for j in judged if not any(b[0] < j[2] and j[0] < b[2] for b in base)]
+    assert got == [free, judged, []]
+
+
 def test_markov_models_tell_random_strings_from_words(spark, sf001):
     corpus = spark.read.parquet(f"{sf001}/documents.parquet")
     weights = secrets.learn(secrets.labelled_samples(corpus))
@@ -160,6 +179,29 @@ def test_best_fit_fills_sequences():
     assert sum(lengths) > 0.98 * sum(capacity for capacity, _ in packed)
 
 
+def test_lengths_are_chosen_for_what_is_left():
+    total = lambda packed: sum(packing.training_cost(capacity) for capacity, _ in packed)
+    # Two of these never fit the smallest length, but longer ones hold several with little room to spare.
+    lengths = [1300 + zlib.crc32(str(k).encode()) % 600 for k in range(3000)]
+    assert total(packing.best_fit(lengths)) < 0.9 * len(lengths) * packing.training_cost(2048)
+
+    def cheapest(left):  # over all ways to choose what goes with the first piece
+        if not left:
+            return 0
+        rest = range(1, len(left))
+        sets = [(0, *more) for n in range(len(left)) for more in combinations(rest, n)]
+        fits = [(min(c for c in (4, 8, 16) if c >= used), s) for s in sets if (used := sum(left[k] for k in s)) <= 16]
+        return min(3 + c + cheapest([v for k, v in enumerate(left) if k not in s]) for c, s in fits)
+
+    found = best = 0
+    for case in range(40):
+        lengths = [1 + zlib.crc32(f"{case} {k}".encode()) % 11 for k in range(6)]
+        cost, least = sum(3 + c for c, _ in packing.best_fit(lengths, (4, 8, 16), lambda c: 3 + c)), cheapest(lengths)
+        assert least <= cost <= 1.35 * least
+        found, best = found + cost, best + least
+    assert found <= 1.1 * best
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     texts = [f"text {k // 5}" for k in range(1000)] + ["hot"] * 500 + [None, None, ""]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")

@@ -107,3 +107,12 @@ def windows(hashes: np.ndarray, size: int) -> np.ndarray:
         total *= np.uint64(_PRIME)
         total += hashes[k:k + count]
     return mix(total)
+
+
+def windows_at(hashes: np.ndarray, firsts: np.ndarray, size: int) -> np.ndarray:
+    """The same hashes for the given first words only."""
+    total = np.zeros(len(firsts), np.uint64)
+    for k in range(size):
+        total *= np.uint64(_PRIME)
+        total += hashes[firsts + k]
+    return mix(total)

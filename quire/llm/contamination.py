@@ -25,7 +25,7 @@ from quire.sources.tables import read_table
 ship_by_value(__name__)
 
 #: Bytes of benchmark text that one pass over the documents searches for.
-PART_BYTES = 64 << 20
+PART_BYTES = 32 << 20
 
 FOUND_SCHEMA = "struct<n_words: bigint, hit: array<int>, items: array<string>>"
 _FOLDED = word_bytes()

@@ -132,6 +132,36 @@ def test_secrets_match_regular_expressions(docs, texts):
     assert "made-up-12345" not in joined and hashlib.sha1(b"x").hexdigest() not in joined and 'password = "<secret>' in joined
 
 
+def test_reports_on_benchmark_items_and_secrets(spark, docs, texts, tmp_path):
+    docs.union(docs).write.parquet(str(tmp_path / "documents.parquet"))
+    # The same passage in many items, and items of fewer words.
+    items = [(k, f"item {k} " + prose("base", 20)) for k in range(300)] + [(1000, "B c"), (1001, "One")]
+    spark.createDataFrame(items, "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    digest = lambda names: hashlib.sha256(",".join(names).encode()).hexdigest()
+    patterns = defaultdict(set)
+    for item, text in items:
+        w = words(text)
+        for k in range(max(1, len(w) - 12)):
+            patterns[tuple(w[k:k + 13])].add(str(item))
+    found, secret = defaultdict(list), defaultdict(list)
+    for r in contamination.contamination_query(spark, str(tmp_path)).collect():
+        found[r.doc_id].append((r.n_words, r.n_hit, r.n_items, r.items_sha256, r.contaminated))
+    for r in secrets.secrets_query(spark, str(tmp_path)).collect():
+        secret[r.doc_id].append((r.n_assign, r.n_access, r.n_hex, r.base_sha256))
+    for i, text in enumerate(texts):
+        w, hit, named = words(text), set(), set()
+        for size in {len(p) for p in patterns}:
+            for k in range(len(w) - size + 1):
+                if (ids := patterns.get(tuple(w[k:k + size]))):
+                    hit |= set(range(k, k + size))
+                    named |= ids
+        assert found[i] == [(len(w), len(hit), len(named), digest(sorted(named)), bool(hit) and 20 * len(hit) >= len(w))] * 2
+        spans = sorted((m.start(), kind, m.end()) for kind, rule in enumerate(secrets.RULES) for m in re.finditer(rule.pattern, text or "")
+                       if len(m[rule.group]) >= rule.least)
+        counts = [sum(s[1] == kind for s in spans) for kind in range(3)]
+        assert secret[i] == [(*counts, digest(f"{secrets.RULES[kind].name}:{a}:{b}" for a, kind, b in spans))] * 2
+
+
 def test_redaction_of_many_and_overlapping_secrets(spark):
     # Made-up tokens: more than are handled in one run, some found by two rules at once.
     rules = [("token=", f"{k:08d}x") if k % 3 else ("secret: ", hashlib.md5(str(k).encode()).hexdigest()) for k in range(700)]

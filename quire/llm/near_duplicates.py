@@ -183,6 +183,14 @@ def candidate_buckets(items: DataFrame, runs: int) -> DataFrame:
     return found.select("bucket", "item", "n")
 
 
+def short_sketch() -> Column:
+    """The sketch with 15 bits of each min-hash, half as much to shuffle.
+
+    Equal min-hashes stay equal, so a comparison of short sketches passes over no further pair.
+    """
+    return F.transform("sketch", lambda h: h.bitwiseXOR(F.shiftright(h, 15)).bitwiseAND(F.lit(0x7FFF)).cast("smallint")).alias("sketch")
+
+
 def compare_in_blocks(rows: DataFrame, value: str, alike, schema: str) -> DataFrame:
     """Compare all items of each group with ``alike``, a pair of blocks at a time.
 
@@ -270,7 +278,7 @@ def duplicate_classes(docs: DataFrame, id_col: str, text_col: str, words: int, s
 
     runs, least = search_effort(recall, similarity)
     buckets = candidate_buckets(items, runs).withColumnRenamed("bucket", "grp")
-    sketched = buckets.join(items.select("item", "sketch", "copies"), "item")
+    sketched = buckets.join(items.select("item", short_sketch(), "copies"), "item")
     near = compare_in_blocks(sketched, "sketch", sketch_matches(least), LINKS_SCHEMA)
     groups = materialize(connected_components(near.select(F.col("item").alias("a"), F.col("low_item").alias("b"))), "groups")
 

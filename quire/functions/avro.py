@@ -96,6 +96,46 @@ def encode_record(fields, columns: dict | None = None) -> Column:
     return F.concat(*[encode_field(columns.get(n, n), t) for n, t in fields])
 
 
+# --- schema resolution ----------------------------------------------------------------------------
+
+# What a written type may be read as, and the SQL names of the types.
+PROMOTIONS = {"int": ("int", "long", "float", "double"), "string": ("string", "bytes")}
+SQL_TYPES = {"int": "int", "long": "bigint", "float": "float", "double": "double", "string": "string", "bytes": "binary"}
+
+
+def _branches(avro_type) -> list[str]:
+    return avro_type if isinstance(avro_type, list) else [avro_type]
+
+
+def resolve_fields(written, wanted: list[dict], values) -> dict[str, Column]:
+    """Columns for the fields of a newer record schema, from the values of an older one's fields.
+
+    ``written`` lists the older fields as (name, type) and ``values`` maps their names to columns.
+    ``wanted`` has the newer fields as in a schema's JSON: ``name``, ``type``, and perhaps ``aliases``
+    and ``default``. A field is found by its name, else by an alias, and takes its default if it was
+    never written. Numbers are widened; fields that are not wanted are left out. Schemas that don't
+    resolve raise ValueError, and so does a field that may be null but is wanted without null.
+    """
+    older = dict(written)
+    columns = {}
+    for field in wanted:
+        kinds = [kind for kind in _branches(field["type"]) if kind != "null"]
+        source = next((name for name in (field["name"], *field.get("aliases", ())) if name in older), None)
+        if source is None:
+            if "default" not in field:
+                raise ValueError(f"field {field['name']!r} was never written and has no default")
+            columns[field["name"]] = F.lit(field["default"]).cast(SQL_TYPES[kinds[0]])
+            continue
+        if "null" in _branches(older[source]) and "null" not in _branches(field["type"]):
+            raise ValueError(f"field {source!r} may be null, but {field['name']!r} may not")
+        kind = next(kind for kind in _branches(older[source]) if kind != "null")
+        target = next((k for k in PROMOTIONS[kind] if k in kinds), None)
+        if target is None:
+            raise ValueError(f"field {source!r} of type {kind!r} cannot be read as {field['type']!r}")
+        columns[field["name"]] = values[source].cast(SQL_TYPES[target])
+    return columns
+
+
 # --- decoding (whole Arrow batches) --------------------------------------------------------------
 
 class Datums:
@@ -193,6 +233,10 @@ def decode_datums(schema_names: pa.Array, payloads: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([status, *columns.values()], names=["status", *columns])
 
 
+# For results that are filtered by status: declared nondeterministic, so that Spark decodes once, not once more for the filter.
+decode_datums_once = F.arrow_udf(decode_datums.func, DECODED_TYPE).asNondeterministic()
+
+
 @F.arrow_udf(T.StringType())
 def datum_status(schema_names: pa.Array, payloads: pa.Array) -> pa.Array:
     """The status that ``decode_datums`` gives each payload, without its fields."""

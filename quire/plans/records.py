@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.functions.avro import (DECODED_FIELDS, STRING_PAIR_FIELDS, STRING_PAIR_SCHEMA, USER_SCHEMA,
-                                  WEATHER_RECORD_SCHEMA, datum_status, decode_datums, encode_record)
+from quire.functions.avro import (DECODED_FIELDS, NAMESPACE, RECORDS, STRING_PAIR_FIELDS, STRING_PAIR_SCHEMA, USER_SCHEMA,
+                                  WEATHER_RECORD_SCHEMA, datum_status, decode_datums, decode_datums_once, encode_record,
+                                  resolve_fields)
 from quire.operators.keyed import global_positions
 from quire.operators.weather import valid_readings
 from quire.plans.weather import hottest_reading
@@ -166,6 +167,41 @@ def decode_avro_payloads_query(spark: SparkSession, tables_dir: str) -> DataFram
     return decode_payloads(read_table(spark, tables_dir, "avro_payloads"))
 
 
+# The records as newer programs know them.
+NEWER_RECORDS = {
+    f"{NAMESPACE}.User": [
+        {"name": "full_name", "type": "string", "aliases": ["name"]},
+        {"name": "favorite_number", "type": ["null", "long"]},
+        {"name": "favorite_animal", "type": "string", "default": "none"},
+    ],
+    f"{NAMESPACE}.WeatherRecord": [
+        {"name": "stationId", "type": "string", "aliases": ["stationID"]},
+        {"name": "year", "type": "int"},
+        {"name": "temperature", "type": "double"},
+    ],
+}
+
+
+def resolve_payloads(payloads: DataFrame, newer: dict[str, list[dict]] = NEWER_RECORDS) -> DataFrame:
+    """(payload_id, schema_name, fields...): payloads of older schemas as records of the newer ones.
+
+    Payloads of other schemas and those that are not exactly one datum as written are left out. Each
+    newer field is a column, NULL for the records that don't have it, so their names must differ.
+    """
+    decoded = payloads.where(F.col("schema_name").isin(*newer)).select(
+        "payload_id", "schema_name", decode_datums_once("schema_name", "payload").alias("datum"))
+    columns = []
+    for schema, wanted in newer.items():
+        written = RECORDS[schema]
+        resolved = resolve_fields(written, wanted, {name: F.col(f"datum.{name}") for name, _ in written})
+        columns += [F.when(F.col("schema_name") == schema, value).alias(name) for name, value in resolved.items()]
+    return decoded.where("datum.status = 'ok'").select("payload_id", "schema_name", *columns)
+
+
+def resolve_old_payloads_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return resolve_payloads(read_table(spark, tables_dir, "avro_payloads")).withColumnRenamed("stationId", "station_id")
+
+
 def write_payload_quarantine(payloads: DataFrame, path: str) -> None:
     """Write the payloads that do not decode, bytes included, with the status that tells why."""
     status = datum_status("schema_name", "payload")

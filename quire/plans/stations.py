@@ -1,4 +1,4 @@
-"""Jobs on the series of single weather stations: gaps, breaks, and stations reporting in any period.
+"""Jobs on the series of single weather stations: gaps, breaks, heat waves, and stations reporting in any period.
 
 Each job takes raw lines in ``value``; ``*_query(spark, tables_dir)`` runs it over the
 ``weather_lines`` table. A station may hold a large part of all lines, so its readings are first
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quire.functions import weather as wf
 from quire.operators.weather import valid_readings
-from quire.plans.weather import MAX_TEMPERATURE_PER_STATION_YEAR_SQL, max_temperature_per_station_year
+from quire.plans.weather import _SQL_PARSED, MAX_TEMPERATURE_PER_STATION_YEAR_SQL, max_temperature_per_station_year
 from quire.session import materialize
 from quire.sources.tables import read_table
 
@@ -150,6 +150,38 @@ FROM g QUALIFY row_number() OVER (
   PARTITION BY station_id ORDER BY gain // parts DESC, (gain % parts) * 1000000000000000000 // parts DESC, year) = 1"""
 
 
+# --- heat waves ---------------------------------------------------------------------------------
+
+#: A day is hot from this temperature on, in tenths of a degree Celsius.
+HOT_TEMPERATURE = 250
+
+
+def hot_days(lines: DataFrame, least: int = HOT_TEMPERATURE) -> DataFrame:
+    """(station_id, day, temperature): the days on which a station had a valid reading of ``least`` or more.
+
+    Takes lines from a table or from a stream.
+    """
+    hot = valid_readings(lines).where(F.col("observed").isNotNull() & (F.col("temperature") >= least))
+    return hot.groupBy("station_id", F.col("observed").cast("date").alias("day")).agg(F.max("temperature").alias("temperature"))
+
+
+def heat_waves(days: DataFrame) -> DataFrame:
+    """(station_id, first_day, last_day, days, temperature) for each unbroken run of a station's hot days."""
+    number = F.row_number().over(Window.partitionBy("station_id").orderBy("day"))
+    # Within a run, day and number grow alike.
+    runs = days.withColumn("run", F.date_sub("day", number)).groupBy("station_id", "run")
+    return runs.agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count("*").cast("int").alias("days"),
+                    F.max("temperature").alias("temperature")).drop("run")
+
+
+HEAT_WAVES_SQL = _SQL_PARSED + """,
+d AS (SELECT station_id, observed::DATE AS day, max(t_strict) AS t FROM v WHERE observed IS NOT NULL AND t_strict >= 250 GROUP BY ALL),
+b AS (SELECT *, lag(day) OVER w IS DISTINCT FROM day - 1 AS begins FROM d WINDOW w AS (PARTITION BY station_id ORDER BY day)),
+r AS (SELECT *, sum(begins::INT) OVER (PARTITION BY station_id ORDER BY day) AS run FROM b)
+SELECT station_id, min(day) AS first_day, max(day) AS last_day, count(*)::INT AS days, max(t) AS temperature
+FROM r GROUP BY station_id, run"""
+
+
 # --- stations in any period ---------------------------------------------------------------------
 
 #: Base-2 logarithm of a summary's size: 8 KB a year at most, with a standard error below 1 %.

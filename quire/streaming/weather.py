@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quire.functions import weather as wf
 from quire.operators.weather import lenient_readings, valid_readings
+from quire.plans.stations import HOT_TEMPERATURE, heat_waves, hot_days
 from quire.plans.weather import HOTTEST_READING_SQL, MAX_TEMPERATURE_SQL
 from quire.session import scratch_dir
 from quire.sources.tables import stream_table
@@ -29,6 +30,7 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 MAX_SCHEMA = "year string, temperature int"
 HOTTEST_SCHEMA = "year int, temperature int, stationID string"
+HOT_DAYS_SCHEMA = "station_id string, day date, temperature int"
 
 
 def _start_update(df: DataFrame, output: str, checkpoint: str, trigger: dict | None, keys, schema: str,
@@ -76,6 +78,28 @@ def streaming_hottest_reading_query(spark: SparkSession, tables_dir: str) -> Dat
     return read_hottest_reading(spark, f"{root}/out")
 
 
+# --- heat waves -----------------------------------------------------------------------------------
+
+def start_heat_waves(lines: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
+                     least: int = HOT_TEMPERATURE) -> StreamingQuery:
+    """Keep each station's hot days; a late line may add a day and so join two runs.
+
+    The state holds one row per station and hot day. It has no watermark, as lines count however late.
+    """
+    return _start_update(hot_days(lines, least), output, checkpoint, trigger, ["station_id", "day"], HOT_DAYS_SCHEMA)
+
+
+def read_heat_waves(spark: SparkSession, output: str) -> DataFrame:
+    """The runs of hot days as they stand after the last batch."""
+    return heat_waves(read_upserts(spark, output, ["station_id", "day"], HOT_DAYS_SCHEMA))
+
+
+def streaming_heat_waves_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = scratch_dir(spark, "stream-heat")
+    run_until_done(start_heat_waves(_lines(spark, tables_dir), f"{root}/out", f"{root}/checkpoint"))
+    return read_heat_waves(spark, f"{root}/out")
+
+
 # --- windows ----------------------------------------------------------------------------------------
 
 CLASSES = ("valid", "malformed", "missing", "bad_quality")

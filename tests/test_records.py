@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from quire.functions.avro import (RECORDS, STRING_PAIR_FIELDS, USER_FIELDS, WEATHER_RECORD_FIELDS, decode_records, encode_record)
+from quire.functions.avro import (RECORDS, STRING_PAIR_FIELDS, USER_FIELDS, WEATHER_RECORD_FIELDS, decode_records, encode_record,
+                                  resolve_fields)
 from quire.plans import records as R
 from quire.sources.avro import read_avro
 from quire.sources.sequence import TABLE_ORDER, read_sequence_file, with_table_order, write_sequence_file
@@ -268,3 +269,38 @@ def test_payload_counts_of_hand_made_messages(spark):
     assert got == [("2024-03-01", "None", "unknown_schema", 1), ("2024-03-01", "demo.records.StringPair", "corrupt", 1),
                    ("2024-03-01", "demo.records.StringPair", "ok", 2), ("2024-03-01", "demo.records.User", "tombstone", 1),
                    ("2024-03-01", "other", "unknown_schema", 1), ("2024-03-02", "demo.records.StringPair", "ok", 1)]
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_old_payloads_resolve_to_the_newer_records(spark, data_root, tables):
+    d = os.path.join(data_root, tables)
+    want = []
+    for r in R.decode_avro_payloads_query(spark, d).where("status = 'ok'").collect():
+        if r.schema_name == "demo.records.User":
+            want.append((r.payload_id, r.schema_name, r.name, r.favorite_number, "none", None, None, None))
+        elif r.schema_name == "demo.records.WeatherRecord":
+            want.append((r.payload_id, r.schema_name, None, None, None, r.station_id, r.year, float(r.temperature)))
+    got = R.resolve_old_payloads_query(spark, d)
+    assert [f"{n} {t}" for n, t in got.dtypes] == [
+        "payload_id bigint", "schema_name string", "full_name string", "favorite_number bigint", "favorite_animal string",
+        "station_id string", "year int", "temperature double"]
+    assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, want)) and want
+
+
+@pytest.mark.parametrize("field", [
+    {"name": "colour", "type": "string"},                              # never written, no default
+    {"name": "favorite_number", "type": "long"},                       # may be null as written
+    {"name": "name", "type": "int"},                                   # text is no number
+    {"name": "favorite_number", "type": ["null", "string"]}])
+def test_schemas_that_do_not_resolve_are_refused(spark, field):
+    with pytest.raises(ValueError):
+        resolve_fields(USER_FIELDS, [field], {n: F.lit(None) for n, _ in USER_FIELDS})
+
+
+def test_defaults_and_promotions(spark):
+    wanted = [{"name": "name", "type": "bytes"}, {"name": "age", "type": ["null", "long"], "default": None},
+              {"name": "number", "type": ["double", "null"], "aliases": ["n", "favorite_number"]}]
+    row = spark.range(1).select(*(c.alias(n) for n, c in resolve_fields(
+        USER_FIELDS, wanted, {"name": F.lit("é"), "favorite_number": F.lit(7), "favorite_color": F.lit("red")}).items()))
+    assert row.dtypes == [("name", "binary"), ("age", "bigint"), ("number", "double")]
+    assert tuple(row.first()) == (bytearray("é".encode()), None, 7.0)

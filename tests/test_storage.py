@@ -1,12 +1,13 @@
 import bz2
 import gzip
 import os
+import random
 import zlib
 
 import pytest
 
 from quire.plans import storage as S
-from quire.sources.files import list_under
+from quire.sources.files import compare_inventories, list_under
 from quire.sources.files import (decompress_files, stored_paths, ingest_text_files, list_data_files, read_stored_lines,
                                  recompress)
 from quire.sources.sequence import pack_files, read_packed_files
@@ -204,3 +205,33 @@ def test_packed_files_are_a_round_trip(spark, tmp_path):
             pack_files(table, packed)
     pack_files(table.limit(0), str(tmp_path / "none"))
     assert read_packed_files(spark, str(tmp_path / "none")).count() == 0
+
+
+def plain_differences(before, after):
+    """The differences of two {path: length}, by walking every file's path down from the top."""
+    def holds(inventory, top):
+        return [p for p in inventory if p == top or p.startswith(top + "/")]
+    found = set()
+    for path in before.keys() | after.keys():
+        if path in before and path in after:
+            if before[path] != after[path]:
+                found.add((path, "length", 1, before[path], after[path]))
+            continue
+        have, lack, difference = (before, after, "removed") if path in before else (after, before, "added")
+        tops = [path[:i] for i in range(1, len(path)) if path[i] == "/"] + [path]
+        top = next(t for t in tops if not holds(lack, t))
+        size = sum(have[p] for p in holds(have, top))
+        found.add((top, difference, len(holds(have, top)), *((size, None) if have is before else (None, size))))
+    return found
+
+
+def test_inventories_differ_as_a_walk_over_all_files_finds(spark):
+    chance = random.Random(4)
+    names = {"/".join([chance.choice(("", "/", "s3://b"))] + [chance.choice("abc") for _ in range(chance.randrange(1, 4))]) + f"/{k}" for k in range(150)}
+    before = {p: chance.randrange(3) for p in sorted(names) if chance.random() < 0.8} | {"top": 1, "/root": 2, "/gone/x/y": 3, "/gone/z": 4, "/same/f": 5}
+    after = {p: before.get(p, 1) + (chance.random() < 0.1) for p in sorted(names) if chance.random() < 0.8} | {"/root": 7, "/new\nline/a/b": 6, "/same/f": 5}
+    frames = [spark.createDataFrame(list(d.items()), "path string, length bigint") for d in (before, after)]
+    got = compare_inventories(*frames).collect()
+    assert {tuple(r) for r in got} == plain_differences(before, after) and len(got) == len(plain_differences(before, after))
+    assert compare_inventories(frames[0], frames[0]).count() == 0
+    assert {tuple(r) for r in compare_inventories(frames[0].limit(0), frames[1]).collect()} == plain_differences({}, after)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quire.plans import records as R
 from quire.plans import text as T
 from quire.plans import weather as W
+from quire.plans.stations import HEAT_WAVES_SQL, heat_waves, hot_days
 from quire.streaming import files as SF
 from quire.streaming import payloads as SP
 from quire.streaming import text as ST
@@ -200,3 +201,17 @@ def test_readings_without_an_arrival_time_are_listed(spark):
     rows = [("f", line("000001-99999", t, "+0100"), at) for t, at in (("195003011200", None), ("195003021200", dt.datetime(2024, 1, 9)))]
     held = SW.future_dated(spark.createDataFrame(rows, WEATHER_SCHEMA)).collect()
     assert [(str(r.observed)[:10], r.ingested_at) for r in held] == [("1950-03-01", None)]
+
+
+def test_heat_waves_equal_a_batch_over_all_lines_after_a_restart(spark, sf001, tmp_path):
+    lines = spark.read.parquet(f"{sf001}/weather_lines.parquet")
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    # Every second day's lines come late, so that the first result has the runs in pieces.
+    late = F.coalesce(F.substring("value", 23, 1).isin("1", "3", "5", "7", "9"), F.lit(True))
+    split_into_files(lines.where(~late), src, "ingested_at", 2)
+    run_until_done(SW.start_heat_waves(stream(spark, src, WEATHER_SCHEMA), out, ck))
+    assert SW.read_heat_waves(spark, out).agg(F.max("days")).first()[0] == 1
+    lines.where(late).unionByName(lines.limit(500)).coalesce(1).write.parquet(f"{src}/part=999")
+    run_until_done(SW.start_heat_waves(stream(spark, src, WEATHER_SCHEMA), out, ck))
+    assert_matches_sql(SW.read_heat_waves(spark, out), sf001, HEAT_WAVES_SQL)
+    assert bag(SW.read_heat_waves(spark, out)) == bag(heat_waves(hot_days(lines)))

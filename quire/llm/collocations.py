@@ -13,7 +13,7 @@ Windows are told apart by 64-bit hashes while they are sorted.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -34,7 +34,9 @@ ship_by_value(__name__)
 RUN_BYTES = 1 << 20
 #: Bytes of windows that are dealt to buckets at a time, and that are summed up at a time after the shuffle.
 DEALT_BYTES, CHUNK_BYTES = 1 << 24, 1 << 23
-#: Buckets for each shuffle partition, and how many of them the windows of a frequent first word are spread over.
+#: Bytes of windows that a bucket should have, and that are held at most to be dealt to chunks.
+BUCKET_BYTES, HELD_BYTES = 1 << 24, 1 << 26
+#: Buckets for each shuffle partition at least, and how many of them the windows of a frequent first word are spread over.
 BUCKETS, SPREAD = 8, 16
 
 
@@ -134,27 +136,50 @@ def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from one_each(held)
 
 
+def leading_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray, sizes: Iterable[int]) -> np.ndarray:
+    """For each of the sizes and each line of ``data`` the hash of the line's first so many words; 0 for none."""
+    sizes, done = list(sizes), 0
+    keys = np.zeros((len(sizes), len(begin)), np.uint64)
+    while done < len(begin):
+        last = max(done + 1, int(np.searchsorted(end, begin[done] + RUN_BYTES)))
+        at, run = begin[done], slice(done, last)
+        hashes, starts, _, _ = hash_words(data[at:end[last - 1]], np.array([0, end[last - 1] - at]), _WORDS)
+        first, line = np.searchsorted(starts, begin[run] - at), np.searchsorted(end[run] - at, starts)
+        for k, size in enumerate(sizes):
+            keys[k, run] = window_hashes(hashes, line, size)[1][first] if size else 0
+        done = last
+    return keys
+
+
+def lines_of(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the lines of ``data`` begin and end."""
+    end = np.flatnonzero(data == 0x0A)
+    return np.append(0, end[:-1] + 1), end
+
+
+def chunks(data: np.ndarray, n: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Deal windows and their counts to chunks of about ``CHUNK_BYTES``; those with the same first ``size`` words stay together."""
+    count = -(-len(data) // CHUNK_BYTES)
+    if count < 2:
+        yield data, n
+        return
+    begin, end = lines_of(data)
+    chunk = (mix(leading_hashes(data, begin, end, [size])[0]) % np.uint64(count)).astype(np.int32)
+    order = np.argsort(chunk, kind="stable")
+    for rows in np.split(order, np.flatnonzero(np.diff(chunk[order])) + 1):
+        yield stretches(data, begin[rows], end[rows] + 1)[0], n[rows]
+
+
 def without_rare_ends(windows: DataFrame, longest: int, least: int) -> DataFrame:
     """Sum up the windows and cut the rare ones to the words that matter: (lang, words, kept, n).
 
     ``kept`` is the number of words that count: all, without the last one, or without the last
-    two. A bucket too large for one chunk is left whole, as its windows may go on in the next.
+    two. A bucket larger than a chunk is dealt to several by the words before the last. Only if
+    its different windows alone take more than half of ``HELD_BYTES`` is it left whole.
     """
-    def cut(lang: str, held: list[tuple[bytes, bytes]], whole: bool) -> pa.RecordBatch:
-        data = np.frombuffer(b"".join(words for words, _ in held), np.uint8)
-        n = np.frombuffer(b"".join(counts for _, counts in held), np.int32)
-        end = np.flatnonzero(data == 0x0A)
-        begin = np.append(0, end[:-1] + 1)
-        level, keys = np.full(len(n), 2), np.zeros((3, len(n)), np.uint64)
-        done = 0
-        while done < len(n):
-            last = max(done + 1, int(np.searchsorted(end, begin[done] + RUN_BYTES)))
-            at, run = begin[done], slice(done, last)
-            hashes, starts, _, _ = hash_words(data[at:end[last - 1]], np.array([0, end[last - 1] - at]), _WORDS)
-            first, line = np.searchsorted(starts, begin[run] - at), np.searchsorted(end[run] - at, starts)
-            for k, size in enumerate(range(longest - 2, longest + 1)):
-                keys[k, run] = window_hashes(hashes, line, size)[1][first] if size else 0
-            done = last
+    def cut(lang: str, data: np.ndarray, n: np.ndarray, whole: bool) -> pa.RecordBatch:
+        begin, end = lines_of(data)
+        level, keys = np.full(len(n), 2), leading_hashes(data, begin, end, range(longest - 2, longest + 1))
         for k in () if whole else (2, 1):
             _, group = np.unique(keys[k], return_inverse=True)
             level[(level == k) & (np.bincount(group, n)[group] < least)] = k - 1
@@ -170,18 +195,29 @@ def without_rare_ends(windows: DataFrame, longest: int, least: int) -> DataFrame
             [pa.repeat(lang, len(found)), pa.StringArray.from_buffers(len(found), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(words)),
              pa.array((level[found] + longest - 2).astype(np.int32)), pa.array(np.concatenate(total))], names=["lang", "words", "kept", "n"])
 
+    def different(data: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        begin, end = lines_of(data)
+        _, at, group = np.unique(leading_hashes(data, begin, end, [longest])[0], return_index=True, return_inverse=True)
+        return stretches(data, begin[at], end[at] + 1)[0], np.bincount(group, n).astype(np.int64)
+
+    def joined_up(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        return np.concatenate([words for words, _ in held]), np.concatenate([counts for _, counts in held])
+
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (tuple(column[k].as_py() for column in batch.columns) for batch in batches for k in range(batch.num_rows))
         for (lang, _), bucket in groupby(rows, itemgetter(0, 1)):
             held, size, whole = [], 0, False
             for _, _, words, counts in bucket:
-                if size > CHUNK_BYTES:
-                    whole = True
-                    yield cut(lang, held, whole)
-                    held, size = [], 0
-                held.append((words, counts))
+                if size > HELD_BYTES:
+                    held = [different(*chunk) for chunk in chunks(*joined_up(held), longest - 1)]
+                    size = sum(len(words) for words, _ in held)
+                    if whole or size > HELD_BYTES // 2:
+                        whole = True
+                        yield from (cut(lang, *chunk, whole) for chunk in held)
+                        held, size = [], 0
+                held.append((np.frombuffer(words, np.uint8), np.frombuffer(counts, np.int32).astype(np.int64)))
                 size += len(words)
-            yield cut(lang, held, whole)
+            yield from (cut(lang, *chunk, whole) for chunk in chunks(*joined_up(held), longest - 1))
 
     return (windows.repartition("bucket").sortWithinPartitions("bucket", "lang").select("lang", "bucket", "words", "counts")
             .mapInArrow(summed, "lang string, words string, kept int, n bigint"))
@@ -194,7 +230,9 @@ def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
     """
     names = [f"word_{k}" for k in range(longest)]
     words = F.split("words", " ")
-    buckets = BUCKETS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Every word begins a window, so windows take up to so many times the texts' bytes.
+    window_bytes = longest * (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
+    buckets = max(BUCKETS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), window_bytes // BUCKET_BYTES)
     windows = without_rare_ends(longest_windows(docs, longest, buckets), longest, least)
     columns = windows.select("lang", "n", *(F.when(F.col("kept") > k, F.get(words, F.lit(k))).alias(c) for k, c in enumerate(names)))
     summed = columns.rollup("lang", *names).agg(F.sum("n").alias("n"), F.grouping_id().alias("rolled"))

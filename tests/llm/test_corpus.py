@@ -64,6 +64,19 @@ def test_phrases_match_plain_counting(spark, rows, tmp_path, monkeypatch):
     monkeypatch.setattr(collocations, "CHUNK_BYTES", 64)
     monkeypatch.setattr(collocations, "RUN_BYTES", 500)
     assert sorted(map(tuple, collocations.collocations_query(spark, path).collect())) == sorted(want)
+    # So do buckets whose different windows are too many to be held.
+    monkeypatch.setattr(collocations, "CHUNK_BYTES", 3000)
+    monkeypatch.setattr(collocations, "HELD_BYTES", 5000)
+    assert sorted(map(tuple, collocations.collocations_query(spark, path).collect())) == sorted(want)
+
+
+def test_rare_windows_are_cut_in_buckets_of_any_size(spark, monkeypatch):
+    text = " ".join(f"a b{k % 3000} c{k}" for k in range(9000)) + " x y z" * 20
+    windows = collocations.longest_windows(spark.createDataFrame([("en", text)], "lang string, text string"), 3, 1)
+    monkeypatch.setattr(collocations, "CHUNK_BYTES", 20000)
+    rows = collocations.without_rare_ends(windows, 3, 10).collect()
+    assert {r.words for r in rows if r.kept == 3} == {"x y z", "y z x", "z x y"}
+    assert sum(r.n for r in rows) == 27060 and {r.words for r in rows if r.kept == 2} == {"y z"}
 
 
 def test_phrase_scores_beyond_64_bits_are_exact(spark):

@@ -7,56 +7,89 @@ takes its queries from the ``string_pairs`` table and searches the ``text_lines`
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quire.functions.shipping import ship_by_value
 from quire.functions.text import base_name, tokens
 from quire.operators.keyed import top_k_per_group
-from quire.operators.text import tokenize, word_file_counts
+from quire.operators.text import word_file_counts
 from quire.session import materialize
 from quire.sources.tables import read_table
 
+ship_by_value(__name__)
+
 _SQL_TOKENS = r"regexp_extract_all({}, '[^ \t\n\r\f]+')"
 _SQL_FILE = "regexp_extract(path, '[^/]*$')"
 
 
 # --- phrases ------------------------------------------------------------------------------------
 
-def positional_postings(lines: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """(word, file, line, position) for every occurrence of the words in ``vocabulary``.
+#: Longer phrases are looked up by a run of so many of their words.
+RUN_WORDS = 3
+#: Bits that sort out runs of words which are in no phrase.
+FILTER_BITS = 1 << 26
+
+
+def word_runs(words: str, size: int) -> Column:
+    """An array of (at, run): every ``size`` consecutive words, joined by spaces; null if there are fewer."""
+    return F.when(F.size(words) >= size, F.transform(F.sequence(F.lit(0), F.size(words) - size), lambda at: F.struct(
+        at.alias("at"), F.array_join(F.slice(words, at + 1, F.lit(size)), " ").alias("run"))))
+
 
-    ``line`` tells rows apart, equal ones too. It is only fixed once the result is stored.
+def may_be_in(runs: DataFrame) -> Column:
+    """Whether ``run`` may be one of ``runs``. Few others pass, and no run that is there is missed.
+
+    The filter has a fixed size, so it goes to every task, whatever the number of runs.
     """
-    numbered = lines.select(base_name("path").alias("file"), F.monotonically_increasing_id().alias("line"), "value")
-    return tokenize(numbered, keep=("file", "line"), position="position").join(vocabulary, "word", "left_semi")
+    place = F.pmod(F.xxhash64("run"), F.lit(FILTER_BITS))
+    bits = runs.select(place.alias("place")).groupBy(F.expr("place div 64").alias("at")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(place % 64 AS int))")).alias("bits")).toArrow()
+    table = np.zeros(FILTER_BITS // 64, np.int64)
+    table[bits["at"].to_numpy()] = bits["bits"].to_numpy()
+    shared = runs.sparkSession.sparkContext.broadcast(table)
+
+    def known(places: pd.Series) -> pd.Series:
+        at = places.to_numpy()
+        return pd.Series((shared.value[at >> 6] >> (at & 63) & 1).astype(bool))
+
+    return F.pandas_udf(known, "boolean")(place)
 
 
 def phrase_search(lines: DataFrame, phrases: DataFrame, phrase: str = "phrase") -> DataFrame:
     """(phrase, file, hits): how often each phrase occurs in each file, overlaps included.
 
     A phrase's words have to follow each other within one line; what separates them plays no part,
-    so the result has them joined by single spaces. Each phrase is looked up by its rarest word,
-    and every place found asks for the other words at their shifted positions. So a frequent word
-    costs nothing in a phrase with a rare one, and places join on their line and position, which
-    no single word can overload. Phrases of one word are answered from counts.
+    so the result has them joined by single spaces. All runs of up to ``RUN_WORDS`` words are
+    counted that may be in a phrase, which answers phrases of that length. A longer phrase is
+    looked up by its rarest run and compared with the line around it. So the work grows with the
+    text, not with the phrases that share a frequent word.
     """
     sought = phrases.select(tokens(phrase).alias("words")).where(F.size("words") > 0).distinct()
-    sought = sought.select(F.array_join("words", " ").alias("phrase"), "words")
-    words = sought.select("phrase", "words", F.posexplode("words").alias("place", "word"))
-    postings = materialize(positional_postings(lines, words.select("word").distinct()), "positional-postings")
-    known = postings.groupBy("word").agg(F.count("*").alias("n"))
-
-    single = words.where(F.size("words") == 1).join(postings.groupBy("word", "file").agg(F.count("*").alias("hits")), "word")
-    rarest = (words.where(F.size("words") > 1).join(known, "word").groupBy("phrase", "words")
-              .agg(F.min(F.struct("n", "place", "word")).alias("rarest"), F.count("*").alias("known"))
-              .where(F.col("known") == F.size("words")))
-    places = (rarest.select("phrase", "words", F.col("rarest.word").alias("word"), F.col("rarest.place").alias("place"))
-              .join(postings, "word").withColumn("start", F.col("position") - F.col("place")))
-    asked = (places.select("phrase", "file", "line", "start", "place", F.size("words").alias("length"), F.posexplode("words").alias("other", "word"))
-             .where("other <> place").withColumn("position", F.col("start") + F.col("other")))
-    whole = (asked.join(postings.select("line", "position", "word"), ["line", "position", "word"])
-             .groupBy("phrase", "file", "line", "start", "length").agg(F.count("*").alias("found")).where("found = length - 1"))
-    return single.select("phrase", "file", "hits").unionByName(whole.groupBy("phrase", "file").agg(F.count("*").alias("hits")))
+    sought = materialize(sought.select(F.array_join("words", " ").alias("phrase"), "words", F.size("words").alias("length"),
+                                       F.monotonically_increasing_id().alias("number")), "phrases")
+    short, long = sought.where(F.col("length") <= RUN_WORDS), sought.where(F.col("length") > RUN_WORDS)
+    places = long.select("number", "length", F.inline(word_runs("words", RUN_WORDS)))
+    asked = materialize(short.select(F.col("phrase").alias("run")).unionByName(places.select("run")).distinct(), "phrase-runs")
+
+    texts = lines.select(base_name("path").alias("file"), tokens("value").alias("words"))
+    runs = F.flatten(F.array_compact(F.array(*(word_runs("words", size) for size in range(1, RUN_WORDS + 1)))))
+    counts = texts.select("file", F.inline(runs)).where(may_be_in(asked)).groupBy("run", "file").agg(F.count("*").alias("hits"))
+    counts = materialize(counts.join(asked, "run"), "run-counts")
+    hits = counts.join(short.select(F.col("phrase").alias("run")), "run").select(F.col("run").alias("phrase"), "file", "hits")
+
+    rarest = (places.join(counts.groupBy("run").agg(F.sum("hits").alias("n")), "run").groupBy("number", "length")
+              .agg(F.min(F.struct("n", "at", "run")).alias("rarest"), F.count("*").alias("known"))
+              .where(F.col("known") == F.col("length") - RUN_WORDS + 1))
+    anchors = materialize(rarest.join(long.select("number", "phrase"), "number").select(
+        "phrase", "length", F.col("rarest.run").alias("run"), F.col("rarest.at").alias("place")), "rarest-runs")
+    start = F.col("at") - F.col("place")
+    around = F.array_join(F.slice("words", F.greatest(start, F.lit(0)) + 1, F.col("length")), " ")
+    whole = (texts.select("file", "words", F.inline(word_runs("words", RUN_WORDS))).where(may_be_in(anchors))
+             .join(anchors, "run").where((start >= 0) & (around == F.col("phrase"))))
+    return hits.unionByName(whole.groupBy("phrase", "file").agg(F.count("*").alias("hits")))
 
 
 PHRASE_SEARCH_SQL = f"""

@@ -20,6 +20,25 @@ def test_phrases_overlap_but_never_span_lines(spark):
     assert got == {("a a", "one", 2), ("a", "one", 4), ("a", "two", 2), ("b a", "two", 2)}
 
 
+def test_long_phrases_are_compared_word_for_word(spark):
+    words = [f"w{k}" for k in range(9)]
+    lines = [("f", " ".join(words)), ("f", " ".join(words[1:])), ("g", " ".join(["x", *words, *words])), ("g", "a a a a a a"), ("g", "w3 w4 w5")]
+    phrases = [" ".join(words), " ".join(words[:4] + ["x"]), " ".join(words[2:7]), "a a a a", "w0 w1 w2 w4 w5 w6", "w8 w0 w1 w2"]
+    got = search.phrase_search(spark.createDataFrame(lines, "path string, value string"), spark.createDataFrame([(p,) for p in phrases], "phrase string"))
+    assert {tuple(r) for r in got.collect()} == {(phrases[0], "f", 1), (phrases[0], "g", 2), (phrases[2], "f", 2), (phrases[2], "g", 2),
+                                                 ("a a a a", "g", 3), ("w8 w0 w1 w2", "g", 1)}
+
+
+def test_phrases_that_share_words_do_not_multiply_places(spark, monkeypatch):
+    stored = {}
+    write = search.materialize
+    monkeypatch.setattr(search, "materialize", lambda df, name: stored.setdefault(name, write(df, name)))
+    lines = [(f"f{k % 5}", f"a b{k % 100} a") for k in range(3000)]
+    phrases = [(f"a b{k}",) for k in range(100)] + [(f"b{k} a z",) for k in range(100)]
+    got = search.phrase_search(spark.createDataFrame(lines, "path string, value string"), spark.createDataFrame(phrases, "phrase string"))
+    assert {r.hits for r in got.collect()} == {30} and sum(df.count() for df in stored.values()) < 1000
+
+
 def test_ranking_matches_scoring_every_file(spark, sf0001, odd):
     for tables in (sf0001, odd):
         assert_matches_sql(search.ranked_search_query(spark, tables), tables, search.RANKED_SEARCH_SQL)

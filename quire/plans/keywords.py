@@ -1,22 +1,30 @@
 """Key words of files: words ranked by how central they are among their neighbours.
 
 The words of a file form a graph in which words that stand side by side are linked, and rank flows
-along the links. All files are ranked at once by repeated joins of links with scores, whatever the
-sizes of the files. ``key_words_query(spark, tables_dir)`` runs the job over the ``text_lines`` table.
+along the links. A file's text is brought together once and ranked in one task; files too large for
+that are ranked by repeated joins of links with scores. ``key_words_query(spark, tables_dir)`` runs
+the job over the ``text_lines`` table.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire.functions.shipping import ship_by_value
 from quire.functions.text import base_name, tokens
 from quire.operators.text import word_file_counts
 from quire.session import materialize
 from quire.sources.tables import read_table
 
+ship_by_value(__name__)
+
 #: The share of a word's rank that it passes on to its neighbours.
 DAMPING = 0.85
+#: Characters of text up to which a file is ranked in one task.
+FILE_CHARS = 1 << 22
 
 
 def word_links(lines: DataFrame) -> DataFrame:
@@ -51,6 +59,35 @@ def settled_scores(links: DataFrame, words: DataFrame, accuracy: float) -> DataF
         momentum = 1 / (1 - DAMPING ** 2 * (momentum / 4 if momentum > 1 else 1 / 2))
 
 
+def ranks_of_file(pairs: pd.DataFrame, accuracy: float) -> pd.DataFrame:
+    """Rank the words of one file, given as (file, low, high, weight). A word paired with itself is no link."""
+    codes, words = pd.factorize(pd.concat([pairs["low"], pairs["high"]], ignore_index=True))
+    low, high = codes[:len(pairs)], codes[len(pairs):]
+    linked, n = low != high, len(words)
+    low, high, weight = low[linked], high[linked], pairs["weight"].to_numpy()[linked]
+    flow = lambda score: np.bincount(low, weight * score[high], n) + np.bincount(high, weight * score[low], n)
+    degree = flow(np.ones(n))
+    alone = degree == 0
+    base = (1 - DAMPING) / (n - DAMPING * alone.sum())
+    links = np.where(alone, 1, degree)
+    # As below, scores are ranks per link, and a step that changes them by r leaves them within r / (1 - DAMPING).
+    score, change = np.full(n, 1 / max(1, degree.sum())), np.inf
+    while change > accuracy / 2 * (1 - DAMPING) * score.min():
+        following = (base + DAMPING * flow(score)) / links
+        change, score = np.abs(following - score).max(), following
+    return pd.DataFrame({"file": pairs["file"].iloc[0], "word": words, "rank": score * links})
+
+
+def ranked_by_file(lines: DataFrame, accuracy: float) -> DataFrame:
+    """(file, word, rank) for files that fit in a task each. Only their text is shuffled, and only once."""
+    words = lines.select(base_name("path").alias("file"), "value").repartition("file").select("file", tokens("value").alias("words"))
+    # The last word of a line is paired with itself, so that words without neighbours are there too.
+    following = F.concat(F.slice("words", F.lit(2), F.size("words")), F.slice("words", -1, 1))
+    pairs = F.zip_with("words", following, lambda a, b: F.struct(F.least(a, b).alias("low"), F.greatest(a, b).alias("high")))
+    counted = words.where(F.size("words") > 0).select("file", F.inline(pairs)).groupBy("file", "low", "high").agg(F.count("*").alias("weight"))
+    return counted.groupBy("file").applyInPandas(lambda found: ranks_of_file(found, accuracy), "file string, word string, rank double")
+
+
 def key_words(lines: DataFrame, accuracy: float = 0.001) -> DataFrame:
     """(file, word, rank) for every word of every file; a file's ranks sum to 1.
 
@@ -58,6 +95,17 @@ def key_words(lines: DataFrame, accuracy: float = 0.001) -> DataFrame:
     beside it, and a word without neighbours to all words of the file alike. The rest is dealt evenly.
     Ranks are within ``accuracy`` of the exact ones, relative to each.
     """
+    files = lines.where("path IS NOT NULL").select(base_name("path").alias("path"), "value")
+    large = materialize(files.groupBy("path").agg(F.sum(F.length("value")).alias("chars")).where(F.col("chars") > FILE_CHARS).select("path"), "large-files")
+    if large.isEmpty():
+        return ranked_by_file(files, accuracy)
+    few = F.broadcast(large)
+    return ranked_by_file(files.join(few, "path", "left_anti"), accuracy).unionByName(
+        ranked_by_joins(files.join(few, "path", "left_semi"), accuracy))
+
+
+def ranked_by_joins(lines: DataFrame, accuracy: float) -> DataFrame:
+    """(file, word, rank) for files of any size, by repeated joins over all of their links."""
     pairs = materialize(word_links(lines), "word-links")
     ends = F.explode(F.array("low", "high")).alias("word")
     degrees = pairs.select("file", ends, "weight").groupBy("file", "word").agg(F.sum("weight").alias("degree"))

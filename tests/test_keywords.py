@@ -6,6 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from quire.plans import keywords
 from quire.plans.keywords import key_words, key_words_query
 
 
@@ -52,3 +53,16 @@ def test_ranks_of_made_up_files(spark):
 def test_ranks_of_the_text_table(spark, sf0001):
     lines = spark.read.parquet(f"{sf0001}/text_lines.parquet").select("path", "value").collect()
     check(key_words_query(spark, sf0001), solved(lines))
+
+
+def test_only_large_files_are_ranked_by_joins(spark, monkeypatch):
+    lines = [("x/large", f"a b{k} c{k % 7} a") for k in range(40)] + [("large", "lonely")] + [("small", "a b c a"), ("small", "d"), ("y/small", "b d")]
+    taken = []
+    by_joins = keywords.ranked_by_joins
+    monkeypatch.setattr(keywords, "ranked_by_joins", lambda rows, accuracy: taken.extend(r.path for r in rows.collect()) or by_joins(rows, accuracy))
+    frame = spark.createDataFrame(lines, "path string, value string")
+    check(key_words(frame), solved(lines))
+    assert not taken
+    monkeypatch.setattr(keywords, "FILE_CHARS", 100)
+    check(key_words(frame), solved(lines))
+    assert set(taken) == {"large"}

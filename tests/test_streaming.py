@@ -148,6 +148,16 @@ def test_file_ingest_stream_reads_each_file_once(spark, tmp_path):
     assert [r.path.rsplit("/", 1)[-1] for r in SF.read_rejected(spark, out).collect()] == ["bad.xz"]
 
 
+def test_many_files_are_ingested_in_few_batches(spark, tmp_path):
+    (tmp_path / "store").mkdir()
+    for k in range(60):
+        (tmp_path / "store" / f"f{k}").write_text(f"line {k}\n")
+    out = tmp_path / "o"
+    got = SF.run_ingest_text_files(spark, str(tmp_path / "store"), str(out), str(tmp_path / "c"), max_files=1)
+    assert bag(got) == sorted((f"f{k}", f"line {k}") for k in range(60))
+    assert 2 <= len(list((out / "lines").glob("batch=*"))) <= 20
+
+
 def test_daily_max_drops_lines_after_their_day_is_final(spark, tmp_path):
     src = str(tmp_path / "src")
     t = dt.datetime(2024, 1, 1)

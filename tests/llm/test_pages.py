@@ -4,6 +4,7 @@ import hashlib
 import time
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from quire.llm import archives, neighbours, templates, urls
 
@@ -119,6 +120,17 @@ def test_near_vectors_match_brute_force(spark, monkeypatch):
     assert neighbours.near_vectors(vectors.limit(0)).count() == 0
 
 
+def test_vectors_are_stored_once_however_many_cells_they_reach(spark, monkeypatch):
+    stored = []
+    write = neighbours.materialize
+    monkeypatch.setattr(neighbours, "materialize", lambda df, name: stored.append(write(df, name)) or stored[-1])
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 20)
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(5).normal(size=(400, 32)))]
+    assert neighbours.near_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")).count() == 400
+    written = sum(df.select(F.coalesce(F.sum(F.octet_length(c)), F.lit(0))).first()[0] for df in stored for c, kind in df.dtypes if kind == "binary")
+    assert 400 * 32 * 8 <= written < 2 * 400 * 32 * 8
+
+
 def test_vectors_that_share_an_id_or_have_none(spark):
     rows = [(1, [1.0, 0.0, 0.0]), (1, [0.0, 1.0, 0.0]), (2, [0.0, 1.0, 0.1]), (3, [1.0, 0.1, 0.0]), (3, [1.0, 0.1, 0.0]),
             (None, [0.0, 0.0, 1.0]), (None, [0.0, 0.0, 2.0]), (None, [-1.0, 0.1, 0.0]), (4, [-1.0, 0.0, 0.0]), (None, None)]

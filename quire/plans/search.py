@@ -7,8 +7,13 @@ takes its queries from the ``string_pairs`` table and searches the ``text_lines`
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -111,6 +116,8 @@ def phrase_search_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 BLOCKS = 16
 #: How far the weight of a word grows with its occurrences, and how much a file's length counts.
 SATURATION, LENGTH_SHARE = 1.2, 0.75
+#: Postings in a slice of the index, words of queries in a share of them, and pairs that are scored at once.
+SLICE_POSTINGS, SHARE_WORDS, STRIP = 1 << 19, 1 << 17, 1 << 20
 
 
 def ranking_index(lines: DataFrame) -> DataFrame:
@@ -132,7 +139,7 @@ def ranking_index(lines: DataFrame) -> DataFrame:
 
 
 def needed_blocks(index: DataFrame, words: DataFrame, top: int, rounding: float) -> DataFrame:
-    """The blocks (query, word, block) that can hold one of a query's ``top`` files.
+    """The blocks (query, word, block, bar) that can hold one of a query's ``top`` files.
 
     The best blocks of a single word already have ``top`` files, so their lowest score is a bar
     that every result has to reach. Words that can't reach it together, even with their highest
@@ -148,27 +155,123 @@ def needed_blocks(index: DataFrame, words: DataFrame, top: int, rounding: float)
     asked = asked.select("query", "word", F.coalesce(F.max("bar").over(query), F.lit(0.0)).alias("bar"), F.sum("most").over(weaker).alias("together"),
                          (F.sum("most").over(query) - F.col("most")).alias("others")).where(F.col("together") >= F.col("bar") - rounding)
     return asked.join(blocks.select("word", "block", "ceiling"), "word").where(F.col("ceiling") + F.col("others") >= F.col("bar") - rounding).select(
-        "query", "word", "block")
+        "query", "word", "block", "bar")
+
+
+def index_slices(postings: DataFrame, slices: int) -> DataFrame:
+    """Pack (number, file, block, score) in slices, one to a row. A slice has all postings of its files."""
+    def packed(table: pa.Table) -> pa.Table:
+        files = table["file"].unique().cast(pa.binary()).sort().cast(pa.string())  # in the order of their bytes
+        file = pc.index_in(table["file"], files).to_numpy().astype(np.int32)
+        number = table["number"].to_numpy()
+        order = np.lexsort((file, number))
+        return pa.table({"files": pa.array([files.to_pylist()]), **{name: pa.array([values[order].tobytes()], pa.binary()) for name, values in (
+            ("numbers", number), ("places", file), ("blocks", table["block"].to_numpy()), ("scores", table["score"].to_numpy()))}})
+
+    return postings.groupBy(F.pmod(F.xxhash64("file"), F.lit(slices)).alias("slice")).applyInArrow(
+        packed, "files array<string>, numbers binary, places binary, blocks binary, scores binary")
+
+
+def query_shares(words: DataFrame, shares: int) -> DataFrame:
+    """Pack the queries' words (query, number, least, bar) in shares, one to a row. A share has all words of its queries."""
+    def packed(table: pa.Table) -> pa.Table:
+        columns = {name: table[name].to_numpy() for name in ("query", "number", "least", "bar")}
+        order = np.lexsort((columns["number"], columns["query"]))
+        return pa.table({f"q_{name}": pa.array([values[order].tobytes()], pa.binary()) for name, values in columns.items()})
+
+    return words.groupBy(F.pmod(F.xxhash64("query"), F.lit(shares)).alias("share")).applyInArrow(
+        packed, "q_query binary, q_number binary, q_least binary, q_bar binary")
+
+
+def spans(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places of the given spans in a row, and for each the number of its span."""
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    return np.arange(len(owner)) + (starts - (np.cumsum(sizes) - sizes))[owner], owner
+
+
+def strips(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Cut items into runs that have about ``STRIP`` together, one item at least."""
+    ends, first = np.cumsum(sizes), 0
+    while first < len(sizes):
+        end = max(first + 1, int(np.searchsorted(ends, ends[first] - sizes[first] + STRIP, "right")))
+        yield first, end
+        first = end
+
+
+def best_of_slices(slices: DataFrame, shares: DataFrame, top: int, decimals: int) -> DataFrame:
+    """(query, file, units): each query's ``top`` files of each slice, if they reach its bar.
+
+    ``units`` is the score, counted in the last of its decimals. Every share of queries meets every
+    slice in a task that reads both, so neither postings nor candidates are shuffled.
+    """
+    unit = 10 ** decimals
+
+    def answered(row: dict) -> Iterator[pa.RecordBatch]:
+        files = pa.array(row["files"], pa.string())
+        numbers, places, blocks, scores = (np.frombuffer(row[c], kind) for c, kind in (
+            ("numbers", np.int64), ("places", np.int32), ("blocks", np.int32), ("scores", np.float64)))
+        query, number, least, bar = (np.frombuffer(row[f"q_{c}"], kind) for c, kind in (
+            ("query", np.int64), ("number", np.int64), ("least", np.int32), ("bar", np.float64)))
+        known, starts, sizes = np.unique(numbers, return_index=True, return_counts=True)
+        keys = np.repeat(np.arange(len(known)), sizes) * len(files) + places
+        word = np.minimum(np.searchsorted(known, number), len(known) - 1)
+        here = known[word] == number
+        query, word, least, bar = query[here], word[here], least[here], bar[here]
+        ids, first, terms = np.unique(query, return_index=True, return_counts=True)
+        bars = np.maximum.reduceat(bar, first) if len(ids) else bar
+        leading = np.where(least >= 0, sizes[word], 0)
+        for low, high in strips(np.add.reduceat(leading, first) if len(ids) else terms):
+            a, b = first[low], first[high - 1] + terms[high - 1]
+            at, term = spans(starts[word[a:b]], leading[a:b])
+            needed = blocks[at] >= least[a:b][term]
+            owner = np.repeat(np.arange(low, high), terms[low:high])
+            which, file = np.divmod(np.unique(owner[term[needed]] * len(files) + places[at[needed]]), len(files))
+            totals = np.zeros(len(which))
+            for start, end in strips(terms[which]):
+                # A query's words are added up in the same order for every file.
+                term, pair = spans(first[which[start:end]], terms[which[start:end]])
+                sought = word[term] * len(files) + file[start:end][pair]
+                found = np.minimum(np.searchsorted(keys, sought), len(keys) - 1)
+                totals[start:end] = np.bincount(pair, np.where(keys[found] == sought, scores[found], 0), end - start)
+            good = totals >= bars[which] - 2 / unit
+            which, file, units = which[good], file[good], np.floor(totals[good] * unit + 0.5).astype(np.int64)
+            order = np.lexsort((file, -units, which))
+            which = which[order]
+            best = np.arange(len(which)) - np.searchsorted(which, which) < top
+            yield pa.RecordBatch.from_arrays([pa.array(ids[which[best]]), files.take(pa.array(file[order[best]])), pa.array(units[order[best]])],
+                                             names=["query", "file", "units"])
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                yield from answered(batch.slice(k, 1).to_pylist()[0])
+
+    return slices.hint("shuffle_replicate_nl").crossJoin(shares).mapInArrow(joined, "query bigint, file string, units bigint")
 
 
 def ranked_search(lines: DataFrame, queries: DataFrame, query: str = "query", top: int = 10, decimals: int = 6) -> DataFrame:
     """(query, rank, file, score): the ``top`` most relevant files for each distinct query.
 
     Files from the needed blocks are candidates, and only these are scored with all words of the
-    query; the result is the same as if every file were. Scores are rounded to ``decimals``, and
-    equal ones go by the file's bytes. A query without any known word has no rows.
+    query; the result is the same as if every file were. The index is cut into slices of files, and
+    each gives its best files only, so what is shuffled grows with the results and not with the
+    candidates. Scores are rounded to ``decimals``, and equal ones go by the file's bytes. A query
+    without any known word has no rows.
     """
     index = materialize(ranking_index(lines), "ranking-index")
     # Queries can be long, so they go by number until the end.
     texts = materialize(queries.select(F.col(query).alias("text")).distinct().withColumn("query", F.monotonically_increasing_id()), "queries")
     words = materialize(texts.select("query", F.explode(F.array_distinct(tokens("text"))).alias("word")), "query-words")
-    needed = needed_blocks(index, words, top, 2 * 10.0 ** -decimals)
-    candidates = needed.join(index.select("word", "block", "file"), ["word", "block"]).select("query", "file").distinct()
-    # Summed up as decimals, so that the order of the words can't change a score.
-    scored = (candidates.join(words, "query").join(index.select("word", "file", F.col("score").cast("decimal(28,15)").alias("part")), ["word", "file"])
-              .groupBy("query", "file").agg(F.round(F.sum("part").cast("double"), decimals).alias("score")))
-    best = top_k_per_group(scored, "query", [F.desc("score"), F.asc("file")], top)
-    return best.join(texts, "query").select(F.col("text").alias("query"), "rank", "file", "score")
+    needed = needed_blocks(index, words, top, 2 * 10.0 ** -decimals).groupBy("query", "word").agg(F.min("block").alias("least"), F.first("bar").alias("bar"))
+    numbers = materialize(words.select("word").distinct().withColumn("number", F.monotonically_increasing_id()), "word-numbers")
+    # Words that bring in no file by themselves add to the scores only.
+    asked = words.join(needed, ["query", "word"], "left").join(numbers, "word").select(
+        "query", "number", F.coalesce("least", F.lit(-1)).alias("least"), F.coalesce("bar", F.lit(0.0)).alias("bar"))
+    shares = materialize(query_shares(asked, math.ceil(words.count() / SHARE_WORDS) or 1), "query-shares")
+    postings = index.join(numbers, "word").select("number", "file", "block", "score")
+    slices = materialize(index_slices(postings, math.ceil(index.count() / SLICE_POSTINGS) or 1), "index-slices")
+    best = top_k_per_group(best_of_slices(slices, shares, top, decimals), "query", [F.desc("units"), F.asc("file")], top)
+    return best.join(texts, "query").select(F.col("text").alias("query"), "rank", "file", (F.col("units") / F.lit(10.0 ** decimals)).alias("score"))
 
 
 RANKED_SEARCH_SQL = f"""

@@ -44,6 +44,24 @@ def test_ranking_matches_scoring_every_file(spark, sf0001, odd):
         assert_matches_sql(search.ranked_search_query(spark, tables), tables, search.RANKED_SEARCH_SQL)
 
 
+def test_ranking_in_many_slices_matches_scoring_every_file(spark, sf0001, odd, monkeypatch):
+    for name, size in (("SLICE_POSTINGS", 5000), ("SHARE_WORDS", 500), ("STRIP", 300)):
+        monkeypatch.setattr(search, name, size)
+    for tables in (sf0001, odd):
+        assert_matches_sql(search.ranked_search_query(spark, tables), tables, search.RANKED_SEARCH_SQL)
+
+
+def test_candidates_of_a_frequent_word_are_not_shuffled(spark, monkeypatch):
+    made = []
+    real = search.best_of_slices
+    monkeypatch.setattr(search, "best_of_slices", lambda *args: made.append(real(*args)) or made[-1])
+    lines = spark.createDataFrame([(f"file {k:04}", "common " * (1 + k % 2)) for k in range(3000)], "path string, value string")
+    queries = spark.createDataFrame([(f"common {k}",) for k in range(50)], "query string")
+    found = search.ranked_search(lines, queries).collect()
+    assert sorted({r.file for r in found}) == [f"file {k:04}" for k in range(1, 20, 2)] and len(found) == 500
+    assert made[0].count() == 500  # of 150,000 pairs of a query and a file with its word
+
+
 def test_ranking_skips_blocks_that_cannot_matter(spark):
     chance = random.Random(3)
     lines = [(f"file {k}", " ".join(["common"] * chance.randrange(1, 30) + ["filler"] * chance.randrange(60) + ["rare"] * (k % 100 == 0))) for k in range(2000)]

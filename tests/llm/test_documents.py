@@ -13,8 +13,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from quire.llm import contamination, near_duplicates, packing, quality, secrets, sharding
+from quire.llm import components, contamination, near_duplicates, packing, quality, secrets, sharding
 from quire.llm.words import hash_words, windows
+from quire.session import materialize
 
 WORDS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, n_words int, hit string, spans int, id int, shard int"
@@ -260,3 +261,17 @@ def test_quality_on_held_out_documents(spark, sf001):
 def test_quality_scores_odd_texts(docs, texts):
     rows = docs.select("doc_id", quality.score(quality.train(["good text", "$$$ !!!"], [1, 0]))("text").alias("score")).collect()
     assert len(rows) == len(texts) and all(0 <= r.score <= 1 for r in rows)
+
+
+def test_components_take_few_steps_and_lead_to_the_smallest_node(spark, monkeypatch):
+    chain = [(k * 7919 % 3001, (k + 1) * 7919 % 3001) for k in range(2500)]
+    links = spark.createDataFrame([*chain, (5000, 5000), (9000, 8000), (None, 1)], "a bigint, b bigint")
+    ends = {node for link in chain for node in link}
+    wanted = {**dict.fromkeys(ends, min(ends)), 5000: 5000, 8000: 8000, 9000: 8000}
+    stored = []
+    monkeypatch.setattr(components, "materialize", lambda df, name: stored.append(name) or materialize(df, name))
+    assert {r.node: r.component for r in components.connected_components(links).collect()} == wanted
+    assert len(stored) == 2
+    monkeypatch.setattr(components, "TASK_LINKS", 100)  # so that rounds come first
+    assert {r.node: r.component for r in components.connected_components(links).collect()} == wanted
+    assert len(stored) > 4
